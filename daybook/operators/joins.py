@@ -1,0 +1,21 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a key-only side that is broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def semi_join_small(big: DataFrame, keys: DataFrame, on: list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``on`` columns appear in ``keys``.
+
+    ``keys`` is counted first; it is broadcast only when it has at most
+    ``max_rows`` rows, otherwise both sides are shuffled on the keys.
+    """
+    keys = keys.select(*on).distinct()
+    if keys.count() <= max_rows:
+        return big.join(F.broadcast(keys), on, "left_semi")
+    return big.join(keys, on, "left_semi")
