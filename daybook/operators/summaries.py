@@ -132,7 +132,11 @@ def user_pairs(users: DataFrame, profiles: DataFrame, profile_key: str = "user_i
     active = users.where(F.col("status") == 1).select(F.col("id").alias("_uid"), "created_at")
     prof = profiles.select(F.col(profile_key).alias("_pkey"), "channel")
     pairs = active.join(prof, active["_uid"] == prof["_pkey"], "inner")
-    return pairs.select("created_at", channel_group(F.col("channel")).alias("channel"))
+    # The group is computed behind a one-row generator: filters that later
+    # steps imply on it (e.g. "channel is not null" from a join) cannot be
+    # pushed below the pairing, so the range check only ever sees pairs.
+    record = F.struct("created_at", channel_group(F.col("channel")).alias("channel"))
+    return pairs.select(F.inline(F.array(record)))
 
 
 def user_growth(pairs: DataFrame, day: dt.date) -> DataFrame:

@@ -26,30 +26,45 @@ TYPED = {
 }
 
 
+# Dumps whose typed tables are read one report day at a time.
+DAY_PARTITIONED = ("item_lines", "referral_lines")
+
+
 def typed_rows(lines: DataFrame, table: str) -> DataFrame:
     """Well-formed typed rows of a dump (no writes), in the typed table's column order."""
     dump, fields, columns = TYPED[table]
     return D.read_dump(lines, dump, fields).select(*columns)
 
 
-def ingest_dump(spark: SparkSession, lines: DataFrame, table: str, store: str) -> DataFrame:
-    """Parse a dump once into ``<store>/<table>`` (typed Parquet) and the quarantine.
+def ingest_dump(spark: SparkSession, lines: DataFrame, table: str, store: str,
+                fields: list[D.Field] | None = None, name: str | None = None) -> DataFrame:
+    """Parse a dump once into ``<store>/<name>`` (typed Parquet) and the quarantine.
 
-    The typed table is partitioned by the created day so daily jobs prune to
-    one folder.  The parse is persisted (text kept only for malformed lines)
-    so both writes come from a single scan of the dump.
+    ``fields`` defaults to the typed table's field set; a job that reads
+    fewer fields passes its own, since well-formedness depends on them.
+    Items and invitations are partitioned by the created day, so daily jobs
+    and backfills read only the folders of their days.  The parse is
+    persisted (text kept only for malformed lines) so both writes come from
+    a single scan of the dump.
     """
-    dump, fields, columns = TYPED[table]
+    dump, table_fields, table_columns = TYPED[table]
+    fields = fields or table_fields
+    columns = ["line_no"] + [f.name for f in fields] if fields is not table_fields else table_columns
+    name = name or table
     parsed = D.parse_lines(lines, dump, fields)
     parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_quarantine(parsed, f"{store}/quarantine", table)
-        (D.well_formed(parsed).select(*columns).withColumn("created_day", F.to_date("created_at"))
-         .write.mode("overwrite").partitionBy("created_day").parquet(f"{store}/{table}"))
+        typed = D.well_formed(parsed).select(*columns)
+        writer = typed.write.mode("overwrite")
+        if table in DAY_PARTITIONED:
+            typed = typed.withColumn("created_day", F.to_date("created_at"))
+            writer = typed.write.mode("overwrite").partitionBy("created_day")
+        writer.parquet(f"{store}/{name}")
     finally:
         parsed.unpersist()
-    return read_typed(spark, f"{store}/{table}", table)
+    return spark.read.parquet(f"{store}/{name}").select(*columns)
 
 
 def read_typed(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -319,3 +319,52 @@ STORED_RESULTS_PURGE = STORED_RESULTS_ALIVE
 STORED_RESULTS_LATEST_PER_JOB = f"""WITH a AS ({STORED_RESULTS_ALIVE}),
 l AS (SELECT job_id, max(datetime) AS datetime FROM a GROUP BY job_id)
 SELECT a.* FROM a JOIN l USING (job_id, datetime)"""
+
+
+def _sales_days(items_cte: str, lo: str, hi: str, extra_where: str = "") -> str:
+    """Sales summary rows for every calendar day between two SQL date expressions."""
+    return f"""WITH {items_cte},
+r AS (SELECT {lo} AS lo, {hi} AS hi FROM items WHERE created_at IS NOT NULL),
+cal AS (SELECT DISTINCT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY))
+                             AS DATE) AS d FROM r),
+m AS (
+  SELECT CAST(created_at AS DATE) AS d, CAST(sum(fee) AS BIGINT) AS gmv, count(DISTINCT order_id) AS gross_order,
+         CAST(sum(quantity) AS BIGINT) AS gross_item,
+         CAST(coalesce(sum(fee) FILTER (WHERE {_PAID}), 0) AS BIGINT) AS deal,
+         count(DISTINCT order_id) FILTER (WHERE {_PAID}) AS deal_order,
+         CAST(coalesce(sum(quantity) FILTER (WHERE {_PAID}), 0) AS BIGINT) AS deal_item
+  FROM items WHERE created_at IS NOT NULL GROUP BY 1)
+SELECT CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month, CAST(day(d) AS INTEGER) AS day,
+       coalesce(gmv, 0) AS gmv, coalesce(gross_order, 0) AS gross_order, coalesce(gross_item, 0) AS gross_item,
+       coalesce(deal, 0) AS deal,
+       CASE WHEN coalesce(deal_order, 0) = 0 THEN NULL ELSE CAST(trunc(deal / deal_order) AS BIGINT) END AS per_order,
+       coalesce(deal_order, 0) AS deal_order, coalesce(deal_item, 0) AS deal_item
+FROM cal LEFT JOIN m USING (d) {extra_where}"""
+
+
+SALES_SUMMARY_BACKFILL = _sales_days(parse_cte("item_lines", 22, SALES, "items"),
+                                     "min(CAST(created_at AS DATE))", "max(CAST(created_at AS DATE))")
+
+SUMMARY_MONTH_READ = _sales_days(parse_cte("item_lines", 22, SALES, "items"), "DATE '2015-01-01'",
+                                 "DATE '2015-06-30'", "WHERE year(d) = 2015 AND month(d) = 3 ORDER BY d DESC")
+
+REFERRAL_SUMMARY_BACKFILL = f"""WITH {parse_cte('referral_lines', 14, REFERRAL_SUMMARY, 'refs')}
+SELECT CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS year_month,
+       CAST(day(created_at) AS INTEGER) AS day, type, count(*) AS total,
+       count(*) FILTER (WHERE status = 1) AS registered, count(*) FILTER (WHERE status = 2) AS activated
+FROM refs WHERE created_at IS NOT NULL GROUP BY 1, 2, 3"""
+
+USER_GROWTH_BACKFILL = f"""WITH {parse_cte('user_lines', 8, GROWTH_USERS, 'users')},
+{parse_cte('profile_lines', 15, GROWTH_PROFILES, 'profiles')},
+pairs AS (
+  SELECT CAST(u.created_at AS DATE) AS d,
+         CASE WHEN p.channel IN (1, 2) THEN 0 WHEN p.channel IN (3, 4) THEN 1 END AS channel
+  FROM users u JOIN profiles p ON u.id = p.user_id WHERE u.status = 1),
+g AS (SELECT DISTINCT channel FROM pairs),
+cal AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2015-01-01', TIMESTAMP '2015-06-30', INTERVAL 1 DAY)) AS DATE)
+        AS d)
+SELECT CAST(year(cal.d) * 100 + month(cal.d) AS INTEGER) AS year_month, CAST(day(cal.d) AS INTEGER) AS day,
+       g.channel,
+       (SELECT count(*) FROM pairs p WHERE p.channel = g.channel AND p.d <= cal.d) AS total,
+       (SELECT count(*) FROM pairs p WHERE p.channel = g.channel AND p.d = cal.d) AS net_increase
+FROM g, cal"""
