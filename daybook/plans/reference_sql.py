@@ -368,3 +368,23 @@ SELECT CAST(year(cal.d) * 100 + month(cal.d) AS INTEGER) AS year_month, CAST(day
        (SELECT count(*) FROM pairs p WHERE p.channel = g.channel AND p.d <= cal.d) AS total,
        (SELECT count(*) FROM pairs p WHERE p.channel = g.channel AND p.d = cal.d) AS net_increase
 FROM g, cal"""
+
+
+def _dump_field(col: str, kind: str) -> str:
+    text = f"strftime({col}, '%Y-%m-%d %H:%M:%S')" if kind == "ts" else f"CAST({col} AS VARCHAR)"
+    return f"coalesce(regexp_replace({text}, '([\\\\\\\\,\\n])', '\\\\\\1', 'g'), '\\N')"
+
+
+_ORDER_COLUMNS = [("id", ""), ("buyer_id", ""), ("seller_id", ""), ("fee", ""), ("delivery_fee", ""),
+                  ("status", ""), ("pay_type", ""), ("channel", ""), ("buyer_note", ""), ("created_at", "ts"),
+                  ("paid_at", "ts"), ("updated_at", "ts")]
+_PAY_COLUMNS = [("id", ""), ("order_id", ""), ("pay_no", ""), ("channel", ""), ("amount", ""), ("status", ""),
+                ("paid_at", "ts"), ("created_at", "ts")]
+
+TABLE_SNAPSHOT_DUMP = (
+    "SELECT 'shop_orders' AS \"table\", concat_ws(',', "
+    + ", ".join(_dump_field(c, k) for c, k in _ORDER_COLUMNS) + ") AS line FROM shop_orders\nUNION ALL\n"
+    "SELECT 'order_pays', concat_ws(',', " + ", ".join(_dump_field(c, k) for c, k in _PAY_COLUMNS)
+    + ") FROM order_pays")
+
+DUMP_ESCAPE_ROUNDTRIP = "SELECT * FROM shop_orders"
