@@ -59,8 +59,9 @@ PROFILES = Dump("profile_lines", 15, _fields(
     ("id", 0, "long"), ("user_id", 1, "long"), ("address", 8, "text"), ("channel", 14, "int"),
     ("created_at", 15, "datetime")))
 REFERRALS = Dump("referral_lines", 14, _fields(
-    ("id", 0, "long"), ("referrer_id", 1, "long"), ("invitee_id", 4, "long_or_null"),
-    ("status", 9, "int"), ("type", 10, "int"), ("created_at", 13, "datetime")))
+    ("id", 0, "long"), ("referrer_id", 1, "long"), ("invitee_id", 4, "long_or_null"), ("remark", 7, "text"),
+    ("reward", 8, "text"), ("status", 9, "int"), ("type", 10, "int"), ("platform", 11, "text"),
+    ("created_at", 13, "datetime")))
 
 DUMPS = {d.table: d for d in (ITEMS, USERS, PROFILES, REFERRALS)}
 
@@ -76,6 +77,9 @@ PROFILE_ID_JOIN_FIELDS = PROFILES.pick("id", "channel")
 PROFILE_TABLE_FIELDS = PROFILES.pick("id", "user_id", "channel", "address", "created_at")
 REFERRAL_SUMMARY_FIELDS = REFERRALS.pick("status", "type", "created_at")
 REFERRAL_TABLE_FIELDS = REFERRALS.pick("id", "referrer_id", "invitee_id", "status", "type", "created_at")
+# The activation model also reads the free-form remark and platform fields;
+# they are taken as text and converted leniently.
+REFERRAL_MODEL_FIELDS = REFERRALS.pick("id", "referrer_id", "status", "type", "created_at", "remark", "platform")
 
 # What the daily reports read from each dump: the basis of the quarantine report.
 REPORT_FIELDS = {

@@ -294,3 +294,41 @@ def _growth_rows(counts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 def read_user_growth(spark: SparkSession, store: str) -> DataFrame:
     return ST.read_table(spark, f"{store}/user_growth", ST.USER_GROWTH_SCHEMA, S.USER_GROWTH_COLUMNS)
+
+
+# -- sales with a lateness cutoff -------------------------------------------------------------------------------
+
+def start_sales_with_cutoff(lines: DataFrame, store: str, checkpoint: str, allowance: str = "1 day",
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Daily sales summary that finalises each day once the stream is ``allowance`` past it.
+
+    An event-time watermark bounds the state: (day, order) groups are kept
+    only until the watermark passes the day's end, then emitted once in
+    append mode; lines arriving for an already finalised day are dropped, as
+    a low-latency dashboard accepts.  All orders of a day leave in the same
+    micro-batch, so the day's row is computed there and appended.
+    """
+    rows = D.read_dump(lines, D.ITEMS, D.SALES_FIELDS).where(F.col("created_at").isNotNull())
+    events = rows.withColumn("event_time", F.col("created_at").cast("timestamp")).withWatermark("event_time", allowance)
+    paid = is_paid(F.col("status"))
+    per_order = events.groupBy(F.window("event_time", "1 day").alias("w"), "order_id").agg(
+        F.sum("fee").alias("gmv"), F.sum("quantity").alias("gross_item"),
+        F.sum(F.when(paid, F.col("fee"))).alias("deal"), F.sum(F.when(paid, F.col("quantity"))).alias("deal_item"),
+        F.max(paid.cast("int")).alias("paid_order"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        day = F.to_date(F.col("w.start"))
+        per_day = batch.groupBy(day.alias("day_date")).agg(
+            F.sum("gmv").alias("gmv"), F.count(F.lit(1)).alias("gross_order"), F.sum("gross_item").alias("gross_item"),
+            F.coalesce(F.sum("deal"), F.lit(0)).alias("deal"), F.sum("paid_order").alias("deal_order"),
+            F.coalesce(F.sum("deal_item"), F.lit(0)).alias("deal_item"))
+        ST.write_days(per_day.select(
+            year_month(F.col("day_date")).alias("year_month"), day_of_month(F.col("day_date")).alias("day"),
+            F.col("gmv").cast("bigint").alias("gmv"), "gross_order",
+            F.col("gross_item").cast("bigint").alias("gross_item"), F.col("deal").cast("bigint").alias("deal"),
+            S.per_order(F.col("deal"), F.col("deal_order")).cast("bigint").alias("per_order"),
+            F.col("deal_order").cast("bigint").alias("deal_order"),
+            F.col("deal_item").cast("bigint").alias("deal_item")), f"{store}/sales_summary")
+
+    writer = per_order.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
