@@ -64,9 +64,8 @@ def write_range(spark: SparkSession, rows: DataFrame, path: str, schema, start:
                 chunk_days: int = CHUNK_DAYS) -> None:
     """Write summary rows chunk by chunk, skipping days the table already holds."""
     checkpoint_root(spark)
-    # Summary rows are one per day and key: bounded by the calendar.  One
-    # task per day writes one file per day partition.
-    rows = rows.repartition("year_month", "day").checkpoint()
+    # Summary rows are one per day and key: bounded by the calendar.
+    rows = rows.checkpoint()
     done = _written_days(spark, path, schema)
     for lo, hi in _chunks(start, end, chunk_days):
         todo = [d for d in (lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1))

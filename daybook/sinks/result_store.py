@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.sinks.layout import by_partition_values
+
 STORE_COLUMNS = ["job_id", "datetime", "rowid", "result", "written_at", "ttl"]
 STORE_SCHEMA = T.StructType([
     T.StructField("job_id", T.StringType()), T.StructField("datetime", T.StringType()),
@@ -77,7 +79,7 @@ class ResultStore:
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         view = f"{self.table}_load"
         # One task per partition writes one file per (job, day).
-        (rows.repartition("job_id", "datetime")
+        (by_partition_values(rows, "job_id", "datetime")
          .select("rowid", "result", "written_at", "ttl", "job_id", "datetime").createOrReplaceTempView(view))
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)

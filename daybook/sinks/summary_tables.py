@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.sinks.layout import by_partition_values
+
 PARTITION_COLUMNS = ["year_month", "day"]
 
 SALES_SCHEMA = T.StructType([
@@ -33,7 +35,7 @@ USER_GROWTH_SCHEMA = T.StructType([
 
 def write_days(rows: DataFrame, path: str) -> None:
     """Upsert whole days: each (year_month, day) present in ``rows`` is replaced."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition_values(rows, *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 

@@ -90,6 +90,22 @@ REPORT_FIELDS = {
 }
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Split a dump scan that yields fewer tasks than the cluster has cores.
+
+    A dump stored in a few large row groups would otherwise be parsed by a
+    few tasks.  Ranges of ``line_no`` keep each task's lines contiguous, so
+    day-partitioned outputs still get few files per task.  A large dump has
+    far more splits than cores and is left as it is; streams are left alone.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartitionByRange(cores, "line_no")
+
+
 def _valid(value: Column, kind: str) -> Column:
     if kind == "long":
         return valid_integer(value, "bigint")
@@ -120,7 +136,7 @@ def parse_lines(lines: DataFrame, dump: Dump, fields: list[Field], keep_line: bo
     Output columns: ``line_no``, [``line``], one column per field (NULL when
     the line is malformed), ``reason``.
     """
-    raw = lines.select("line_no", "line", split_raw(F.col("line")).alias("_raw"))
+    raw = spread(lines).select("line_no", "line", split_raw(F.col("line")).alias("_raw"))
     values = raw.select(
         "line_no", "line", F.size("_raw").alias("_n"),
         *[field(F.col("_raw"), f.position).alias(f"_v_{f.name}") for f in fields])

@@ -17,6 +17,7 @@ from daybook.functions.commerce import channel_group, day_of_month, is_paid, yea
 from daybook.operators import summaries as S
 from daybook.operators.payments import normalised_channel
 from daybook.sinks import summary_tables as ST
+from daybook.sinks.layout import by_partition_values
 from daybook.sources import dumps as D
 
 LINE_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])
@@ -26,6 +27,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, by_day: bool = True) -
     """Replace this batch's partition(s) of a partials table."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
     cols = ["day", "batch_id"] if by_day else ["batch_id"]
+    if by_day:
+        out = by_partition_values(out, "day")
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
@@ -179,7 +182,8 @@ def start_hourly_top_items(lines: DataFrame, store: str, checkpoint: str, k: int
             F.sum("units").alias("units"))
         w = Window.partitionBy("window_start").orderBy(F.desc("units"), F.asc("item_id"))
         top = units.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-        (top.select("day", "window_start", "rank", "item_id", F.col("units").cast("bigint").alias("units"))
+        (by_partition_values(top.select("day", "window_start", "rank", "item_id",
+                                        F.col("units").cast("bigint").alias("units")), "day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
          .parquet(f"{store}/hourly_top_items"))
 
@@ -233,8 +237,8 @@ def start_payment_channel_daily(pays: DataFrame, store: str, checkpoint: str, tr
         per_day = _read_days(spark, f"{store}/first_payments", days).groupBy(
             "day", normalised_channel(F.col("channel")).alias("channel")).agg(
             F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
-        (per_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
-         .parquet(f"{store}/payment_channel_daily"))
+        (by_partition_values(per_day, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(f"{store}/payment_channel_daily"))
 
     return _start(firsts, handle, checkpoint, trigger)
 
