@@ -112,3 +112,17 @@ def run_daily_user_growth_profile_id_join(spark: SparkSession, tables_dir: str,
     return user_growth_job(spark, read_table(spark, tables_dir, "user_lines"),
                            read_table(spark, tables_dir, "profile_lines"), day,
                            store or work_dir(spark, "daily_user_growth_profile_id_join"), profile_key="id")
+
+
+def sales_summary_from_items(spark: SparkSession, items_path: str, day, store: str) -> DataFrame:
+    """Sales summary of ``day`` from a typed item table written by ``plans.dumps.ingest_dump``.
+
+    The table is partitioned by created day, so the scan lists and reads
+    only that day's folder: the production path once the dump is ingested,
+    instead of rescanning the whole text dump every day.  Typed rows are
+    well-formed for every item field, a superset of what the summary reads.
+    """
+    day = _day(day)
+    items = spark.read.parquet(items_path).where(F.col("created_day") == F.lit(day))
+    T.write_days(S.sales_summary(items, day), f"{store}/sales_summary")
+    return T.read_day(spark, f"{store}/sales_summary", T.SALES_SCHEMA, S.SALES_COLUMNS, day)
