@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators import records as R
 from daybook.session import work_dir
+from daybook.sinks.keyed_table import upsert_by_key
 from daybook.sinks.quarantine import write_quarantine
 from daybook.sources import dumps as D
 from daybook.sources.tables import read_table
@@ -130,41 +131,18 @@ def user_latest_records(user_lines: DataFrame) -> DataFrame:
     return R.latest_records(rows, "id", ["line_no", "login", "email", "type", "status", "created_at"])
 
 
-def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, key: str, stage: str) -> DataFrame:
-    """Upsert ``updates`` into the table at ``path``: per key the larger ``line_no`` wins.
-
-    The merged table is staged first, because a Parquet table cannot be
-    overwritten while it is being read.
-    """
-    try:
-        current = spark.read.parquet(path).select(*updates.columns)
-    except Exception as exc:  # the first load has no table yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        current = None
-    merged = updates
-    if current is not None:
-        both = current.unionByName(updates)
-        cols = [c for c in updates.columns if c != key]
-        merged = both.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("line_no")).alias("_r")).select(
-            key, *[F.col(f"_r.{c}").alias(c) for c in cols])
-    merged.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def run_item_latest_records(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Merge the item dump into the typed item table keyed by id."""
     root = store or work_dir(spark, "item_latest_records")
     latest = item_latest_records(read_table(spark, tables_dir, "item_lines"))
-    return upsert_latest(spark, latest, f"{root}/items", "id", f"{root}/_stage")
+    return upsert_by_key(spark, latest, f"{root}/items", "id", "line_no", f"{root}/_stage")
 
 
 def run_user_latest_records(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Merge the account dump into the typed user table keyed by id."""
     root = store or work_dir(spark, "user_latest_records")
     latest = user_latest_records(read_table(spark, tables_dir, "user_lines"))
-    return upsert_latest(spark, latest, f"{root}/users", "id", f"{root}/_stage")
+    return upsert_by_key(spark, latest, f"{root}/users", "id", "line_no", f"{root}/_stage")
 
 
 def run_order_item_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,3 +76,13 @@ def test_shared_emails_ignore_case_and_outer_space(spark):
             (5, "bob@example.org"), (6, "b ob@example.org")]
     df = spark.createDataFrame(data, "id long, email string")
     assert rows(R.shared_emails(df)) == [("ann@example.org", 3, [1, 2, 3])]
+
+
+def test_upsert_by_key_replaces_only_newer_versions(spark, scratch):
+    from daybook.sinks.keyed_table import upsert_by_key
+
+    first = spark.createDataFrame([(1, 10, "a"), (2, 20, "b"), (3, 30, "c")], "id long, line_no long, v string")
+    upsert_by_key(spark, first, f"{scratch}/t", "id", "line_no", f"{scratch}/s1", buckets=4)
+    later = spark.createDataFrame([(2, 25, "b2"), (3, 5, "old"), (4, 40, "d")], "id long, line_no long, v string")
+    got = upsert_by_key(spark, later, f"{scratch}/t", "id", "line_no", f"{scratch}/s2", buckets=4)
+    assert rows(got) == [(1, 10, "a"), (2, 25, "b2"), (3, 30, "c"), (4, 40, "d")]
