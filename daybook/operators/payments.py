@@ -50,3 +50,27 @@ def payment_reconciliation(orders: DataFrame, pays: DataFrame) -> DataFrame:
             .when(~paid & (payments > 0), F.lit("payment_without_paid")))
     return joined.select("order_id", "status", "pay_type", payments.alias("payments"), kind.alias("kind")).where(
         F.col("kind").isNotNull())
+
+
+def callback_latency(pays: DataFrame) -> DataFrame:
+    """Gateway callbacks per day of payment creation and channel.
+
+    For every payment attempt the callbacks are exploded from ``notifies``;
+    per (day, channel): attempts, attempts with callbacks, callbacks, attempts
+    whose callbacks include a SUCCESS code, and the median and 90th percentile
+    of whole seconds from the attempt's creation to its first SUCCESS
+    callback (quantile sketch with 1/10000 rank error).
+    """
+    calls = pays.select("id", "created_at", "channel", F.explode_outer("notifies").alias("n"))
+    per_attempt = calls.groupBy("id", "created_at", "channel").agg(
+        F.count("n").alias("callbacks"),
+        F.min(F.when(F.col("n.code") == "SUCCESS", F.col("n.at"))).alias("first_success"))
+    seconds = F.timestamp_diff("SECOND", F.col("created_at"), F.col("first_success"))
+    return per_attempt.groupBy(F.to_date("created_at").alias("day"),
+                               normalised_channel(F.col("channel")).alias("channel")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("callbacks") > 0).alias("attempts_with_callbacks"),
+        F.sum("callbacks").cast("bigint").alias("callbacks"),
+        F.count("first_success").alias("succeeded"),
+        F.percentile_approx(seconds, 0.5, 10_000).alias("p50_seconds_to_success"),
+        F.percentile_approx(seconds, 0.9, 10_000).alias("p90_seconds_to_success"))

@@ -94,3 +94,19 @@ def order_fee_reconciliation(latest_items: DataFrame, orders: DataFrame) -> Data
             .when(~F.col("order_fee").eqNullSafe(F.col("item_fee") + F.col("delivery_fee")), F.lit("fee_differs")))
     return both.select("order_id", "order_fee", "item_fee", "delivery_fee", kind.alias("kind")).where(
         F.col("kind").isNotNull())
+
+
+# Statuses of paid items that were cancelled or refunded after payment.
+REFUNDED_STATUSES = (-1, -2, -3)
+
+
+def refund_rate_daily(items: DataFrame) -> DataFrame:
+    """Per created day: paid money, money of paid items later cancelled or refunded, and its share."""
+    paid = items.where(F.col("created_at").isNotNull() & _paid())
+    refunded = F.col("status").isin(*REFUNDED_STATUSES)
+    per_day = paid.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.sum("fee").alias("deal"), F.coalesce(F.sum(F.when(refunded, F.col("fee"))), F.lit(0)).alias("refunded"),
+        F.count(F.lit(1)).alias("paid_lines"), F.count_if(refunded).alias("refunded_lines"))
+    return per_day.select("day", F.col("deal").cast("bigint").alias("deal"),
+                          F.col("refunded").cast("bigint").alias("refunded"), "paid_lines", "refunded_lines",
+                          F.when(F.col("deal") != 0, F.col("refunded") / F.col("deal")).alias("refund_share"))

@@ -132,3 +132,13 @@ def run_approx_heavy_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_approx_seller_monthly_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct paying buyers per seller and month."""
     return A.seller_monthly_buyers(_items(spark, tables_dir))
+
+
+def run_refund_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's paid money whose items were later cancelled or refunded."""
+    return SL.refund_rate_daily(_items(spark, tables_dir))
+
+
+def run_payment_callback_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gateway callbacks and time to a successful callback per day and channel."""
+    return P.callback_latency(read_table(spark, tables_dir, "order_pays"))

@@ -388,3 +388,12 @@ TABLE_SNAPSHOT_DUMP = (
     + ") FROM order_pays")
 
 DUMP_ESCAPE_ROUNDTRIP = "SELECT * FROM shop_orders"
+
+
+REFUND_RATE_DAILY = f"""WITH {_ITEMS},
+p AS (SELECT CAST(created_at AS DATE) AS day, fee, status IN (-1, -2, -3) AS refunded FROM items
+      WHERE created_at IS NOT NULL AND {_PAID})
+SELECT day, CAST(sum(fee) AS BIGINT) AS deal, CAST(coalesce(sum(fee) FILTER (WHERE refunded), 0) AS BIGINT) AS refunded,
+       count(*) AS paid_lines, count(*) FILTER (WHERE refunded) AS refunded_lines,
+       CASE WHEN sum(fee) <> 0 THEN coalesce(sum(fee) FILTER (WHERE refunded), 0) / sum(fee) END AS refund_share
+FROM p GROUP BY day"""

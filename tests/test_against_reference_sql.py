@@ -57,6 +57,7 @@ CASES = {
     "sql_running_monthly_fee": (reports.run_sql_running_monthly_fee, ref.SQL_RUNNING_MONTHLY_FEE),
     "table_snapshot_dump": (snapshots.run_table_snapshot_dump, ref.TABLE_SNAPSHOT_DUMP),
     "dump_escape_roundtrip": (snapshots.run_dump_escape_roundtrip, ref.DUMP_ESCAPE_ROUNDTRIP),
+    "refund_rate_daily": (analytics.run_refund_rate_daily, ref.REFUND_RATE_DAILY),
 }
 
 

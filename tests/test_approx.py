@@ -78,3 +78,32 @@ def test_heavy_items_report_band(spark, sample, items):
     got = {r.item_id: r.est_units for r in analytics.run_approx_heavy_items(spark, sample).collect()}
     assert {i for i, u in units.items() if u >= 0.01 * total} <= set(got)
     assert all(units[i] >= 0.005 * total and abs(got[i] - units[i]) <= 0.005 * total for i in got)
+
+
+def test_callback_latency_counts_and_quantile_ranks(spark, sample):
+    pays = read_table(spark, sample, "order_pays").toPandas()
+    expected: dict = {}
+    for row in pays.itertuples():
+        key = (row.created_at.date(), row.channel.strip().lower())
+        calls = list(row.notifies) if row.notifies is not None else []
+        success = [c["at"] for c in calls if c["code"] == "SUCCESS"]
+        cur = expected.setdefault(key, {"attempts": 0, "with": 0, "callbacks": 0, "secs": []})
+        cur["attempts"] += 1
+        cur["with"] += bool(calls)
+        cur["callbacks"] += len(calls)
+        if success:
+            cur["secs"].append(int((min(success) - row.created_at).total_seconds()))
+    got = analytics.run_payment_callback_latency(spark, sample).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        e = expected[(r.day, r.channel)]
+        assert (r.attempts, r.attempts_with_callbacks, r.callbacks, r.succeeded) == (
+            e["attempts"], e["with"], e["callbacks"], len(e["secs"]))
+        values = sorted(e["secs"])
+        for q, v in ((0.5, r.p50_seconds_to_success), (0.9, r.p90_seconds_to_success)):
+            if not values:
+                assert v is None
+                continue
+            n = len(values)
+            first, last = values.index(v) + 1, n - values[::-1].index(v)
+            assert first <= q * n + 1 and last >= q * n - 1
