@@ -397,3 +397,27 @@ SELECT day, CAST(sum(fee) AS BIGINT) AS deal, CAST(coalesce(sum(fee) FILTER (WHE
        count(*) AS paid_lines, count(*) FILTER (WHERE refunded) AS refunded_lines,
        CASE WHEN sum(fee) <> 0 THEN coalesce(sum(fee) FILTER (WHERE refunded), 0) / sum(fee) END AS refund_share
 FROM p GROUP BY day"""
+
+_PARENTS = f"""{parse_cte('referral_lines', 14, REFERRAL_TABLE, 'refs')},
+ranked AS (SELECT invitee_id AS user_id, referrer_id AS parent_id, status AS parent_status,
+                  row_number() OVER (PARTITION BY invitee_id ORDER BY created_at NULLS LAST, line_no) AS rn
+           FROM refs WHERE status IN (1, 2) AND invitee_id IS NOT NULL),
+parents AS (SELECT user_id, parent_id, parent_status FROM ranked WHERE rn = 1),
+walk AS (
+  SELECT user_id, parent_id AS cur, 1 AS depth, [user_id] AS seen FROM parents
+  UNION ALL
+  SELECT w.user_id, p.parent_id, w.depth + 1, list_append(w.seen, w.cur)
+  FROM walk w JOIN parents p ON p.user_id = w.cur
+  WHERE NOT list_contains(w.seen, w.cur)),
+resolved AS (SELECT user_id, cur AS root_id, depth FROM walk
+             WHERE cur NOT IN (SELECT user_id FROM parents)),
+roots AS (SELECT p.user_id, p.parent_id, p.parent_status, r.root_id, CAST(r.depth AS INTEGER) AS depth
+          FROM parents p LEFT JOIN resolved r USING (user_id))"""
+
+REFERRAL_CHAIN_ROOTS = f"""WITH RECURSIVE {_PARENTS}
+SELECT user_id, parent_id, root_id, depth FROM roots"""
+
+REFERRAL_TREE_SIZES = f"""WITH RECURSIVE {_PARENTS}
+SELECT root_id, count(*) AS descendants, CAST(max(depth) AS INTEGER) AS max_depth,
+       count(*) FILTER (WHERE depth = 1) AS direct, count(*) FILTER (WHERE parent_status = 2) AS activated
+FROM roots WHERE root_id IS NOT NULL GROUP BY root_id"""

@@ -58,6 +58,8 @@ CASES = {
     "table_snapshot_dump": (snapshots.run_table_snapshot_dump, ref.TABLE_SNAPSHOT_DUMP),
     "dump_escape_roundtrip": (snapshots.run_dump_escape_roundtrip, ref.DUMP_ESCAPE_ROUNDTRIP),
     "refund_rate_daily": (analytics.run_refund_rate_daily, ref.REFUND_RATE_DAILY),
+    "referral_chain_roots": (analytics.run_referral_chain_roots, ref.REFERRAL_CHAIN_ROOTS),
+    "referral_tree_sizes": (analytics.run_referral_tree_sizes, ref.REFERRAL_TREE_SIZES),
 }
 
 
