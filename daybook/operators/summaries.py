@@ -125,7 +125,7 @@ def user_pairs(users: DataFrame, profiles: DataFrame, profile_key: str = "user_i
     """Active users paired with their profiles, tagged with the channel group.
 
     ``profile_key`` is ``user_id`` (the profile's owner) or ``id`` (the
-    profile's own id, as the original service joined).  Both sides grow with
+    profile's own id, the legacy pairing).  Both sides grow with
     the user base, so the join is left to a shuffle join with AQE skew
     handling.  An out-of-range channel on a pair fails the job.
     """

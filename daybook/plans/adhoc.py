@@ -59,7 +59,7 @@ def preview(spark: SparkSession, sql: str, size: int = DEFAULT_SIZE, order: str
 
     ``order='query'`` keeps the statement's own order; ``'json_desc'`` takes
     the ``size`` greatest JSON texts, greatest first (binary comparison), as
-    the original service did.  Only those rows reach the driver.
+    the legacy preview did.  Only those rows reach the driver.
     """
     rows = json_rows(spark.sql(sql))
     if order == "json_desc":
@@ -182,7 +182,7 @@ def run_sql_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sql_preview_json_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Preview every preview request as the original service ordered it (greatest JSON text first)."""
+    """Preview every preview request in the legacy order (greatest JSON text first)."""
     register_views(spark, tables_dir, CATALOG_TABLES)
     return run_previews(spark, read_table(spark, tables_dir, "sql_requests"), order="json_desc")
 

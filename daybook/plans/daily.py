@@ -73,7 +73,7 @@ def user_growth_job(spark: SparkSession, user_lines: DataFrame, profile_lines: D
                     profile_key: str = "user_id") -> DataFrame:
     """Compute one day's user growth rows into ``<store>/user_growth``.
 
-    ``profile_key='id'`` reproduces the original service, which paired users
+    ``profile_key='id'`` reproduces the legacy pairing, which matched users
     with profiles by the profile's own id.
     """
     day = _day(day)
@@ -108,7 +108,7 @@ def run_daily_user_growth(spark: SparkSession, tables_dir: str, day=SAMPLE_DAY,
 
 def run_daily_user_growth_profile_id_join(spark: SparkSession, tables_dir: str, day=SAMPLE_DAY,
                                           store: str | None = None):
-    """User growth as the original service computed it: profiles paired on their own id."""
+    """User growth with the legacy pairing: profiles matched on their own id."""
     return user_growth_job(spark, read_table(spark, tables_dir, "user_lines"),
                            read_table(spark, tables_dir, "profile_lines"), day,
                            store or work_dir(spark, "daily_user_growth_profile_id_join"), profile_key="id")
