@@ -86,3 +86,22 @@ def test_upsert_by_key_replaces_only_newer_versions(spark, scratch):
     later = spark.createDataFrame([(2, 25, "b2"), (3, 5, "old"), (4, 40, "d")], "id long, line_no long, v string")
     got = upsert_by_key(spark, later, f"{scratch}/t", "id", "line_no", f"{scratch}/s2", buckets=4)
     assert rows(got) == [(1, 10, "a"), (2, 25, "b2"), (3, 30, "c"), (4, 40, "d")]
+
+
+def test_next_in_key_order_across_ranges_matches_a_sort(spark):
+    import random
+
+    from daybook.operators.records import next_in_key_order
+
+    rnd = random.Random(7)
+    # Made-up versions: one hot id holding most rows, a few small ids, some ids with a single row.
+    data = [(1 if rnd.random() < 0.6 else rnd.randint(2, 9), n, rnd.randint(-3, 3)) for n in range(1, 400)]
+    df = spark.createDataFrame(data, "id long, line_no long, status int")
+    expected = []
+    by_id: dict = {}
+    for i, n, st in sorted(data, key=lambda r: (r[0], r[1])):
+        by_id.setdefault(i, []).append(st)
+    for i, seq in by_id.items():
+        expected += [(i, a, b) for a, b in zip(seq, seq[1:] + [None])]
+    got = next_in_key_order(df, "id", "line_no", "status", parts=7)
+    assert rows(got) == canon(expected)
