@@ -421,3 +421,7 @@ REFERRAL_TREE_SIZES = f"""WITH RECURSIVE {_PARENTS}
 SELECT root_id, count(*) AS descendants, CAST(max(depth) AS INTEGER) AS max_depth,
        count(*) FILTER (WHERE depth = 1) AS direct, count(*) FILTER (WHERE parent_status = 2) AS activated
 FROM roots WHERE root_id IS NOT NULL GROUP BY root_id"""
+
+JOB_STATUS_LATEST = """SELECT job_id, max(finished_at) AS finished_at, arg_max(time_cost, finished_at) AS time_cost,
+       arg_max(exec_stat, finished_at) AS exec_stat
+FROM job_runs GROUP BY job_id"""

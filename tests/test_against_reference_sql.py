@@ -60,6 +60,8 @@ CASES = {
     "refund_rate_daily": (analytics.run_refund_rate_daily, ref.REFUND_RATE_DAILY),
     "referral_chain_roots": (analytics.run_referral_chain_roots, ref.REFERRAL_CHAIN_ROOTS),
     "referral_tree_sizes": (analytics.run_referral_tree_sizes, ref.REFERRAL_TREE_SIZES),
+    # The sample run log has no job with two different runs at its latest instant.
+    "job_status_latest": (adhoc.run_job_status_latest, ref.JOB_STATUS_LATEST),
 }
 
 
