@@ -48,6 +48,31 @@ def register_relative_dates(spark: SparkSession, as_of: dt.date) -> None:
               f"RETURN date_format(add_months(DATE'{day}', m), 'yyyy-MM')")
 
 
+def legacy_sql_session(spark: SparkSession, as_of: dt.date) -> SparkSession:
+    """A new session where old statements' ``date(d)`` and ``month(m)`` mean relative dates.
+
+    Spark has built-in ``date`` and ``month`` functions; session-scoped
+    Python functions registered under those names take precedence in the new
+    session only, so the parent session keeps the built-ins.  The functions
+    return constants for the session's run day; catalog tables and temporary
+    views of the parent must be registered again in the new session.
+    """
+    legacy = spark.newSession()
+    day = as_of
+
+    def relative_day(d: int) -> str:
+        return (day + dt.timedelta(days=int(d))).isoformat()
+
+    def relative_month(m: int) -> str:
+        months = day.year * 12 + (day.month - 1) + int(m)
+        return f"{months // 12:04d}-{months % 12 + 1:02d}"
+
+    legacy.udf.register("date", relative_day, "string")
+    legacy.udf.register("month", relative_month, "string")
+    register_relative_dates(legacy, as_of)
+    return legacy
+
+
 def json_rows(result: DataFrame) -> DataFrame:
     """One JSON object text per result row (column ``result``)."""
     return result.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns]), JSON_OPTIONS)

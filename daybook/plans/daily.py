@@ -41,11 +41,20 @@ def _parse_for_day(lines: DataFrame, dump: D.Dump, fields: list[D.Field], day: d
     return trimmed.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def sales_summary_job(spark: SparkSession, item_lines: DataFrame, day, store: str) -> DataFrame:
-    """Compute one day's sales summary into ``<store>/sales_summary``; quarantine into ``<store>/quarantine``."""
+def sales_summary_job(spark: SparkSession, item_lines: DataFrame, day, store: str,
+                      on_malformed: str = "quarantine") -> DataFrame:
+    """Compute one day's sales summary into ``<store>/sales_summary``; quarantine into ``<store>/quarantine``.
+
+    ``on_malformed='fail'`` stops before writing anything when the dump has
+    malformed lines, instead of setting them aside.
+    """
     day = _day(day)
     parsed = _parse_for_day(item_lines, D.ITEMS, D.SALES_FIELDS, day)
     try:
+        if on_malformed == "fail":
+            D.require_well_formed(parsed, D.ITEMS.table)
+        elif on_malformed != "quarantine":
+            raise ValueError(f"on_malformed must be 'quarantine' or 'fail', not {on_malformed!r}")
         write_quarantine(parsed, f"{store}/quarantine", D.ITEMS.table)
         T.write_days(S.sales_summary(D.well_formed(parsed), day), f"{store}/sales_summary")
     finally:

@@ -169,3 +169,30 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 def read_dump(lines: DataFrame, dump: Dump, fields: list[Field]) -> DataFrame:
     """Well-formed typed rows of a dump for one job's field set."""
     return well_formed(parse_lines(lines, dump, fields, keep_line=False))
+
+
+class MalformedLinesError(ValueError):
+    """A job that requires a clean dump met malformed lines."""
+
+
+def require_well_formed(parsed: DataFrame, dump: str) -> None:
+    """Fail when ``parsed`` holds malformed lines, naming how many and the first one.
+
+    The default of the jobs is to quarantine malformed lines; this is the
+    strict alternative for callers who would rather stop a report.
+    """
+    bad = parsed.where(F.col("reason").isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first")).first()
+    if bad.n:
+        raise MalformedLinesError(f"{dump}: {bad.n} malformed lines, the first at line_no {bad.first}")
+
+
+def read_text_dump(spark, path: str) -> DataFrame:
+    """Lines of a text dump folder as ``(line_no, line)``.
+
+    Text files carry no line numbers; ``line_no`` is a unique id that follows
+    file and line order within each file, which is what the parsers and the
+    quarantine need to point at a line.
+    """
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"),
+                                        F.col("value").alias("line"))

@@ -112,3 +112,43 @@ def test_stored_requests_log_one_run_each_and_skip_bad_ones(spark, scratch):
     status = {r.job_id: r.last_exec_stat for r in latest_status(log.read()).collect()}
     assert status == {"a": -1}
     assert [r.rowid for r in store.read().collect()] == ["1"]
+
+
+def test_legacy_session_shadows_date_and_month_only_there(spark):
+    legacy = adhoc.legacy_sql_session(spark, dt.date(2015, 3, 31))
+    assert tuple(legacy.sql("SELECT date(-1), month(-1), month(10)").first()) == ("2015-03-30", "2015-02", "2016-01")
+    assert spark.sql("SELECT month(DATE'2015-03-31')").first()[0] == 3
+
+
+# Statements of every SQL category an ad-hoc request may use; Spark plans them unchanged.
+PASS_THROUGH = {
+    "outer join": ("SELECT a.k, b.v FROM a LEFT JOIN b ON a.k = b.k ORDER BY a.k", 4),
+    "semi join": ("SELECT a.k FROM a LEFT SEMI JOIN b ON a.k = b.k", 2),
+    "anti join": ("SELECT k FROM a WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.k = a.k)", 1),
+    "theta join": ("SELECT a.k, b.k FROM a JOIN b ON a.k < b.k", 1),
+    "having distinct": ("SELECT k, count(DISTINCT v) AS n FROM b GROUP BY k HAVING count(*) > 1", 1),
+    "rollup": ("SELECT k, sum(v) FROM b GROUP BY ROLLUP (k)", 3),
+    "cube": ("SELECT k, v, count(*) FROM b GROUP BY CUBE (k, v)", 9),
+    "grouping sets": ("SELECT k, v, count(*) FROM b GROUP BY GROUPING SETS ((k), (v))", 5),
+    "set operations": ("SELECT k FROM a UNION SELECT k FROM b INTERSECT SELECT k FROM a", 3),
+    "except": ("SELECT k FROM a EXCEPT SELECT k FROM b", 1),
+    "window": ("SELECT k, v, row_number() OVER (PARTITION BY k ORDER BY v) AS r FROM b", 3),
+    "lateral view": ("SELECT k, x FROM a LATERAL VIEW explode(array(1, 2)) t AS x", 6),
+    "functions": ("SELECT upper('x'), date_add(DATE'2015-01-31', 1), size(array(1)), to_json(map('a', 1))", 1),
+    "limit": ("SELECT k FROM a ORDER BY k DESC LIMIT 2", 2),
+}
+
+
+@pytest.mark.parametrize("name", sorted(PASS_THROUGH))
+def test_sql_categories_pass_through(spark, name):
+    spark.createDataFrame([(1,), (2,), (3,)], "k int").createOrReplaceTempView("a")
+    spark.createDataFrame([(1, 10), (1, 20), (2, 30)], "k int, v int").createOrReplaceTempView("b")
+    sql, expected_rows = PASS_THROUGH[name]
+    assert len(adhoc.preview(spark, sql, 200)) == expected_rows
+
+
+def test_create_table_as_select_and_insert_pass_through(spark, scratch):
+    spark.sql(f"CREATE TABLE adhoc_ctas USING parquet LOCATION '{scratch}/ctas' AS SELECT 1 AS one")
+    spark.sql("INSERT INTO adhoc_ctas SELECT 2")
+    assert adhoc.preview(spark, "SELECT one FROM adhoc_ctas ORDER BY one", 10) == ['{"one":1}', '{"one":2}']
+    spark.sql("DROP TABLE adhoc_ctas")

@@ -78,3 +78,19 @@ def test_writer_and_reader_are_inverse_on_odd_values(spark):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     assert back.count() == len(data)
     assert render_lines(df.where("id = 4")).first().line == "4,\\\\N,0,\\N"
+
+
+def test_text_dump_folder_reads_back_and_strict_mode_fails(spark, scratch):
+    import pytest
+
+    from daybook.sinks.dump_writer import read_latest_snapshot, write_snapshot
+
+    df = spark.createDataFrame([(1, "a,b"), (2, None)], "id long, note string")
+    write_snapshot(df, scratch, "t", dt.datetime(2015, 1, 1))
+    write_snapshot(df.where("id = 1"), scratch, "t", dt.datetime(2015, 1, 2))
+    assert [r.line for r in read_latest_snapshot(spark, scratch, "t").collect()] == ["1,a\\,b"]
+    lines = D.read_text_dump(spark, f"{scratch}/t")
+    assert sorted(r.line for r in lines.collect()) == ["1,a\\,b", "1,a\\,b", "2,\\N"]
+    parsed = D.parse_lines(lines, D.USERS, D.USER_GROWTH_USER_FIELDS)
+    with pytest.raises(D.MalformedLinesError, match="3 malformed lines"):
+        D.require_well_formed(parsed, "t")
