@@ -74,9 +74,15 @@ def legacy_sql_session(spark: SparkSession, as_of: dt.date) -> SparkSession:
 
 
 def json_rows(result: DataFrame) -> DataFrame:
-    """One JSON object text per result row (column ``result``)."""
-    return result.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns]), JSON_OPTIONS)
-                         .alias("result"))
+    """One JSON object text per result row (column ``result``).
+
+    Columns are taken by position, so a statement returning two columns of
+    the same name (``SELECT o.id, p.id ...``) still converts, with both keys.
+    """
+    names = result.columns
+    positional = result.toDF(*[f"_c{i}" for i in range(len(names))])
+    fields = [F.col(f"_c{i}").alias(name) for i, name in enumerate(names)]
+    return positional.select(F.to_json(F.struct(*fields), JSON_OPTIONS).alias("result"))
 
 
 def preview(spark: SparkSession, sql: str, size: int = DEFAULT_SIZE, order: str = "query") -> list[str]:
