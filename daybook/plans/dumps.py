@@ -52,7 +52,7 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, table: str, store: str,
     fields = fields or table_fields
     columns = ["line_no"] + [f.name for f in fields] if fields is not table_fields else table_columns
     name = name or table
-    parsed = D.parse_lines(lines, dump, fields)
+    parsed = D.parse_lines(lines, dump, fields, contiguous=table in DAY_PARTITIONED)
     parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:

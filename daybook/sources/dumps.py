@@ -90,20 +90,22 @@ REPORT_FIELDS = {
 }
 
 
-def spread(lines: DataFrame) -> DataFrame:
+def spread(lines: DataFrame, contiguous: bool = False) -> DataFrame:
     """Split a dump scan that yields fewer tasks than the cluster has cores.
 
     A dump stored in a few large row groups would otherwise be parsed by a
-    few tasks.  Ranges of ``line_no`` keep each task's lines contiguous, so
-    day-partitioned outputs still get few files per task.  A large dump has
-    far more splits than cores and is left as it is; streams are left alone.
+    few tasks.  With ``contiguous`` each task gets a range of ``line_no``
+    (a sampling pass finds the bounds), which keeps day-partitioned outputs
+    at few files per task; otherwise rows are dealt round-robin.  A large
+    dump has far more splits than cores and is left as it is, and so are
+    streams.
     """
     if lines.isStreaming:
         return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= cores:
         return lines
-    return lines.repartitionByRange(cores, "line_no")
+    return lines.repartitionByRange(cores, "line_no") if contiguous else lines.repartition(cores)
 
 
 def _valid(value: Column, kind: str) -> Column:
@@ -130,13 +132,17 @@ def _typed(value: Column, kind: str) -> Column:
     return value
 
 
-def parse_lines(lines: DataFrame, dump: Dump, fields: list[Field], keep_line: bool = True) -> DataFrame:
+def parse_lines(lines: DataFrame, dump: Dump, fields: list[Field], keep_line: bool = True,
+                contiguous: bool = False) -> DataFrame:
     """Typed fields of every line plus ``reason`` (NULL, 'short' or 'bad_value').
 
+    ``contiguous`` keeps each task's lines a range of ``line_no`` when a
+    small scan has to be spread (see :func:`spread`).
+
     Output columns: ``line_no``, [``line``], one column per field (NULL when
     the line is malformed), ``reason``.
     """
-    raw = spread(lines).select("line_no", "line", split_raw(F.col("line")).alias("_raw"))
+    raw = spread(lines, contiguous).select("line_no", "line", split_raw(F.col("line")).alias("_raw"))
     values = raw.select(
         "line_no", "line", F.size("_raw").alias("_n"),
         *[field(F.col("_raw"), f.position).alias(f"_v_{f.name}") for f in fields])
