@@ -69,9 +69,10 @@ def start_sales_summary(lines: DataFrame, store: str, checkpoint: str, trigger:
                 F.sum("fee").alias("fee"), F.sum("quantity").alias("quantity"),
                 F.sum(F.when(paid, F.col("fee"))).alias("paid_fee"),
                 F.sum(F.when(paid, F.col("quantity"))).alias("paid_quantity"),
-                F.max(paid).alias("paid"))
+                F.max(paid).alias("paid")).persist(StorageLevel.MEMORY_AND_DISK)
             _write_batch(partial, f"{store}/order_partials", batch_id)
             days = _touched_days(partial)
+            partial.unpersist()
         finally:
             parsed.unpersist()
         if not days:
@@ -111,9 +112,10 @@ def start_referral_summary(lines: DataFrame, store: str, checkpoint: str, trigge
             rows = D.well_formed(parsed).where(F.col("created_at").isNotNull())
             partial = rows.groupBy(F.to_date("created_at").alias("day"), "type").agg(
                 F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == 1).alias("registered"),
-                F.count_if(F.col("status") == 2).alias("activated"))
+                F.count_if(F.col("status") == 2).alias("activated")).persist(StorageLevel.MEMORY_AND_DISK)
             _write_batch(partial, f"{store}/referral_partials", batch_id)
             days = _touched_days(partial)
+            partial.unpersist()
         finally:
             parsed.unpersist()
         if not days:
