@@ -108,23 +108,34 @@ def _forecast_pipeline(label: str) -> Pipeline:
     encoder = OneHotEncoder(inputCols=["dow"], outputCols=["dow_vec"], dropLast=True)
     assembler = VectorAssembler(inputCols=["t", "dow_vec"], outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol=label, predictionCol=f"{label}_forecast",
-                             regParam=0.0)
+                             weightCol="weight", regParam=0.0)
     return Pipeline(stages=[encoder, assembler, model])
 
 
+# Days above this multiple of the median count as promotion peaks, and the
+# weight they get in the fit: peaks are not expected to repeat on schedule.
+PEAK_FACTOR, PEAK_WEIGHT = 3.0, 0.1
+
+
+def _weighted(history: DataFrame, label: str) -> DataFrame:
+    median = history.approxQuantile(label, [0.5], 0.0)[0]
+    return history.withColumn("weight", F.when(F.col(label) > PEAK_FACTOR * median, PEAK_WEIGHT).otherwise(1.0))
+
+
 def forecast_daily_money(history: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Trend plus day-of-week forecast of gmv and paid money for the ``horizon_days`` after the history.
 
-    The history has one row per day, so the fit runs on a calendar-sized
-    table whatever the size of the dumps.
+    Promotion peaks are down-weighted so they do not tilt the trend.  The
+    history has one row per day, so the fit runs on a calendar-sized table
+    whatever the size of the dumps.
     """
     first, last = history.agg(F.min("day"), F.max("day")).first()
     train = _calendar_features(history, first)
     future = history.sparkSession.range(1, horizon_days + 1).select(
         F.date_add(F.lit(last), F.col("id").cast("int")).alias("day"))
     future = _calendar_features(future, first)
-    gmv = _forecast_pipeline("gmv").fit(train).transform(future).select("day", "gmv_forecast")
-    deal = _forecast_pipeline("deal").fit(train).transform(future).select("day", "deal_forecast")
+    gmv = _forecast_pipeline("gmv").fit(_weighted(train, "gmv")).transform(future).select("day", "gmv_forecast")
+    deal = _forecast_pipeline("deal").fit(_weighted(train, "deal")).transform(future).select("day", "deal_forecast")
     return gmv.join(deal, "day").select(
         "day", F.greatest(F.col("gmv_forecast"), F.lit(0.0)).alias("gmv_forecast"),
         F.greatest(F.col("deal_forecast"), F.lit(0.0)).alias("deal_forecast"))
