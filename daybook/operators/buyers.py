@@ -26,15 +26,20 @@ def sales_by_buyer_channel(items: DataFrame, profiles: DataFrame) -> DataFrame:
     Profiles and buyers both grow with the user base, so the join is a
     shuffle join; aggregating items to (day, buyer, order) first makes the
     join side as small as the number of distinct buyer-orders per day.
+    Orders and buyers are counted in their own two-level aggregations, so an
+    order whose items name different buyers is still counted once.
     """
     paid = paid_items(items).withColumn("day", F.to_date("created_at"))
     per_order = paid.groupBy("day", "buyer_id", "order_id").agg(F.sum("fee").alias("fee"))
     tagged = per_order.join(buyer_channels(profiles), "buyer_id", "left")
-    per_buyer = tagged.groupBy("day", "channel_group", "buyer_id").agg(
-        F.sum("fee").alias("fee"), F.count(F.lit(1)).alias("orders"))
-    return per_buyer.groupBy("day", "channel_group").agg(
-        F.sum("fee").cast("bigint").alias("deal"), F.sum("orders").cast("bigint").alias("deal_order"),
-        F.count(F.lit(1)).alias("buyers"))
+    orders = (tagged.groupBy("day", "channel_group", "order_id").agg(F.sum("fee").alias("fee"))
+              .groupBy("day", "channel_group").agg(F.sum("fee").cast("bigint").alias("deal"),
+                                                    F.count(F.lit(1)).alias("deal_order")))
+    buyers = (tagged.select("day", "channel_group", "buyer_id").distinct()
+              .groupBy("day", "channel_group").agg(F.count(F.lit(1)).alias("buyers")))
+    same = (orders["day"] == buyers["day"]) & orders["channel_group"].eqNullSafe(buyers["channel_group"])
+    return orders.join(buyers, same, "inner").select(
+        orders["day"], orders["channel_group"], "deal", "deal_order", "buyers")
 
 
 def buyer_first_purchase(items: DataFrame, latest_users: DataFrame) -> DataFrame:

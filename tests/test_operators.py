@@ -105,3 +105,17 @@ def test_next_in_key_order_across_ranges_matches_a_sort(spark):
         expected += [(i, a, b) for a, b in zip(seq, seq[1:] + [None])]
     got = next_in_key_order(df, "id", "line_no", "status", parts=7)
     assert rows(got) == canon(expected)
+
+
+def test_sales_by_buyer_channel_counts_an_order_once_across_buyers(spark):
+    from daybook.operators.buyers import sales_by_buyer_channel
+
+    t = dt.datetime(2015, 3, 8, 12)
+    # Made-up items: order 1 names two buyers of the same group (a dirty re-export);
+    # buyer 3's profile channel is out of range and buyer 9 has no profile (both NULL group).
+    items = spark.createDataFrame([(1, 1, 100, 1, t), (1, 2, 50, 2, t), (2, 1, 30, 1, t), (3, 3, 20, 1, t),
+                                   (4, 9, 5, 1, t), (5, 1, 10, 0, t)],
+                                  "order_id long, buyer_id long, fee long, status int, created_at timestamp_ntz")
+    profiles = spark.createDataFrame([(1, 1, 1), (2, 2, 2), (3, 3, 7)], "line_no long, user_id long, channel int")
+    got = rows(sales_by_buyer_channel(items, profiles))
+    assert got == [(dt.date(2015, 3, 8), 0, 180, 2, 2), (dt.date(2015, 3, 8), None, 25, 2, 2)]
