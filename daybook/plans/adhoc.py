@@ -123,7 +123,7 @@ def _requests(requests: DataFrame, previews: bool) -> list:
     return chosen.orderBy("submitted_at", "request_id").collect()
 
 
-def run_previews(spark: SparkSession, requests: DataFrame, order: str = "query") -> DataFrame:
+def preview_requests(spark: SparkSession, requests: DataFrame, order: str = "query") -> DataFrame:
     """Preview every preview request; a failing request affects no other."""
     out = []
     for req in _requests(requests, previews=True):
@@ -166,7 +166,7 @@ def store_result(spark: SparkSession, store: ResultStore, job_id: str, sql: str,
         raise StoredQueryError(message) from exc
 
 
-def run_stored_requests(spark: SparkSession, requests: DataFrame, store: ResultStore, log: RunLog) -> list[str]:
+def process_stored_requests(spark: SparkSession, requests: DataFrame, store: ResultStore, log: RunLog) -> list[str]:
     """Process stored requests in submission order; returns the failures' messages.
 
     Requests without job_id or sql, or with a non-integer ttl, are skipped.
@@ -202,20 +202,20 @@ def _stored_batch(spark: SparkSession, tables_dir: str, root: str) -> tuple[Resu
     store = ResultStore(spark, f"{root}/results")
     store.load(read_table(spark, tables_dir, "stored_results"))
     log = RunLog(spark, f"{root}/runs")
-    run_stored_requests(spark, read_table(spark, tables_dir, "sql_requests"), store, log)
+    process_stored_requests(spark, read_table(spark, tables_dir, "sql_requests"), store, log)
     return store, log
 
 
 def run_sql_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preview every preview request over the catalog tables, in the statements' own order."""
     register_views(spark, tables_dir, CATALOG_TABLES)
-    return run_previews(spark, read_table(spark, tables_dir, "sql_requests"))
+    return preview_requests(spark, read_table(spark, tables_dir, "sql_requests"))
 
 
 def run_sql_preview_json_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preview every preview request in the legacy order (greatest JSON text first)."""
     register_views(spark, tables_dir, CATALOG_TABLES)
-    return run_previews(spark, read_table(spark, tables_dir, "sql_requests"), order="json_desc")
+    return preview_requests(spark, read_table(spark, tables_dir, "sql_requests"), order="json_desc")
 
 
 def run_sql_stored_results(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def test_preview_requests_report_errors_per_request(spark):
         (5, "job", "SELECT 1 AS one", "False", None, None, when),
     ], "request_id long, job_id string, sql string, async string, size string, ttl string, "
        "submitted_at timestamp_ntz")
-    got = {r.request_id: r for r in adhoc.run_previews(spark, requests).collect()}
+    got = {r.request_id: r for r in adhoc.preview_requests(spark, requests).collect()}
     assert set(got) == {1, 2, 3, 4}
     assert (got[1].preview, got[1].rows, got[1].error) == ('[{"id":0},{"id":1}]', 2, None)
     for rid in (2, 3, 4):
@@ -107,7 +107,7 @@ def test_stored_requests_log_one_run_each_and_skip_bad_ones(spark, scratch):
         (6, "d", "SELECT id FROM ids", "false", None, None, when),
     ], "request_id long, job_id string, sql string, async string, size string, ttl string, "
        "submitted_at timestamp_ntz")
-    failures = adhoc.run_stored_requests(spark, requests, store, log)
+    failures = adhoc.process_stored_requests(spark, requests, store, log)
     assert len(failures) == 1
     status = {r.job_id: r.last_exec_stat for r in latest_status(log.read()).collect()}
     assert status == {"a": -1}
