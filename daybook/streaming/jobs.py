@@ -311,7 +311,10 @@ def start_sales_with_cutoff(lines: DataFrame, store: str, checkpoint: str, allow
     An event-time watermark bounds the state: (day, order) groups are kept
     only until the watermark passes the day's end, then emitted once in
     append mode; lines arriving for an already finalised day are dropped, as
-    a low-latency dashboard accepts.  All orders of a day leave in the same
+    a low-latency dashboard accepts.  Spark finalises with the current
+    watermark and drops late lines with the previous micro-batch's one, so a
+    late line still counts if it arrives in the batch right after the
+    watermark moved past it.  All orders of a day leave in the same
     micro-batch, so the day's row is computed there and appended.
     """
     rows = D.read_dump(lines, D.ITEMS, D.SALES_FIELDS).where(F.col("created_at").isNotNull())

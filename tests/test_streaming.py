@@ -84,3 +84,23 @@ def test_payment_stream_counts_each_gateway_number_once(spark, scratch):
     got = rows(J.read_payment_channel_daily(spark, f"{scratch}/store"))
     assert got == [(dt.date(2015, 3, 8), "alipay", 1, 500), (dt.date(2015, 3, 8), "wechat", 1, 300),
                    (dt.date(2015, 3, 9), "wechat", 1, 100)]
+
+
+def test_lateness_cutoff_drops_lines_behind_the_watermark(spark, scratch):
+    # Made-up lines in three arrivals.  Spark evicts (finalises) days with the current
+    # watermark and drops late lines with the previous batch's watermark.
+    arrivals = [
+        [_item_line(1, 1, 100, 1, 1, "2015-03-01 10:00:00"), _item_line(2, 2, 200, 1, 1, "2015-03-02 10:00:00"),
+         _item_line(3, 3, 300, 1, 1, "2015-03-03 10:00:00")],            # watermark becomes 03-02 10:00
+        [_item_line(5, 5, 500, 1, 1, "2015-03-02 12:00:00"),              # late but within the allowance
+         _item_line(6, 6, 600, 1, 1, "2015-03-05 10:00:00")],             # watermark becomes 03-04 10:00
+        [_item_line(4, 4, 400, 1, 1, "2015-03-01 12:00:00")],             # behind the watermark: dropped
+    ]
+    inbox = f"{scratch}/in"
+    for n, batch in enumerate(arrivals):
+        spark.createDataFrame([(10 * n + i, line) for i, line in enumerate(batch)], "line_no long, line string") \
+            .coalesce(1).write.mode("append").parquet(inbox)
+    J.start_sales_with_cutoff(_stream(spark, inbox), f"{scratch}/store", f"{scratch}/ckpt").awaitTermination()
+    got = {r.day: (r.gmv, r.gross_order) for r in J.read_sales_summary(spark, f"{scratch}/store").collect()}
+    # 03-05 is not final yet: the watermark has not passed its end.
+    assert got == {1: (100, 1), 2: (700, 2), 3: (300, 1)}
