@@ -135,3 +135,25 @@ def sales_summary_from_items(spark: SparkSession, items_path: str, day, store: s
     items = spark.read.parquet(items_path).where(F.col("created_day") == F.lit(day))
     T.write_days(S.sales_summary(items, day), f"{store}/sales_summary")
     return T.read_day(spark, f"{store}/sales_summary", T.SALES_SCHEMA, S.SALES_COLUMNS, day)
+
+
+def referral_summary_from_invitations(spark: SparkSession, invitations_path: str, day, store: str) -> DataFrame:
+    """Referral summary of ``day`` from the day-partitioned typed invitation table (one folder read)."""
+    day = _day(day)
+    rows = spark.read.parquet(invitations_path).where(F.col("created_day") == F.lit(day))
+    T.write_days(S.referral_summary(rows, day), f"{store}/referral_summary")
+    return T.read_day(spark, f"{store}/referral_summary", T.REFERRAL_SCHEMA, S.REFERRAL_COLUMNS, day)
+
+
+def user_growth_from_tables(spark: SparkSession, users_path: str, profiles_path: str, day, store: str,
+                            profile_key: str = "user_id") -> DataFrame:
+    """User growth of ``day`` from typed account and profile tables.
+
+    Growth is cumulative, so both tables are read whole; only the needed
+    columns reach the join (column pruning on Parquet).
+    """
+    day = _day(day)
+    users = spark.read.parquet(users_path).select("id", "status", "created_at")
+    profiles = spark.read.parquet(profiles_path).select(profile_key, "channel")
+    T.write_days(S.user_growth(S.user_pairs(users, profiles, profile_key), day), f"{store}/user_growth")
+    return T.read_day(spark, f"{store}/user_growth", T.USER_GROWTH_SCHEMA, S.USER_GROWTH_COLUMNS, day)

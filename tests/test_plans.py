@@ -48,3 +48,18 @@ def test_parse_is_not_repeated_by_later_filters(spark, data_root):
     df = D.read_dump(lines, D.ITEMS, D.SALES_FIELDS).where("created_at >= TIMESTAMP_NTZ'2015-03-08 00:00:00'")
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_typed_table_jobs_for_referrals_and_growth(spark, data_root, scratch):
+    sample = f"{data_root}/sf0.01"
+    for table in ("referral_lines", "user_lines", "profile_lines"):
+        dumps.ingest_dump(spark, read_table(spark, sample, table), table, scratch)
+    day = dt.date(2015, 3, 8)
+    refs = daily.referral_summary_from_invitations(spark, f"{scratch}/referral_lines", day, f"{scratch}/a")
+    assert "PartitionFilters" in _plan(spark.read.parquet(f"{scratch}/referral_lines").where(
+        "created_day = DATE'2015-03-08'"))
+    from_dump = {r.type: r.total for r in daily.run_daily_referral_summary(spark, sample, day, f"{scratch}/b").collect()}
+    assert all(r.total <= from_dump[r.type] for r in refs.collect())
+    growth = daily.user_growth_from_tables(spark, f"{scratch}/user_lines", f"{scratch}/profile_lines", day,
+                                           f"{scratch}/c").collect()
+    assert {r.channel for r in growth} == {0, 1}
