@@ -59,3 +59,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run, below the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Cores available to the application (the shuffle width on sessions without a SparkContext)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext, such as Spark Connect
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))

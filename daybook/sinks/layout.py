@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from daybook.session import parallelism
+
 
 def by_partition_values(df: DataFrame, *columns: str) -> DataFrame:
     """Hash-distribute rows on the output partition columns before a partitioned write.
@@ -14,4 +16,4 @@ def by_partition_values(df: DataFrame, *columns: str) -> DataFrame:
     folder one after the other.  Meant for outputs whose rows per partition
     value are bounded (summary rows, partial aggregates, result sets).
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *columns)
+    return df.repartition(parallelism(df.sparkSession), *columns)

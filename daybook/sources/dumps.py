@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dump_text import field, split_raw, valid_datetime, valid_integer
+from daybook.session import parallelism
 
 # Field kinds: "long" and "int" are required integers, "long_or_null" is an
 # integer that may be \N, "text" is any value, "datetime" is NULL or a real
@@ -102,8 +103,12 @@ def spread(lines: DataFrame, contiguous: bool = False) -> DataFrame:
     """
     if lines.isStreaming:
         return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    cores = parallelism(lines.sparkSession)
+    try:
+        splits = lines.rdd.getNumPartitions()
+    except Exception:  # no RDD view of the plan (Spark Connect): leave the scan as it is
+        return lines
+    if splits >= cores:
         return lines
     return lines.repartitionByRange(cores, "line_no") if contiguous else lines.repartition(cores)
 
