@@ -112,10 +112,6 @@ def _size(text) -> int:
     return int(text)
 
 
-def is_preview(async_flag) -> bool:
-    return async_flag is None or async_flag == "false"
-
-
 def _requests(requests: DataFrame, previews: bool) -> list:
     """The request rows of one kind, in submission order (a small control table)."""
     cond = F.col("async").isNull() | (F.col("async") == "false")

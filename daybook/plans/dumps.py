@@ -68,11 +68,6 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, table: str, store: str,
     return spark.read.parquet(f"{store}/{name}").select(*columns)
 
 
-def read_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
-    _, _, columns = TYPED[table]
-    return spark.read.parquet(path).select(*columns)
-
-
 def _run_ingest(spark: SparkSession, tables_dir: str, table: str, store: str | None) -> DataFrame:
     return ingest_dump(spark, read_table(spark, tables_dir, table), table, store or work_dir(spark, f"parse_{table}"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators import models as M
-from daybook.plans.dumps import typed_rows, user_latest_records
+from daybook.plans.dumps import user_latest_records
 from daybook.sources import dumps as D
 from daybook.sources.tables import read_table
 
