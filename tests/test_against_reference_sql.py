@@ -104,3 +104,23 @@ def test_job_matches_reference_sql(spark, sample, con, name):
 def test_month_read_is_newest_day_first(spark, sample):
     days = [r.day for r in backfill.run_summary_month_read(spark, sample).collect()]
     assert days == sorted(days, reverse=True) and len(days) == 31
+
+
+ODD_CASES = ["daily_sales_summary", "daily_user_growth", "parse_item_dump", "parse_referral_dump",
+             "dump_quarantine_report", "dump_repeated_lines", "item_latest_records", "order_item_status_changes",
+             "late_item_days", "payment_channel_daily", "duplicate_payment_callbacks", "payment_reconciliation",
+             "sql_top_order_per_buyer", "referral_chain_roots", "table_snapshot_dump"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    import os
+
+    odd = f"{data_root}/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows sample next to the scale folders")
+    c = duckdb.connect()
+    for t in TABLES:
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd}/{t}.parquet')")
+    job, sql = CASES[name]
+    assert _canon(tuple(r) for r in job(spark, odd).collect()) == _canon(tuple(r) for r in c.sql(sql).fetchall())
