@@ -94,3 +94,21 @@ def test_text_dump_folder_reads_back_and_strict_mode_fails(spark, scratch):
     parsed = D.parse_lines(lines, D.USERS, D.USER_GROWTH_USER_FIELDS)
     with pytest.raises(D.MalformedLinesError, match="3 malformed lines"):
         D.require_well_formed(parsed, "t")
+
+
+def test_failed_snapshot_keeps_the_previous_one(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from daybook.plans.snapshots import snapshot_tables
+    from daybook.sinks.dump_writer import read_latest_snapshot
+
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "id long, note string")
+    snapshot_tables(spark, {"t": good, "u": good}, scratch)
+    # A source that fails while it is being written.
+    broken = good.withColumn("note", F.when(F.col("id") == 2, F.raise_error(F.lit("source went away")))
+                             .otherwise(F.col("note")))
+    with pytest.raises(Exception, match="t: "):
+        snapshot_tables(spark, {"t": broken, "u": good.where("id = 1")}, scratch)
+    assert sorted(r.line for r in read_latest_snapshot(spark, scratch, "t").collect()) == ["1,a", "2,b"]
+    assert [r.line for r in read_latest_snapshot(spark, scratch, "u").collect()] == ["1,a"]
