@@ -152,3 +152,49 @@ def test_create_table_as_select_and_insert_pass_through(spark, scratch):
     spark.sql("INSERT INTO adhoc_ctas SELECT 2")
     assert adhoc.preview(spark, "SELECT one FROM adhoc_ctas ORDER BY one", 10) == ['{"one":1}', '{"one":2}']
     spark.sql("DROP TABLE adhoc_ctas")
+
+
+def test_stored_request_batch_over_the_sample(spark, data_root):
+    import re
+
+    sample = f"{data_root}/sf0.01"
+    requests = spark.read.parquet(f"{sample}/sql_requests.parquet").orderBy("submitted_at", "request_id").collect()
+    prior = spark.read.parquet(f"{sample}/stored_results.parquet")
+    processed = [
+        r for r in requests
+        if r["async"] is not None and r["async"] != "false" and r.job_id is not None and r.sql is not None
+        and (r.ttl is None or re.fullmatch(r"-?[0-9]+", r.ttl))]
+    last = {(r.job_id, r.submitted_at.date().isoformat()): r for r in processed}
+    out = adhoc.run_sql_stored_results(spark, sample)
+    touched = spark.createDataFrame(list(last), "job_id string, datetime string")
+    untouched_out = out.join(touched, ["job_id", "datetime"], "left_anti")
+    untouched_prior = prior.join(touched, ["job_id", "datetime"], "left_anti")
+    assert untouched_out.exceptAll(untouched_prior).count() == 0 and untouched_prior.exceptAll(untouched_out).count() == 0
+    from daybook.sources.tables import register_views
+
+    register_views(spark, sample, adhoc.CATALOG_TABLES)
+    for (job, day), req in last.items():
+        got = out.where((out.job_id == job) & (out.datetime == day)).collect()
+        ttl = 2592000 if req.ttl is None else int(req.ttl)
+        assert all(r.ttl == ttl and r.written_at == req.submitted_at for r in got)
+        adhoc.register_relative_dates(spark, req.submitted_at.date())
+        try:
+            expected = spark.sql(req.sql).count()
+        except Exception:
+            assert [r.rowid for r in got] == ["1"] and '"error"' in got[0].result
+            continue
+        assert len(got) == expected and "1" not in {r.rowid for r in got}
+
+    status = {r.job_id: r.last_exec_stat for r in adhoc.run_sql_job_status(spark, sample).collect()}
+    runs = spark.read.parquet(f"{sample}/job_runs.parquet")
+    assert set(status) == {r.job_id for r in runs.select("job_id").distinct().collect()} | {r.job_id for r in processed}
+    final = {}
+    for r in processed:
+        register_views(spark, sample, adhoc.CATALOG_TABLES)
+        adhoc.register_relative_dates(spark, r.submitted_at.date())
+        try:
+            spark.sql(r.sql).count()
+            final[r.job_id] = 1
+        except Exception:
+            final[r.job_id] = -1
+    assert all(status[j] == s for j, s in final.items())
