@@ -198,3 +198,32 @@ def test_stored_request_batch_over_the_sample(spark, data_root):
         except Exception:
             final[r.job_id] = -1
     assert all(status[j] == s for j, s in final.items())
+
+
+@pytest.mark.parametrize("order", ["query", "json_desc"])
+def test_previews_over_the_sample(spark, data_root, order):
+    from daybook.sources.tables import register_views
+
+    sample = f"{data_root}/sf0.01"
+    register_views(spark, sample, adhoc.CATALOG_TABLES)
+    requests = {r.request_id: r for r in spark.read.parquet(f"{sample}/sql_requests.parquet").collect()}
+    run = adhoc.run_sql_preview if order == "query" else adhoc.run_sql_preview_json_order
+    got = {r.request_id: r for r in run(spark, sample).collect()}
+    assert set(got) == {i for i, r in requests.items() if r["async"] is None or r["async"] == "false"}
+    for rid, row in got.items():
+        req = requests[rid]
+        if row.error is not None:
+            assert row.preview is None and row.rows is None
+            continue
+        objects = json.loads(row.preview)
+        size = 200 if req.size is None else int(req.size)
+        assert row.rows == len(objects) <= size
+        adhoc.register_relative_dates(spark, req.submitted_at.date())
+        columns = spark.sql(req.sql).columns
+        for obj in objects:
+            keys = list(obj)
+            assert keys == [c for c in columns if c in obj]
+        if order == "json_desc":
+            texts = [json.dumps(o, separators=(",", ":"), ensure_ascii=False) for o in objects]
+            assert texts == sorted(texts, reverse=True)
+    assert got[10].error and got[12].error
