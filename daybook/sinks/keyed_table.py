@@ -43,6 +43,10 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
         rest = [c for c in columns if c != key]
         merged = both.groupBy(key, "bucket").agg(F.max_by(F.struct(*rest), F.col(version)).alias("_r")).select(
             key, *[F.col(f"_r.{c}").alias(c) for c in rest], "bucket")
+    if current is None:
+        # First load: nothing is read from the table, so it is written directly.
+        by_partition_values(merged, "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        return read_keyed(spark, path, columns)
     by_partition_values(merged, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
     (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
