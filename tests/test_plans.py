@@ -63,3 +63,15 @@ def test_typed_table_jobs_for_referrals_and_growth(spark, data_root, scratch):
     growth = daily.user_growth_from_tables(spark, f"{scratch}/user_lines", f"{scratch}/profile_lines", day,
                                            f"{scratch}/c").collect()
     assert {r.channel for r in growth} == {0, 1}
+
+
+def test_ingest_quarantine_holds_every_rejected_line_with_its_text(spark, data_root, scratch):
+    sample = f"{data_root}/sf0.01"
+    lines = read_table(spark, sample, "item_lines")
+    typed = dumps.ingest_dump(spark, lines, "item_lines", scratch)
+    bad = spark.read.parquet(f"{scratch}/quarantine").where("dump = 'item_lines'")
+    assert typed.count() + bad.count() == lines.count()
+    assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"short", "bad_value"}
+    joined = bad.join(lines.withColumnRenamed("line", "original"), "line_no")
+    assert joined.where("line = original").count() == bad.count()
+    assert typed.join(bad, "line_no", "left_semi").count() == 0
