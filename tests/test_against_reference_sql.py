@@ -109,7 +109,8 @@ def test_month_read_is_newest_day_first(spark, sample):
 ODD_CASES = ["daily_sales_summary", "daily_user_growth", "parse_item_dump", "parse_referral_dump",
              "dump_quarantine_report", "dump_repeated_lines", "item_latest_records", "order_item_status_changes",
              "late_item_days", "payment_channel_daily", "duplicate_payment_callbacks", "payment_reconciliation",
-             "sql_top_order_per_buyer", "referral_chain_roots", "table_snapshot_dump"]
+             "sql_top_order_per_buyer", "referral_chain_roots", "table_snapshot_dump", "dump_escape_roundtrip",
+             "sales_by_buyer_channel", "stored_results_latest_per_job"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
