@@ -20,6 +20,7 @@ _LETTER = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.u
 _LETTER[65:91] = _LETTER[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -90,13 +91,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Words of a :func:`plain` column with a 64-bit hash each."""
+def split_words(texts: pa.Array, bare: bool = False) -> Words:
+    """Words of a :func:`plain` column with a 64-bit hash each.
+
+    Words are separated by white space or, if ``bare``, by any ASCII character that
+    is neither letter nor digit.
+    """
     data, offsets = text_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, data)
-    space = _SPACE[data]
+    space = (_SIGN if bare else _SPACE)[data]
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = space[:-1]
     edge[offsets] = True
