@@ -31,8 +31,6 @@ from .components import components
 from .tables import stored
 from .words import mix, plain, slices, split_words
 
-#: A block with fewer n-grams than this ties too many unrelated rows together.
-STRONG = 3
 #: Columns multiplied at a time, and n-grams held by one tile.
 COLUMN_BLOCK = 4096
 TILE_GRAMS = 200_000
@@ -88,7 +86,9 @@ class ColumnBlocks:
         self.edges = np.array(edges)
         #: The most n-grams in which two similar sets of a class can differ.
         self.differ = 2 * (self.edges[1:] - 1) * (100 - percent) // (100 + percent)
-        self.blocks = self.differ + 1 + self.differ // 12
+        #: A block with fewer n-grams than this ties too many unrelated documents together.
+        self.strong = 3 if percent >= 85 else 2 if percent >= 75 else 1
+        self.blocks = self.differ + 1 + self.differ // (12 if percent >= 88 else 8 if percent >= 85 else 6)
 
     def keys(self, grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(document, key)``: two similar documents with different sets share a key."""
@@ -115,7 +115,7 @@ class ColumnBlocks:
         ends = np.append(first, len(doc))
         doc, block = doc[first], block[first]
         key = mix(_sums(mix(mine, 5), ends) + mix(block + (level[doc].astype(np.uint64) << np.uint64(40)), 6), 7)
-        strong = np.diff(ends) >= STRONG
+        strong = np.diff(ends) >= self.strong
         enough = np.bincount(doc[strong], minlength=len(size)) > self.differ[level]
         keep = strong | ~enough[doc]
         docs, keys = [doc[keep]], [key[keep]]
