@@ -33,7 +33,7 @@ from .words import mix, plain, slices, split_words
 
 #: Columns multiplied at a time, and n-grams held by one tile.
 COLUMN_BLOCK = 4096
-TILE_GRAMS = 200_000
+TILE_GRAMS = 400_000
 
 
 def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +86,7 @@ class ColumnBlocks:
         self.edges = np.array(edges)
         #: The most n-grams in which two similar sets of a class can differ.
         self.differ = 2 * (self.edges[1:] - 1) * (100 - percent) // (100 + percent)
-        #: A block with fewer n-grams than this ties too many unrelated documents together.
-        self.strong = 3 if percent >= 85 else 2 if percent >= 75 else 1
-        self.blocks = self.differ + 1 + self.differ // (12 if percent >= 88 else 8 if percent >= 85 else 6)
+        self.blocks = self.differ + 1 + -(-self.differ // 7)
 
     def keys(self, grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(document, key)``: two similar documents with different sets share a key."""
@@ -115,9 +113,14 @@ class ColumnBlocks:
         ends = np.append(first, len(doc))
         doc, block = doc[first], block[first]
         key = mix(_sums(mix(mine, 5), ends) + mix(block + (level[doc].astype(np.uint64) << np.uint64(40)), 6), 7)
-        strong = np.diff(ends) >= self.strong
-        enough = np.bincount(doc[strong], minlength=len(size)) > self.differ[level]
-        keep = strong | ~enough[doc]
+        # One of any differ + 1 blocks is shared. The largest ones tie the fewest unrelated documents;
+        # a document whose rule is stricter still meets the other on a block that both take.
+        count = np.diff(ends)
+        by_size = np.lexsort((-count, doc))
+        last = np.searchsorted(doc, np.arange(len(size))) + self.differ[level]
+        enough = last < np.searchsorted(doc, np.arange(len(size)), side="right")
+        least = np.where(enough, count[by_size[np.minimum(last, len(doc) - 1)]], 0)
+        keep = count >= least[doc]
         docs, keys = [doc[keep]], [key[keep]]
         for i in np.flatnonzero(takes & ~enough):  # these agree on empty blocks too
             empty = np.setdiff1d(np.arange(self.blocks[level[i]], dtype=np.uint64), block[doc == i])
