@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from daybook.operators.joins import semi_join_small
 
 
 def quarantine_report(parsed_by_dump: dict[str, DataFrame]) -> DataFrame:
@@ -31,7 +30,7 @@ def repeated_lines(lines: DataFrame, dump: str) -> DataFrame:
     keyed = lines.select("line_no", "line", F.xxhash64("line").alias("_h"), F.length("line").alias("_len"))
     candidates = (keyed.groupBy("_h", "_len").agg(F.count(F.lit(1)).alias("_c"))
                   .where(F.col("_c") >= 2).select("_h", "_len"))
-    repeated = semi_join_small(keyed, candidates, ["_h", "_len"])
+    repeated = keyed.join(candidates, ["_h", "_len"], "left_semi")
     return (repeated.groupBy("line").agg(
         F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"))

@@ -40,7 +40,7 @@ def invitee_parents(rows: DataFrame) -> DataFrame:
         "user_id", F.col("_first.referrer_id").alias("parent_id"), F.col("_first.status").alias("parent_status"))
 
 
-def chain_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_roots(parents: DataFrame) -> DataFrame:
     """Root referrer and depth of every invitee; NULL for walks that meet a cycle.
 
     ``parents``: ``user_id, parent_id`` with one row per invitee.  Only rows
@@ -56,9 +56,7 @@ def chain_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
         "user_id", "anc", "depth", F.col("_inv").isNotNull().alias("open")).checkpoint()
     total = state.count()
     resolved = state.where(~F.col("open")).count()
-    for _ in range(max_rounds):
-        if resolved == total:
-            break
+    while resolved < total:
         walking = state.where(F.col("open"))
         jump = state.select(F.col("user_id").alias("anc"), F.col("anc").alias("_anc2"),
                             F.col("depth").alias("_depth2"), F.col("open").alias("_open2"))

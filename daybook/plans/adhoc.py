@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import re
 import time
 
@@ -38,6 +39,8 @@ PREVIEW_SCHEMA = T.StructType([
     T.StructField("rows", T.IntegerType()), T.StructField("error", T.StringType())])
 _INTEGER = re.compile(r"-?[0-9]+")
 
+LOG = logging.getLogger(__name__)
+
 
 def register_relative_dates(spark: SparkSession, as_of: dt.date) -> None:
     """``rel_date(d)``: as_of plus d days (yyyy-MM-dd); ``rel_month(m)``: plus m months (yyyy-MM)."""
@@ -198,7 +201,8 @@ def _stored_batch(spark: SparkSession, tables_dir: str, root: str) -> tuple[Resu
     store = ResultStore(spark, f"{root}/results")
     store.load(read_table(spark, tables_dir, "stored_results"))
     log = RunLog(spark, f"{root}/runs")
-    process_stored_requests(spark, read_table(spark, tables_dir, "sql_requests"), store, log)
+    for failure in process_stored_requests(spark, read_table(spark, tables_dir, "sql_requests"), store, log):
+        LOG.error("stored request failed: %s", failure)
     return store, log
 
 

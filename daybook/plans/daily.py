@@ -22,8 +22,6 @@ from daybook.sinks.quarantine import write_quarantine
 from daybook.sources import dumps as D
 from daybook.sources.tables import read_table
 
-# Report day of the runs over the bundled six-month sample (a sales peak).
-SAMPLE_DAY = dt.date(2015, 3, 8)
 
 
 def _day(day) -> dt.date:
@@ -56,7 +54,7 @@ def sales_summary_job(spark: SparkSession, item_lines: DataFrame, day, store: st
         elif on_malformed != "quarantine":
             raise ValueError(f"on_malformed must be 'quarantine' or 'fail', not {on_malformed!r}")
         write_quarantine(parsed, f"{store}/quarantine", D.ITEMS.table)
-        T.write_days(S.sales_summary(D.well_formed(parsed), day), f"{store}/sales_summary")
+        T.replace_day(S.sales_summary(D.well_formed(parsed), day), f"{store}/sales_summary", day)
     finally:
         parsed.unpersist()
     return T.read_day(spark, f"{store}/sales_summary", T.SALES_SCHEMA, S.SALES_COLUMNS, day)
@@ -65,14 +63,13 @@ def sales_summary_job(spark: SparkSession, item_lines: DataFrame, day, store: st
 def referral_summary_job(spark: SparkSession, referral_lines: DataFrame, day, store: str) -> DataFrame:
     """Compute one day's referral rows into ``<store>/referral_summary``.
 
-    A day without invitations writes nothing, so an earlier run of that day
-    stays as it was.
+    A day without invitations leaves no rows, whatever an earlier run stored.
     """
     day = _day(day)
     parsed = _parse_for_day(referral_lines, D.REFERRALS, D.REFERRAL_SUMMARY_FIELDS, day)
     try:
         write_quarantine(parsed, f"{store}/quarantine", D.REFERRALS.table)
-        T.write_days(S.referral_summary(D.well_formed(parsed), day), f"{store}/referral_summary")
+        T.replace_day(S.referral_summary(D.well_formed(parsed), day), f"{store}/referral_summary", day)
     finally:
         parsed.unpersist()
     return T.read_day(spark, f"{store}/referral_summary", T.REFERRAL_SCHEMA, S.REFERRAL_COLUMNS, day)
@@ -92,30 +89,30 @@ def user_growth_job(spark: SparkSession, user_lines: DataFrame, profile_lines: D
     write_quarantine(users, f"{store}/quarantine", D.USERS.table)
     write_quarantine(profiles, f"{store}/quarantine", D.PROFILES.table)
     pairs = S.user_pairs(D.well_formed(users), D.well_formed(profiles), profile_key)
-    T.write_days(S.user_growth(pairs, day), f"{store}/user_growth")
+    T.replace_day(S.user_growth(pairs, day), f"{store}/user_growth", day)
     return T.read_day(spark, f"{store}/user_growth", T.USER_GROWTH_SCHEMA, S.USER_GROWTH_COLUMNS, day)
 
 
-def run_daily_sales_summary(spark: SparkSession, tables_dir: str, day=SAMPLE_DAY, store: str | None = None):
+def run_daily_sales_summary(spark: SparkSession, tables_dir: str, day=None, store: str | None = None):
     """Sales summary of ``day`` from ``item_lines``; returns the stored row."""
     return sales_summary_job(spark, read_table(spark, tables_dir, "item_lines"), day,
                              store or work_dir(spark, "daily_sales_summary"))
 
 
-def run_daily_referral_summary(spark: SparkSession, tables_dir: str, day=SAMPLE_DAY, store: str | None = None):
+def run_daily_referral_summary(spark: SparkSession, tables_dir: str, day=None, store: str | None = None):
     """Referral summary of ``day`` from ``referral_lines``; returns the stored rows."""
     return referral_summary_job(spark, read_table(spark, tables_dir, "referral_lines"), day,
                                 store or work_dir(spark, "daily_referral_summary"))
 
 
-def run_daily_user_growth(spark: SparkSession, tables_dir: str, day=SAMPLE_DAY, store: str | None = None):
+def run_daily_user_growth(spark: SparkSession, tables_dir: str, day=None, store: str | None = None):
     """User growth of ``day`` pairing users with profiles on the profile's user_id."""
     return user_growth_job(spark, read_table(spark, tables_dir, "user_lines"),
                            read_table(spark, tables_dir, "profile_lines"), day,
                            store or work_dir(spark, "daily_user_growth"))
 
 
-def run_daily_user_growth_profile_id_join(spark: SparkSession, tables_dir: str, day=SAMPLE_DAY,
+def run_daily_user_growth_profile_id_join(spark: SparkSession, tables_dir: str, day=None,
                                           store: str | None = None):
     """User growth with the legacy pairing: profiles matched on their own id."""
     return user_growth_job(spark, read_table(spark, tables_dir, "user_lines"),
@@ -133,7 +130,7 @@ def sales_summary_from_items(spark: SparkSession, items_path: str, day, store: s
     """
     day = _day(day)
     items = spark.read.parquet(items_path).where(F.col("created_day") == F.lit(day))
-    T.write_days(S.sales_summary(items, day), f"{store}/sales_summary")
+    T.replace_day(S.sales_summary(items, day), f"{store}/sales_summary", day)
     return T.read_day(spark, f"{store}/sales_summary", T.SALES_SCHEMA, S.SALES_COLUMNS, day)
 
 
@@ -141,7 +138,7 @@ def referral_summary_from_invitations(spark: SparkSession, invitations_path: str
     """Referral summary of ``day`` from the day-partitioned typed invitation table (one folder read)."""
     day = _day(day)
     rows = spark.read.parquet(invitations_path).where(F.col("created_day") == F.lit(day))
-    T.write_days(S.referral_summary(rows, day), f"{store}/referral_summary")
+    T.replace_day(S.referral_summary(rows, day), f"{store}/referral_summary", day)
     return T.read_day(spark, f"{store}/referral_summary", T.REFERRAL_SCHEMA, S.REFERRAL_COLUMNS, day)
 
 
@@ -155,5 +152,5 @@ def user_growth_from_tables(spark: SparkSession, users_path: str, profiles_path:
     day = _day(day)
     users = spark.read.parquet(users_path).select("id", "status", "created_at")
     profiles = spark.read.parquet(profiles_path).select(profile_key, "channel")
-    T.write_days(S.user_growth(S.user_pairs(users, profiles, profile_key), day), f"{store}/user_growth")
+    T.replace_day(S.user_growth(S.user_pairs(users, profiles, profile_key), day), f"{store}/user_growth", day)
     return T.read_day(spark, f"{store}/user_growth", T.USER_GROWTH_SCHEMA, S.USER_GROWTH_COLUMNS, day)

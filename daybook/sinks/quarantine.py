@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.sources.dumps import quarantined
 
 
 def write_quarantine(parsed: DataFrame, path: str, dump: str) -> None:
-    """Replace the dump's quarantine with its malformed lines (line_no, line, reason)."""
-    (quarantined(parsed).withColumn("dump", F.lit(dump))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dump").parquet(path))
+    """Replace the dump's quarantine with its malformed lines (line_no, line, reason), if any."""
+    quarantined(parsed).write.mode("overwrite").parquet(f"{path}/dump={dump}")

@@ -39,6 +39,12 @@ def write_days(rows: DataFrame, path: str) -> None:
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
+def replace_day(rows: DataFrame, path: str, day: dt.date) -> None:
+    """Replace one day's partition with ``rows``, which may be empty; other days stay."""
+    folder = f"{path}/year_month={day.year * 100 + day.month}/day={day.day}"
+    rows.drop(*PARTITION_COLUMNS).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
     """The whole summary table with its declared types, columns in report order."""
     return spark.read.schema(schema).parquet(path).select(*columns)

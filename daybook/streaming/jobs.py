@@ -275,7 +275,8 @@ def start_user_growth(user_lines: DataFrame, profile_lines: DataFrame, store: st
             F.count(F.lit(1)).alias("pairs"))
         counts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store}/pair_counts")
-        totals = spark.read.parquet(f"{store}/pair_counts").groupBy("created_day", "channel").agg(
+        totals = spark.read.schema("created_day date, channel int, pairs bigint, batch_id bigint").parquet(
+            f"{store}/pair_counts").groupBy("created_day", "channel").agg(
             F.sum("pairs").alias("pairs"))
         rows = _growth_rows(totals, start, end)
         ST.write_days(rows, f"{store}/user_growth")

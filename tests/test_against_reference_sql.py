@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import partial
 
 import duckdb
 import pytest
@@ -15,10 +16,10 @@ TABLES = ["item_lines", "user_lines", "profile_lines", "referral_lines", "shop_o
           "stored_results", "job_runs"]
 
 CASES = {
-    "daily_sales_summary": (daily.run_daily_sales_summary, ref.DAILY_SALES_SUMMARY),
-    "daily_referral_summary": (daily.run_daily_referral_summary, ref.DAILY_REFERRAL_SUMMARY),
-    "daily_user_growth": (daily.run_daily_user_growth, ref.DAILY_USER_GROWTH),
-    "daily_user_growth_profile_id_join": (daily.run_daily_user_growth_profile_id_join,
+    "daily_sales_summary": (partial(daily.run_daily_sales_summary, day="2015-03-08"), ref.DAILY_SALES_SUMMARY),
+    "daily_referral_summary": (partial(daily.run_daily_referral_summary, day="2015-03-08"), ref.DAILY_REFERRAL_SUMMARY),
+    "daily_user_growth": (partial(daily.run_daily_user_growth, day="2015-03-08"), ref.DAILY_USER_GROWTH),
+    "daily_user_growth_profile_id_join": (partial(daily.run_daily_user_growth_profile_id_join, day="2015-03-08"),
                                           ref.DAILY_USER_GROWTH_PROFILE_ID_JOIN),
     "parse_item_dump": (dumps.run_parse_item_dump, ref.PARSE_ITEM_DUMP),
     "parse_user_dump": (dumps.run_parse_user_dump, ref.PARSE_USER_DUMP),

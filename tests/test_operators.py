@@ -119,13 +119,3 @@ def test_sales_by_buyer_channel_counts_an_order_once_across_buyers(spark):
     profiles = spark.createDataFrame([(1, 1, 1), (2, 2, 2), (3, 3, 7)], "line_no long, user_id long, channel int")
     got = rows(sales_by_buyer_channel(items, profiles))
     assert got == [(dt.date(2015, 3, 8), 0, 180, 2, 2), (dt.date(2015, 3, 8), None, 25, 2, 2)]
-
-
-def test_semi_join_small_gives_the_same_rows_on_both_paths(spark):
-    from daybook.operators.joins import semi_join_small
-
-    big = spark.createDataFrame([(i % 7, i) for i in range(50)], "k long, v long")
-    keys = spark.createDataFrame([(1,), (3,), (3,), (9,)], "k long")
-    broadcast = rows(semi_join_small(big, keys, ["k"]))
-    shuffled = rows(semi_join_small(big, keys, ["k"], max_rows=0))
-    assert broadcast == shuffled == canon((i % 7, i) for i in range(50) if i % 7 in (1, 3))
