@@ -17,3 +17,13 @@ def by_partition_values(df: DataFrame, *columns: str) -> DataFrame:
     value are bounded (summary rows, partial aggregates, result sets).
     """
     return df.repartition(parallelism(df.sparkSession), *columns)
+
+
+def balanced_by_values(df: DataFrame, *columns: str) -> DataFrame:
+    """Gather rows by the output partition columns, giving large values several tasks.
+
+    For outputs that hold the data itself: adaptive execution merges small
+    partition values into one task and cuts a large one (a sales peak, a hot
+    bucket) into tasks of the advisory size, each writing a file of its own.
+    """
+    return df.hint("rebalance", *columns)

@@ -17,7 +17,7 @@ from daybook.functions.commerce import channel_group, day_of_month, is_paid, yea
 from daybook.operators import summaries as S
 from daybook.operators.payments import normalised_channel
 from daybook.sinks import summary_tables as ST
-from daybook.sinks.layout import by_partition_values
+from daybook.sinks.layout import balanced_by_values, by_partition_values
 from daybook.sources import dumps as D
 
 LINE_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])
@@ -28,7 +28,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, by_day: bool = True) -
     out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
     cols = ["day", "batch_id"] if by_day else ["batch_id"]
     if by_day:
-        out = by_partition_values(out, "day")
+        out = balanced_by_values(out, "day")
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
@@ -38,8 +38,8 @@ def _touched_days(df: DataFrame) -> list[dt.date]:
 
 
 def _read_days(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
-    """Partials of the given days; the day filter prunes partitions."""
-    return spark.read.parquet(path).where(F.col("day").isin(*days))
+    """Partials of the given days, all of which have some; only their folders are listed."""
+    return spark.read.option("basePath", path).parquet(*[f"{path}/day={day}" for day in days])
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -55,6 +55,33 @@ def _quarantine_batch(parsed: DataFrame, path: str, batch_id: int) -> None:
 
 # -- sales summary ----------------------------------------------------------------------------------------------
 
+def _order_partials(rows: DataFrame) -> DataFrame:
+    """What a micro-batch adds to each order, per day."""
+    paid = is_paid(F.col("status"))
+    return rows.groupBy(F.to_date("created_at").alias("day"), "order_id").agg(
+        F.sum("fee").alias("fee"), F.sum("quantity").alias("quantity"),
+        F.sum(F.when(paid, F.col("fee"))).alias("paid_fee"),
+        F.sum(F.when(paid, F.col("quantity"))).alias("paid_quantity"),
+        F.max(paid).alias("paid"))
+
+
+def _sales_rows(partials: DataFrame) -> DataFrame:
+    """Sales summary rows of the days in ``partials``."""
+    orders = partials.groupBy("day", "order_id").agg(
+        F.sum("fee").alias("gmv"), F.sum("quantity").alias("gross_item"), F.sum("paid_fee").alias("deal"),
+        F.sum("paid_quantity").alias("deal_item"), F.max("paid").cast("int").alias("paid_order"))
+    per_day = orders.groupBy("day").agg(
+        F.sum("gmv").alias("gmv"), F.count(F.lit(1)).alias("gross_order"),
+        F.sum("gross_item").alias("gross_item"), F.coalesce(F.sum("deal"), F.lit(0)).alias("deal"),
+        F.sum("paid_order").alias("deal_order"), F.coalesce(F.sum("deal_item"), F.lit(0)).alias("deal_item"))
+    return per_day.select(
+        year_month(F.col("day")).alias("year_month"), day_of_month(F.col("day")).alias("day"),
+        F.col("gmv").cast("bigint").alias("gmv"), "gross_order", F.col("gross_item").cast("bigint").alias("gross_item"),
+        F.col("deal").cast("bigint").alias("deal"),
+        S.per_order(F.col("deal"), F.col("deal_order")).cast("bigint").alias("per_order"),
+        F.col("deal_order").cast("bigint").alias("deal_order"), F.col("deal_item").cast("bigint").alias("deal_item"))
+
+
 def start_sales_summary(lines: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep ``<store>/sales_summary`` current while item lines stream in."""
     spark = lines.sparkSession
@@ -64,12 +91,7 @@ def start_sales_summary(lines: DataFrame, store: str, checkpoint: str, trigger:
         try:
             _quarantine_batch(parsed, f"{store}/quarantine", batch_id)
             rows = D.well_formed(parsed).where(F.col("created_at").isNotNull())
-            paid = is_paid(F.col("status"))
-            partial = rows.groupBy(F.to_date("created_at").alias("day"), "order_id").agg(
-                F.sum("fee").alias("fee"), F.sum("quantity").alias("quantity"),
-                F.sum(F.when(paid, F.col("fee"))).alias("paid_fee"),
-                F.sum(F.when(paid, F.col("quantity"))).alias("paid_quantity"),
-                F.max(paid).alias("paid")).persist(StorageLevel.MEMORY_AND_DISK)
+            partial = _order_partials(rows).persist(StorageLevel.MEMORY_AND_DISK)
             _write_batch(partial, f"{store}/order_partials", batch_id)
             days = _touched_days(partial)
             partial.unpersist()
@@ -77,20 +99,7 @@ def start_sales_summary(lines: DataFrame, store: str, checkpoint: str, trigger:
             parsed.unpersist()
         if not days:
             return
-        orders = _read_days(spark, f"{store}/order_partials", days).groupBy("day", "order_id").agg(
-            F.sum("fee").alias("gmv"), F.sum("quantity").alias("gross_item"), F.sum("paid_fee").alias("deal"),
-            F.sum("paid_quantity").alias("deal_item"), F.max("paid").cast("int").alias("paid_order"))
-        per_day = orders.groupBy("day").agg(
-            F.sum("gmv").alias("gmv"), F.count(F.lit(1)).alias("gross_order"),
-            F.sum("gross_item").alias("gross_item"), F.coalesce(F.sum("deal"), F.lit(0)).alias("deal"),
-            F.sum("paid_order").alias("deal_order"), F.coalesce(F.sum("deal_item"), F.lit(0)).alias("deal_item"))
-        summary = per_day.select(
-            year_month(F.col("day")).alias("year_month"), day_of_month(F.col("day")).alias("day"),
-            F.col("gmv").cast("bigint").alias("gmv"), "gross_order", F.col("gross_item").cast("bigint").alias("gross_item"),
-            F.col("deal").cast("bigint").alias("deal"),
-            S.per_order(F.col("deal"), F.col("deal_order")).cast("bigint").alias("per_order"),
-            F.col("deal_order").cast("bigint").alias("deal_order"), F.col("deal_item").cast("bigint").alias("deal_item"))
-        ST.write_days(summary, f"{store}/sales_summary")
+        ST.write_days(_sales_rows(_read_days(spark, f"{store}/order_partials", days)), f"{store}/sales_summary")
 
     return _start(lines, handle, checkpoint, trigger)
 
@@ -305,40 +314,57 @@ def read_user_growth(spark: SparkSession, store: str) -> DataFrame:
 
 # -- sales with a lateness cutoff -------------------------------------------------------------------------------
 
-def start_sales_with_cutoff(lines: DataFrame, store: str, checkpoint: str, allowance: str = "1 day",
-                            trigger: dict | None = None) -> StreamingQuery:
+CLOCK_SCHEMA = "clock timestamp_ntz, open_days array<date>"
+
+
+def start_sales_with_cutoff(lines: DataFrame, store: str, checkpoint: str, allowance: dt.timedelta = dt.timedelta(days=1),
+                            clock_share: float = 0.95, trigger: dict | None = None) -> StreamingQuery:
     """Daily sales summary that finalises each day once the stream is ``allowance`` past it.
 
-    An event-time watermark bounds the state: (day, order) groups are kept
-    only until the watermark passes the day's end, then emitted once in
-    append mode; lines arriving for an already finalised day are dropped, as
-    a low-latency dashboard accepts.  Spark finalises with the current
-    watermark and drops late lines with the previous micro-batch's one, so a
-    late line still counts if it arrives in the batch right after the
-    watermark moved past it.  All orders of a day leave in the same
-    micro-batch, so the day's row is computed there and appended.
+    The stream's clock is the moment by which ``clock_share`` of a micro-batch's
+    lines were created, and never runs back. A few lines dated far ahead
+    therefore do not move it, as they would move an event-time watermark, which
+    follows the latest line. A day that ends ``allowance`` before the clock gets
+    its row once; lines that arrive for it in later batches go to
+    ``<store>/late_lines``.
+
+    Each batch keeps its clock and the days still open, so a replayed batch
+    starts from what the one before it left.
     """
-    rows = D.read_dump(lines, D.ITEMS, D.SALES_FIELDS).where(F.col("created_at").isNotNull())
-    events = rows.withColumn("event_time", F.col("created_at").cast("timestamp")).withWatermark("event_time", allowance)
-    paid = is_paid(F.col("status"))
-    per_order = events.groupBy(F.window("event_time", "1 day").alias("w"), "order_id").agg(
-        F.sum("fee").alias("gmv"), F.sum("quantity").alias("gross_item"),
-        F.sum(F.when(paid, F.col("fee"))).alias("deal"), F.sum(F.when(paid, F.col("quantity"))).alias("deal_item"),
-        F.max(paid.cast("int")).alias("paid_order"))
+    spark = lines.sparkSession
+
+    def first_open(clock: dt.datetime | None) -> dt.date:
+        return dt.date.min if clock is None else (clock - allowance).date()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date(F.col("w.start"))
-        per_day = batch.groupBy(day.alias("day_date")).agg(
-            F.sum("gmv").alias("gmv"), F.count(F.lit(1)).alias("gross_order"), F.sum("gross_item").alias("gross_item"),
-            F.coalesce(F.sum("deal"), F.lit(0)).alias("deal"), F.sum("paid_order").alias("deal_order"),
-            F.coalesce(F.sum("deal_item"), F.lit(0)).alias("deal_item"))
-        ST.write_days(per_day.select(
-            year_month(F.col("day_date")).alias("year_month"), day_of_month(F.col("day_date")).alias("day"),
-            F.col("gmv").cast("bigint").alias("gmv"), "gross_order",
-            F.col("gross_item").cast("bigint").alias("gross_item"), F.col("deal").cast("bigint").alias("deal"),
-            S.per_order(F.col("deal"), F.col("deal_order")).cast("bigint").alias("per_order"),
-            F.col("deal_order").cast("bigint").alias("deal_order"),
-            F.col("deal_item").cast("bigint").alias("deal_item")), f"{store}/sales_summary")
-
-    writer = per_order.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+        clock, waiting = None, []
+        if batch_id > 0:
+            clock, waiting = spark.read.schema(CLOCK_SCHEMA).parquet(f"{store}/clock/batch_id={batch_id - 1}").first()
+        parsed = D.parse_lines(batch, D.ITEMS, D.SALES_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _quarantine_batch(parsed, f"{store}/quarantine", batch_id)
+            rows = D.well_formed(parsed).where(F.col("created_at").isNotNull())
+            reached = rows.agg(F.percentile_approx("created_at", clock_share, 10_000)).first()[0]
+            late = F.to_date("created_at") < F.lit(first_open(clock).isoformat()).cast("date")
+            _write_batch(rows.where(late), f"{store}/late_lines", batch_id, by_day=False)
+            partial = _order_partials(rows.where(~late)).persist(StorageLevel.MEMORY_AND_DISK)
+            _write_batch(partial, f"{store}/order_partials", batch_id)
+            waiting = sorted({*waiting, *_touched_days(partial)})
+            partial.unpersist()
+        finally:
+            parsed.unpersist()
+        clock = max((c for c in (clock, reached) if c is not None), default=None)
+        final = [day for day in waiting if day < first_open(clock)]
+        if final:
+            ST.write_days(_sales_rows(_read_days(spark, f"{store}/order_partials", final)), f"{store}/sales_summary")
+        state = spark.createDataFrame([(clock, waiting[len(final):])], CLOCK_SCHEMA)
+        state.coalesce(1).write.mode("overwrite").parquet(f"{store}/clock/batch_id={batch_id}")
+
+    return _start(lines, handle, checkpoint, trigger)
+
+
+def read_late_days(spark: SparkSession, store: str) -> DataFrame:
+    """Lines and money per day that arrived after the day was final: ``day, lines, fee``."""
+    late = spark.read.schema("created_at timestamp_ntz, fee bigint").parquet(f"{store}/late_lines")
+    return late.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("fee").alias("fee"))

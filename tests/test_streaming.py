@@ -86,21 +86,36 @@ def test_payment_stream_counts_each_gateway_number_once(spark, scratch):
                    (dt.date(2015, 3, 9), "wechat", 1, 100)]
 
 
-def test_lateness_cutoff_drops_lines_behind_the_watermark(spark, scratch):
-    # Made-up lines in three arrivals.  Spark evicts (finalises) days with the current
-    # watermark and drops late lines with the previous batch's watermark.
+def _feed_batches(spark, inbox, arrivals):
+    for n, batch in enumerate(arrivals):
+        spark.createDataFrame([(1000 * n + i, line) for i, line in enumerate(batch)], "line_no long, line string") \
+            .coalesce(1).write.mode("append").parquet(inbox)
+
+
+def test_lateness_cutoff_sets_lines_of_final_days_aside(spark, scratch):
+    # Made-up lines in three arrivals; the comments give the clock afterwards, less one day.
     arrivals = [
         [_item_line(1, 1, 100, 1, 1, "2015-03-01 10:00:00"), _item_line(2, 2, 200, 1, 1, "2015-03-02 10:00:00"),
-         _item_line(3, 3, 300, 1, 1, "2015-03-03 10:00:00")],            # watermark becomes 03-02 10:00
+         _item_line(3, 3, 300, 1, 1, "2015-03-03 10:00:00")],            # 03-02 10:00
         [_item_line(5, 5, 500, 1, 1, "2015-03-02 12:00:00"),              # late but within the allowance
-         _item_line(6, 6, 600, 1, 1, "2015-03-05 10:00:00")],             # watermark becomes 03-04 10:00
-        [_item_line(4, 4, 400, 1, 1, "2015-03-01 12:00:00")],             # behind the watermark: dropped
+         _item_line(6, 6, 600, 1, 1, "2015-03-05 10:00:00")],             # 03-04 10:00
+        [_item_line(4, 4, 400, 1, 1, "2015-03-01 12:00:00")],             # its day is final
     ]
-    inbox = f"{scratch}/in"
-    for n, batch in enumerate(arrivals):
-        spark.createDataFrame([(10 * n + i, line) for i, line in enumerate(batch)], "line_no long, line string") \
-            .coalesce(1).write.mode("append").parquet(inbox)
-    J.start_sales_with_cutoff(_stream(spark, inbox), f"{scratch}/store", f"{scratch}/ckpt").awaitTermination()
+    _feed_batches(spark, f"{scratch}/in", arrivals)
+    J.start_sales_with_cutoff(_stream(spark, f"{scratch}/in"), f"{scratch}/store", f"{scratch}/ckpt").awaitTermination()
     got = {r.day: (r.gmv, r.gross_order) for r in J.read_sales_summary(spark, f"{scratch}/store").collect()}
-    # 03-05 is not final yet: the watermark has not passed its end.
+    # 03-05 is not final yet.
     assert got == {1: (100, 1), 2: (700, 2), 3: (300, 1)}
+    assert rows(J.read_late_days(spark, f"{scratch}/store")) == [(dt.date(2015, 3, 1), 1, 400)]
+
+
+def test_a_line_dated_far_ahead_does_not_make_others_late(spark, scratch):
+    # Made-up lines: 30 a day, and one in the first arrival dated three months ahead.
+    arrivals = [[_item_line(100 * d + i, 100 * d + i, 10, 1, 1, f"2015-03-{d:02d} 10:00:00") for i in range(30)]
+                for d in range(1, 6)]
+    arrivals[0].insert(3, _item_line(9, 9, 7, 1, 1, "2015-06-01 10:00:00"))
+    _feed_batches(spark, f"{scratch}/in", arrivals)
+    J.start_sales_with_cutoff(_stream(spark, f"{scratch}/in"), f"{scratch}/store", f"{scratch}/ckpt").awaitTermination()
+    got = {r.day: r.gmv for r in J.read_sales_summary(spark, f"{scratch}/store").collect()}
+    assert got == {1: 300, 2: 300, 3: 300}
+    assert J.read_late_days(spark, f"{scratch}/store").count() == 0
