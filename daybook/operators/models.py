@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from daybook.functions.commerce import is_paid
 
@@ -26,24 +27,29 @@ ACTIVATION_FEATURES = ["referrer_invites", "referrer_activation_rate", "referrer
 CATEGORICAL = ["type", "platform"]
 
 
-def activation_features(invitations: DataFrame, referrer_history: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Features of each invitation.
+def activation_features(invitations: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Features of each invitation, from what happened before the day it was sent.
 
     ``invitations``: ``id, referrer_id, status, type, platform, remark,
-    created_at``; ``referrer_history``: per referrer, its invitation count and
-    activation count over the training rows; ``accounts``: ``id, created_at``
-    of each user (the referrer's sign-up).
+    created_at``, one row per id; ``accounts``: ``id, created_at`` of each user
+    (the referrer's sign-up). A referrer's history is counted per day first, so
+    the running totals hold one row per day however many they invite.
     """
-    hist = referrer_history.select(
-        "referrer_id", F.col("invites").alias("referrer_invites"),
-        ((F.col("activated") + F.lit(1.0)) / (F.col("invites") + F.lit(4.0))).alias("referrer_activation_rate"))
+    day = F.to_date("created_at").alias("_day")
+    dated = invitations.where(F.col("created_at").isNotNull())
+    daily = dated.groupBy("referrer_id", day).agg(
+        F.count_if(F.col("status").isin(-1, 1, 2)).alias("settled"), F.count_if(F.col("status") == 2).alias("activated"))
+    earlier = Window.partitionBy("referrer_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    history = daily.select("referrer_id", "_day", F.coalesce(F.sum("settled").over(earlier), F.lit(0)).alias("_settled"),
+                           F.coalesce(F.sum("activated").over(earlier), F.lit(0)).alias("_activated"))
     signup = accounts.select(F.col("id").alias("referrer_id"), F.col("created_at").alias("_signup"))
-    rows = invitations.join(hist, "referrer_id", "left").join(signup, "referrer_id", "left")
+    rows = dated.withColumn("_day", F.to_date("created_at")).join(history, ["referrer_id", "_day"]) \
+        .join(signup, "referrer_id", "left")
     return rows.select(
         "id", "referrer_id", "created_at", "status",
         F.coalesce(F.col("type"), F.lit(0)).alias("type"), F.coalesce(F.col("platform"), F.lit(0)).alias("platform"),
-        F.coalesce(F.col("referrer_invites"), F.lit(0)).cast("double").alias("referrer_invites"),
-        F.coalesce(F.col("referrer_activation_rate"), F.lit(0.25)).alias("referrer_activation_rate"),
+        F.log1p("_settled").alias("referrer_invites"),
+        ((F.col("_activated") + F.lit(1.0)) / (F.col("_settled") + F.lit(4.0))).alias("referrer_activation_rate"),
         F.coalesce(F.datediff(F.to_date("created_at"), F.to_date("_signup")), F.lit(-1)).cast("double")
         .alias("referrer_age_days"),
         F.col("remark").isNotNull().cast("double").alias("has_remark"),
@@ -61,34 +67,26 @@ def _activation_pipeline() -> Pipeline:
     return Pipeline(stages=[encoder, assembler, model])
 
 
-def train_activation_model(invitations: DataFrame, accounts: DataFrame, cutoff: dt.datetime,
-                           holdout_days: int = 30):
-    """Fit on resolved invitations created before ``cutoff``; report AUC on the last ``holdout_days``.
+def train_activation_model(features: DataFrame, cutoff: dt.datetime, holdout_days: int = 30):
+    """Fit on settled invitations; report AUC on those of the last ``holdout_days`` before ``cutoff``.
 
-    Returns ``(fitted pipeline, holdout AUC, referrer history)``.  Resolved
-    means activated (2), registered only (1) or expired (-1); still-open
-    invitations (0) are what the model scores.
+    Returns ``(fitted pipeline, holdout AUC)``. Settled means activated (2),
+    registered only (1) or expired (-1); open invitations (0) are what the
+    model scores. The held-out rows take no part in the fit.
     """
-    resolved = invitations.where(F.col("status").isin(-1, 1, 2) & F.col("created_at").isNotNull())
-    cut = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    holdout_start = F.lit((cutoff - dt.timedelta(days=holdout_days)).strftime("%Y-%m-%d %H:%M:%S")).cast(
-        "timestamp_ntz")
-    fit_rows = resolved.where(F.col("created_at") < holdout_start)
-    test_rows = resolved.where((F.col("created_at") >= holdout_start) & (F.col("created_at") < cut))
-    history = fit_rows.groupBy("referrer_id").agg(
-        F.count(F.lit(1)).alias("invites"), F.count_if(F.col("status") == 2).alias("activated"))
-    model = _activation_pipeline().fit(activation_features(fit_rows, history, accounts))
-    scored = model.transform(activation_features(test_rows, history, accounts))
+    settled = features.where(F.col("status").isin(-1, 1, 2))
+    end, start = (F.lit(t.isoformat(" ")).cast("timestamp_ntz") for t in
+                  (cutoff, cutoff - dt.timedelta(days=holdout_days)))
+    model = _activation_pipeline().fit(settled.where(F.col("created_at") < start))
+    scored = model.transform(settled.where((F.col("created_at") >= start) & (F.col("created_at") < end)))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    return model, auc, history
+    return model, auc
 
 
-def score_invitations(model, invitations: DataFrame, history: DataFrame, accounts: DataFrame) -> DataFrame:
+def score_invitations(model, features: DataFrame) -> DataFrame:
     """Probability that each open invitation (status 0) ends activated."""
-    open_rows = invitations.where((F.col("status") == 0) & F.col("created_at").isNotNull())
-    scored = model.transform(activation_features(open_rows, history, accounts))
-    return scored.select(F.col("id").alias("invitation_id"), "referrer_id", "created_at",
-                         vector_to_array("probability")[1].alias("score"))
+    return model.transform(features.where(F.col("status") == 0)).select(
+        F.col("id").alias("invitation_id"), "referrer_id", "created_at", vector_to_array("probability")[1].alias("score"))
 
 
 def daily_money(items: DataFrame) -> DataFrame:

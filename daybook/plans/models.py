@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators import models as M
+from daybook.operators.records import latest_records
 from daybook.plans.dumps import user_latest_records
 from daybook.sources import dumps as D
 from daybook.sources.tables import read_table
 
 
 def invitations(referral_lines: DataFrame) -> DataFrame:
-    """Typed invitations with the model's extra fields converted (invalid text becomes NULL)."""
+    """The latest record of each invitation; extra fields that hold no valid value become NULL."""
     rows = D.read_dump(referral_lines, D.REFERRALS, D.REFERRAL_MODEL_FIELDS)
+    rows = latest_records(rows, "id", [f.name for f in D.REFERRAL_MODEL_FIELDS if f.name != "id"])
     return rows.select("id", "referrer_id", "status", "type", "created_at", "remark",
                        F.col("platform").try_cast("int").alias("platform"))
 
@@ -32,8 +34,9 @@ def activation_scores(spark: SparkSession, referral_lines: DataFrame, user_lines
     if cutoff is None:
         last = inv.agg(F.max("created_at")).first()[0]
         cutoff = dt.datetime.combine(last.date() + dt.timedelta(days=1), dt.time())
-    model, auc, history = M.train_activation_model(inv, accounts, cutoff)
-    return M.score_invitations(model, inv, history, accounts), auc
+    features = M.activation_features(inv, accounts)
+    model, auc = M.train_activation_model(features, cutoff)
+    return M.score_invitations(model, features), auc
 
 
 def run_referral_activation_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import statistics
 
 import pytest
@@ -50,6 +51,25 @@ def test_activation_scores_every_open_invitation(spark, data_root):
     invitations = models.invitations(read_table(spark, sample, "referral_lines"))
     open_ids = {r.id for r in invitations.where("status = 0 AND created_at IS NOT NULL").select("id").collect()}
     got = scores.collect()
-    assert {r.invitation_id for r in got} == open_ids and len(got) >= len(open_ids)
+    assert sorted(r.invitation_id for r in got) == sorted(open_ids)
     assert all(0.0 <= r.score <= 1.0 for r in got)
     assert 0.0 <= auc <= 1.0
+
+
+def test_activation_model_learns_who_invites_well_on_held_out_invitations(spark):
+    # Made-up invitations: those of even referrers are activated four times in five, the others once in five.
+    rnd = random.Random(3)
+    data = []
+    for i in range(3000):
+        who = rnd.randint(1, 20)
+        good = rnd.random() < (0.8 if who % 2 == 0 else 0.2)
+        sent = dt.datetime(2015, 1, 1) + dt.timedelta(hours=i)
+        data.append((i, who, 2 if good else -1, 1, 0, None, sent))
+    schema = ("id long, referrer_id long, status int, type int, platform int, remark string, "
+              "created_at timestamp_ntz")
+    accounts = spark.createDataFrame([(1, dt.datetime(2014, 1, 1))], "id long, created_at timestamp_ntz")
+    features = M.activation_features(spark.createDataFrame(data, schema), accounts)
+    first = features.orderBy("created_at").first()
+    assert (first.referrer_invites, first.referrer_activation_rate) == (0.0, 0.25)  # its own outcome is not used
+    _, auc = M.train_activation_model(features, dt.datetime(2015, 5, 6))
+    assert auc > 0.7
