@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.commerce import created_on, to_day, yesterday
 from daybook.operators import summaries as S
+from daybook.plans.dumps import ingest_dump
 from daybook.session import work_dir
 from daybook.sinks import summary_tables as T
 from daybook.sinks.quarantine import write_quarantine
@@ -120,13 +121,37 @@ def run_daily_user_growth_profile_id_join(spark: SparkSession, tables_dir: str,
                            store or work_dir(spark, "daily_user_growth_profile_id_join"), profile_key="id")
 
 
+def run_nightly_reports(spark: SparkSession, dump_dir: str, day=None, store: str | None = None) -> DataFrame:
+    """All three daily reports of ``day`` from a folder of plain text dumps, ``<dump_dir>/<table>``.
+
+    Each report replaces its day below ``store``. Returns one row per report
+    row and measure: ``report, year_month, day, group_key, measure, value``,
+    where ``group_key`` is the invitation type or the channel group.
+    """
+    day = _day(day)
+    store = store or work_dir(spark, "nightly_reports")
+    lines = {table: D.read_text_dump(spark, f"{dump_dir.rstrip('/')}/{table}") for table in D.DUMPS}
+    reports = [
+        ("sales", None, sales_summary_job(spark, lines["item_lines"], day, store)),
+        ("referrals", "type", referral_summary_job(spark, lines["referral_lines"], day, store)),
+        ("users", "channel", user_growth_job(spark, lines["user_lines"], lines["profile_lines"], day, store))]
+    parts = []
+    for name, group, rows in reports:
+        measures = [c for c in rows.columns if c not in ("year_month", "day", group)]
+        pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("bigint").alias("value")) for m in measures])
+        key = F.col(group) if group else F.lit(None)
+        parts.append(rows.select(F.lit(name).alias("report"), "year_month", "day", key.cast("int").alias("group_key"),
+                                 F.inline(pairs)))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def sales_summary_from_items(spark: SparkSession, items_path: str, day, store: str) -> DataFrame:
-    """Sales summary of ``day`` from a typed item table written by ``plans.dumps.ingest_dump``.
+    """Sales summary of ``day`` from a typed item table kept by created day.
 
-    The table is partitioned by created day, so the scan lists and reads
-    only that day's folder: the production path once the dump is ingested,
-    instead of rescanning the whole text dump every day.  Typed rows are
-    well-formed for every item field, a superset of what the summary reads.
+    The scan lists and reads only that day's folder: the production path once
+    the dump is ingested, instead of rescanning the whole text dump every day.
+    The table must be ingested with the fields of the sales report, so that a
+    line counts here whenever it counts in the report from the dump.
     """
     day = _day(day)
     items = spark.read.parquet(items_path).where(F.col("created_day") == F.lit(day))
@@ -134,6 +159,13 @@ def sales_summary_from_items(spark: SparkSession, items_path: str, day, store: s
     return T.read_day(spark, f"{store}/sales_summary", T.SALES_SCHEMA, S.SALES_COLUMNS, day)
 
 
+def run_sales_summary_from_items(spark: SparkSession, tables_dir: str, day=None, store: str | None = None):
+    """Ingest the item dump once, then report ``day`` from that day's part of the typed table."""
+    store = store or work_dir(spark, "sales_summary_from_items")
+    ingest_dump(spark, read_table(spark, tables_dir, "item_lines"), "item_lines", store, D.SALES_FIELDS, "sales_items")
+    return sales_summary_from_items(spark, f"{store}/sales_items", day, store)
+
+
 def referral_summary_from_invitations(spark: SparkSession, invitations_path: str, day, store: str) -> DataFrame:
     """Referral summary of ``day`` from the day-partitioned typed invitation table (one folder read)."""
     day = _day(day)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from daybook.operators import records as R
 from daybook.session import work_dir
 from daybook.sinks.keyed_table import upsert_by_key
+from daybook.sinks.layout import balanced_by_values
 from daybook.sinks.quarantine import write_quarantine
 from daybook.sources import dumps as D
 from daybook.sources.tables import read_table
@@ -52,7 +55,7 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, table: str, store: str,
     fields = fields or table_fields
     columns = ["line_no"] + [f.name for f in fields] if fields is not table_fields else table_columns
     name = name or table
-    parsed = D.parse_lines(lines, dump, fields, contiguous=table in DAY_PARTITIONED)
+    parsed = D.parse_lines(lines, dump, fields)
     parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -61,7 +64,7 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, table: str, store: str,
         writer = typed.write.mode("overwrite")
         if table in DAY_PARTITIONED:
             typed = typed.withColumn("created_day", F.to_date("created_at"))
-            writer = typed.write.mode("overwrite").partitionBy("created_day")
+            writer = balanced_by_values(typed, "created_day").write.mode("overwrite").partitionBy("created_day")
         writer.parquet(f"{store}/{name}")
     finally:
         parsed.unpersist()
@@ -126,18 +129,20 @@ def user_latest_records(user_lines: DataFrame) -> DataFrame:
     return R.latest_records(rows, "id", ["line_no", "login", "email", "type", "status", "created_at"])
 
 
-def run_item_latest_records(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def run_item_latest_records(spark: SparkSession, tables_dir: str, store: str | None = None,
+                            exported_at: dt.datetime | None = None) -> DataFrame:
     """Merge the item dump into the typed item table keyed by id."""
     root = store or work_dir(spark, "item_latest_records")
     latest = item_latest_records(read_table(spark, tables_dir, "item_lines"))
-    return upsert_by_key(spark, latest, f"{root}/items", "id", "line_no", f"{root}/_stage")
+    return upsert_by_key(spark, latest, f"{root}/items", "id", "line_no", f"{root}/_stage", exported_at)
 
 
-def run_user_latest_records(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def run_user_latest_records(spark: SparkSession, tables_dir: str, store: str | None = None,
+                            exported_at: dt.datetime | None = None) -> DataFrame:
     """Merge the account dump into the typed user table keyed by id."""
     root = store or work_dir(spark, "user_latest_records")
     latest = user_latest_records(read_table(spark, tables_dir, "user_lines"))
-    return upsert_by_key(spark, latest, f"{root}/users", "id", "line_no", f"{root}/_stage")
+    return upsert_by_key(spark, latest, f"{root}/users", "id", "line_no", f"{root}/_stage", exported_at)
 
 
 def run_order_item_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,7 +54,14 @@ def write_snapshot(df: DataFrame, root: str, table: str, taken_at: dt.datetime |
 
 
 def read_latest_snapshot(spark, root: str, table: str) -> DataFrame:
-    """Lines of the latest committed snapshot of ``table`` (column ``line``)."""
-    all_lines = spark.read.text(f"{root}/{table}")
-    latest = all_lines.agg(F.max("snapshot")).first()[0]
-    return all_lines.where(F.col("snapshot") == latest).select(F.col("value").alias("line"))
+    """Lines of the latest committed snapshot of ``table`` (column ``line``), none if the table was empty.
+
+    Only folder names are listed; earlier snapshots are not read.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "snapshot=*/_SUCCESS"))
+    if not done:
+        raise FileNotFoundError(f"no finished snapshot of {table} below {root}")
+    latest = max(status.getPath().getParent().toString() for status in done)
+    return spark.read.option("lineSep", "\n").text(latest).select(F.col("value").alias("line"))

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from daybook.functions.dump_text import field, split_raw, valid_datetime, valid_integer
-from daybook.session import parallelism
 
 # Field kinds: "long" and "int" are required integers, "long_or_null" is an
 # integer that may be \N, "text" is any value, "datetime" is NULL or a real
@@ -91,28 +91,6 @@ REPORT_FIELDS = {
 }
 
 
-def spread(lines: DataFrame, contiguous: bool = False) -> DataFrame:
-    """Split a dump scan that yields fewer tasks than the cluster has cores.
-
-    A dump stored in a few large row groups would otherwise be parsed by a
-    few tasks.  With ``contiguous`` each task gets a range of ``line_no``
-    (a sampling pass finds the bounds), which keeps day-partitioned outputs
-    at few files per task; otherwise rows are dealt round-robin.  A large
-    dump has far more splits than cores and is left as it is, and so are
-    streams.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = parallelism(lines.sparkSession)
-    try:
-        splits = lines.rdd.getNumPartitions()
-    except Exception:  # no RDD view of the plan (Spark Connect): leave the scan as it is
-        return lines
-    if splits >= cores:
-        return lines
-    return lines.repartitionByRange(cores, "line_no") if contiguous else lines.repartition(cores)
-
-
 def _valid(value: Column, kind: str) -> Column:
     if kind == "long":
         return valid_integer(value, "bigint")
@@ -137,17 +115,13 @@ def _typed(value: Column, kind: str) -> Column:
     return value
 
 
-def parse_lines(lines: DataFrame, dump: Dump, fields: list[Field], keep_line: bool = True,
-                contiguous: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, dump: Dump, fields: list[Field], keep_line: bool = True) -> DataFrame:
     """Typed fields of every line plus ``reason`` (NULL, 'short' or 'bad_value').
 
-    ``contiguous`` keeps each task's lines a range of ``line_no`` when a
-    small scan has to be spread (see :func:`spread`).
-
     Output columns: ``line_no``, [``line``], one column per field (NULL when
     the line is malformed), ``reason``.
     """
-    raw = spread(lines, contiguous).select("line_no", "line", split_raw(F.col("line")).alias("_raw"))
+    raw = lines.select("line_no", "line", split_raw(F.col("line")).alias("_raw"))
     values = raw.select(
         "line_no", "line", F.size("_raw").alias("_n"),
         *[field(F.col("_raw"), f.position).alias(f"_v_{f.name}") for f in fields])
@@ -199,11 +173,16 @@ def require_well_formed(parsed: DataFrame, dump: str) -> None:
 
 
 def read_text_dump(spark, path: str) -> DataFrame:
-    """Lines of a text dump folder as ``(line_no, line)``.
+    """Lines of a text dump folder as ``(line_no, line)``, numbered from 1 over its files by name.
 
-    Text files carry no line numbers; ``line_no`` is a unique id that follows
-    file and line order within each file, which is what the parsers and the
-    quarantine need to point at a line.
+    A line ends at a line feed only. Lines are counted per file split first;
+    that table has one row per split, so it is small beside the text.
     """
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"),
-                                        F.col("value").alias("line"))
+    split = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        "value", *split, F.monotonically_increasing_id().alias("at"))
+    counted = text.groupBy("file", "start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    counted = counted.select("file", "start", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return text.join(F.broadcast(counted), ["file", "start"]).select(
+        (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), F.col("value").alias("line"))

@@ -96,6 +96,24 @@ def test_text_dump_folder_reads_back_and_strict_mode_fails(spark, scratch):
         D.require_well_formed(parsed, "t")
 
 
+def test_text_dump_lines_are_numbered_over_files_by_name(spark, scratch):
+    # Made-up dump in two files, the larger one last; a carriage return belongs to its line.
+    for name, text in (("part-0", "a\nb\rc\n"), ("part-1", "d\n" + "e" * 5000 + "\nf\n")):
+        with open(f"{scratch}/{name}", "w", newline="") as out:
+            out.write(text)
+    got = [tuple(r) for r in D.read_text_dump(spark, scratch).orderBy("line_no").collect()]
+    assert got == [(1, "a"), (2, "b\rc"), (3, "d"), (4, "e" * 5000), (5, "f")]
+
+
+def test_snapshot_of_an_emptied_table_has_no_lines(spark, scratch):
+    from daybook.sinks.dump_writer import read_latest_snapshot, write_snapshot
+
+    df = spark.createDataFrame([(1, "a")], "id long, note string")
+    write_snapshot(df, scratch, "t", dt.datetime(2015, 1, 1))
+    write_snapshot(df.where("id = 2"), scratch, "t", dt.datetime(2015, 1, 2))
+    assert read_latest_snapshot(spark, scratch, "t").count() == 0
+
+
 def test_failed_snapshot_keeps_the_previous_one(spark, scratch):
     import pytest
     from pyspark.sql import functions as F

@@ -26,15 +26,19 @@ def test_daily_sales_summary_scans_the_dump_once_without_python(spark, data_root
 
 def test_typed_items_are_pruned_to_the_report_day(spark, data_root, scratch):
     sample = f"{data_root}/sf0.01"
-    dumps.ingest_dump(spark, read_table(spark, sample, "item_lines"), "item_lines", scratch)
+    # One made-up line is added whose buyer is no number, a field that the report does not read.
+    lines = read_table(spark, sample, "item_lines").select("line_no", "line").unionByName(spark.createDataFrame(
+        [(0, "1,2,nobody,4,5,6,name,700" + ",x" * 7 + ",3,1,1,0,\\N,\\N,2015-03-08 10:00:00,\\N")],
+        "line_no long, line string"))
+    dumps.ingest_dump(spark, lines, "item_lines", scratch, D.SALES_FIELDS)
     day = dt.date(2015, 3, 8)
     items = spark.read.parquet(f"{scratch}/item_lines").where("created_day = DATE'2015-03-08'")
     plan = _plan(items)
     assert "PartitionFilters: [isnotnull(created_day" in plan and "2015-03-08" in plan
     from_table = daily.sales_summary_from_items(spark, f"{scratch}/item_lines", day, f"{scratch}/a").collect()
-    from_dump = daily.run_daily_sales_summary(spark, sample, day, f"{scratch}/b").collect()
-    # Typed rows need every item field valid, so they are a subset of the summary's well-formed lines.
-    assert from_table[0].gmv <= from_dump[0].gmv
+    from_dump = daily.sales_summary_job(spark, lines, day, f"{scratch}/b").collect()
+    without = daily.run_daily_sales_summary(spark, sample, day, f"{scratch}/c").collect()
+    assert from_table == from_dump and from_dump[0].gmv == without[0].gmv + 700
 
 
 def test_daily_top_k_limits_before_the_shuffle(spark, data_root):
