@@ -54,33 +54,25 @@ def latest_records(rows: DataFrame, key: str, columns: list[str], versions_of: s
     return grouped.select(key, *[F.col(f"_latest.{c}").alias(c) for c in columns], *extra)
 
 
-def next_in_key_order(rows: DataFrame, key: str, order: str, value: str, parts: int | None = None) -> DataFrame:
+def next_in_key_order(rows: DataFrame, key: str, order: str, value: str, block_size: int = 1 << 20) -> DataFrame:
     """Each row's ``value`` of the next row with the same ``key`` in ``order``.
 
     Output: ``key, value, next_value`` (NULL when the row is the key's last).
-    A per-key window would sort a hot key's rows in one task; instead the
-    rows are range-partitioned on ``(key, order)``, so a key holding a large
-    share of the rows spans several balanced ranges.  ``lead`` runs inside
-    each range, and the last row of a range takes its successor from the
-    first row of the next non-empty range (one row per range).
+    ``order`` is an integer, unique within a key. A window over a whole key
+    would sort a hot key's rows in one task, so the window runs inside blocks
+    of ``block_size`` order numbers; the last row of a block is followed by the
+    first row of the key's next block, found from one row per key and block.
     """
-    n = parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.select(key, order, value).repartitionByRange(n, key, order).withColumn(
-        "_range", F.spark_partition_id())
-    inside = Window.partitionBy("_range").orderBy(key, order)
-    linked = ranged.select("_range", key, order, value,
-                           F.lead(key).over(inside).alias("_next_key"),
-                           F.lead(value).over(inside).alias("_next_value"))
-    # First row of every range, and for each range the first row of the next non-empty one.
-    firsts = ranged.groupBy("_range").agg(F.min(F.struct(key, order, value)).alias("_f"))
-    following = Window.orderBy("_range").rowsBetween(1, 1)
-    boundary = firsts.select("_range", F.first("_f").over(following).alias("_succ"))
-    stitched = linked.join(F.broadcast(boundary), "_range", "left").select(
-        key, value,
-        F.when(F.col("_next_key").isNotNull(), F.col("_next_key")).otherwise(F.col(f"_succ.{key}")).alias("_nk"),
-        F.when(F.col("_next_key").isNotNull(), F.col("_next_value")).otherwise(F.col(f"_succ.{value}"))
-        .alias("_nv"))
-    return stitched.select(key, value, F.when(F.col("_nk") == F.col(key), F.col("_nv")).alias("next_value"))
+    placed = rows.select(key, order, value, F.floor(F.col(order) / F.lit(block_size)).alias("_block"))
+    inside = Window.partitionBy(key, "_block").orderBy(order)
+    within = placed.select(key, value, F.lead(order).over(inside).alias("_next"),
+                           F.lead(value).over(inside).alias("next_value"))
+    row = F.struct(order, value)
+    ends = placed.groupBy(key, "_block").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+    blocks = Window.partitionBy(key).orderBy("_block")
+    between = ends.select(key, F.col(f"_last.{value}").alias(value),
+                          F.lead(F.col(f"_first.{value}")).over(blocks).alias("next_value"))
+    return within.where(F.col("_next").isNotNull()).drop("_next").unionByName(between)
 
 
 def status_changes(rows: DataFrame) -> DataFrame:

@@ -78,17 +78,20 @@ def test_shared_emails_ignore_case_and_outer_space(spark):
     assert rows(R.shared_emails(df)) == [("ann@example.org", 3, [1, 2, 3])]
 
 
-def test_upsert_by_key_replaces_only_newer_versions(spark, scratch):
+def test_upsert_by_key_lets_the_later_export_win(spark, scratch):
     from daybook.sinks.keyed_table import upsert_by_key
 
-    first = spark.createDataFrame([(1, 10, "a"), (2, 20, "b"), (3, 30, "c")], "id long, line_no long, v string")
-    upsert_by_key(spark, first, f"{scratch}/t", "id", "line_no", f"{scratch}/s1", buckets=4)
-    later = spark.createDataFrame([(2, 25, "b2"), (3, 5, "old"), (4, 40, "d")], "id long, line_no long, v string")
-    got = upsert_by_key(spark, later, f"{scratch}/t", "id", "line_no", f"{scratch}/s2", buckets=4)
-    assert rows(got) == [(1, 10, "a"), (2, 25, "b2"), (3, 30, "c"), (4, 40, "d")]
+    schema = "id long, line_no long, v string"
+    # Made-up exports: the second numbers its lines from 1 again, the third is an old one loaded late.
+    exports = [(2, [(1, 10, "a"), (2, 20, "b"), (3, 30, "c")]), (3, [(2, 25, "b2"), (3, 5, "c2"), (4, 40, "d")]),
+               (1, [(1, 99, "old"), (5, 50, "e")])]
+    for day, data in exports:
+        got = upsert_by_key(spark, spark.createDataFrame(data, schema), f"{scratch}/t", "id", "line_no",
+                            f"{scratch}/s{day}", dt.datetime(2015, 3, day), buckets=4)
+    assert rows(got) == [(1, 10, "a"), (2, 25, "b2"), (3, 5, "c2"), (4, 40, "d"), (5, 50, "e")]
 
 
-def test_next_in_key_order_across_ranges_matches_a_sort(spark):
+def test_next_in_key_order_across_blocks_matches_a_sort(spark):
     import random
 
     from daybook.operators.records import next_in_key_order
@@ -103,8 +106,9 @@ def test_next_in_key_order_across_ranges_matches_a_sort(spark):
         by_id.setdefault(i, []).append(st)
     for i, seq in by_id.items():
         expected += [(i, a, b) for a, b in zip(seq, seq[1:] + [None])]
-    got = next_in_key_order(df, "id", "line_no", "status", parts=7)
-    assert rows(got) == canon(expected)
+    for block_size in (1, 50, 1000):
+        got = next_in_key_order(df, "id", "line_no", "status", block_size=block_size)
+        assert rows(got) == canon(expected)
 
 
 def test_sales_by_buyer_channel_counts_an_order_once_across_buyers(spark):
