@@ -16,7 +16,7 @@ from daybook.llm.tables import stored
 from daybook.sources.tables import read_table
 
 #: Documents that share this much of their five-word shingles are copies of each other.
-COPY_PERCENT = 86
+COPY_PERCENT = 80
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
