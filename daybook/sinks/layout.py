@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from daybook.session import parallelism
 
 
-def by_partition_values(df: DataFrame, *columns: str) -> DataFrame:
+def by_partition_values(df: DataFrame, *columns: str | Column) -> DataFrame:
     """Hash-distribute rows on the output partition columns before a partitioned write.
 
     Each output partition is then written by exactly one task (one file per

@@ -17,24 +17,32 @@ from daybook.functions.commerce import channel_group, day_of_month, is_paid, yea
 from daybook.operators import summaries as S
 from daybook.operators.payments import normalised_channel
 from daybook.sinks import summary_tables as ST
-from daybook.sinks.layout import balanced_by_values, by_partition_values
+from daybook.sinks.layout import by_partition_values
 from daybook.sources import dumps as D
 
 LINE_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, by_day: bool = True) -> None:
-    """Replace this batch's partition(s) of a partials table."""
+#: A day with more rows than this in one micro-batch is written by several tasks.
+ROWS_PER_FILE = 1_000_000
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace this batch's partition of a table."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    cols = ["day", "batch_id"] if by_day else ["batch_id"]
-    if by_day:
-        out = balanced_by_values(out, "day")
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
-def _touched_days(df: DataFrame) -> list[dt.date]:
-    """Days present in a micro-batch (at most the days its lines mention)."""
-    return [r.day for r in df.select("day").distinct().collect()]
+def _write_days(df: DataFrame, path: str, batch_id: int) -> list[dt.date]:
+    """Replace this batch's part of each day in a partials table; return the days it has."""
+    rows = {r["day"]: r["count"] for r in df.groupBy("day").count().collect()}
+    peaks = [day for day, count in rows.items() if count > ROWS_PER_FILE]
+    files = -(-max(rows.values(), default=0) // ROWS_PER_FILE)
+    share = F.when(F.col("day").isin(peaks), F.pmod(F.xxhash64(*df.columns), F.lit(max(files, 1)))).otherwise(0)
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (by_partition_values(out, "day", share).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(path))
+    return sorted(rows)
 
 
 def _read_days(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
@@ -50,7 +58,7 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) ->
 
 def _quarantine_batch(parsed: DataFrame, path: str, batch_id: int) -> None:
     bad = D.quarantined(parsed)
-    _write_batch(bad, path, batch_id, by_day=False)
+    _write_batch(bad, path, batch_id)
 
 
 # -- sales summary ----------------------------------------------------------------------------------------------
@@ -92,8 +100,7 @@ def start_sales_summary(lines: DataFrame, store: str, checkpoint: str, trigger:
             _quarantine_batch(parsed, f"{store}/quarantine", batch_id)
             rows = D.well_formed(parsed).where(F.col("created_at").isNotNull())
             partial = _order_partials(rows).persist(StorageLevel.MEMORY_AND_DISK)
-            _write_batch(partial, f"{store}/order_partials", batch_id)
-            days = _touched_days(partial)
+            days = _write_days(partial, f"{store}/order_partials", batch_id)
             partial.unpersist()
         finally:
             parsed.unpersist()
@@ -122,8 +129,7 @@ def start_referral_summary(lines: DataFrame, store: str, checkpoint: str, trigge
             partial = rows.groupBy(F.to_date("created_at").alias("day"), "type").agg(
                 F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == 1).alias("registered"),
                 F.count_if(F.col("status") == 2).alias("activated")).persist(StorageLevel.MEMORY_AND_DISK)
-            _write_batch(partial, f"{store}/referral_partials", batch_id)
-            days = _touched_days(partial)
+            days = _write_days(partial, f"{store}/referral_partials", batch_id)
             partial.unpersist()
         finally:
             parsed.unpersist()
@@ -157,7 +163,7 @@ def start_item_ingest(lines: DataFrame, store: str, checkpoint: str, trigger: di
         parsed = D.parse_lines(batch, D.ITEMS, D.ITEM_TABLE_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _quarantine_batch(parsed, f"{store}/quarantine", batch_id)
-            _write_batch(D.well_formed(parsed).select(*ITEM_COLUMNS), f"{store}/items", batch_id, by_day=False)
+            _write_batch(D.well_formed(parsed).select(*ITEM_COLUMNS), f"{store}/items", batch_id)
         finally:
             parsed.unpersist()
 
@@ -183,8 +189,7 @@ def start_hourly_top_items(lines: DataFrame, store: str, checkpoint: str, k: int
             F.sum("quantity").alias("units"))
         partial = partial.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_batch(partial, f"{store}/item_partials", batch_id)
-            days = _touched_days(partial)
+            days = _write_days(partial, f"{store}/item_partials", batch_id)
         finally:
             partial.unpersist()
         if not days:
@@ -239,8 +244,7 @@ def start_payment_channel_daily(pays: DataFrame, store: str, checkpoint: str, tr
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", F.to_date("paid_at")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_batch(rows, f"{store}/first_payments", batch_id)
-            days = _touched_days(rows)
+            days = _write_days(rows, f"{store}/first_payments", batch_id)
         finally:
             rows.unpersist()
         if not days:
@@ -346,10 +350,9 @@ def start_sales_with_cutoff(lines: DataFrame, store: str, checkpoint: str, allow
             rows = D.well_formed(parsed).where(F.col("created_at").isNotNull())
             reached = rows.agg(F.percentile_approx("created_at", clock_share, 10_000)).first()[0]
             late = F.to_date("created_at") < F.lit(first_open(clock).isoformat()).cast("date")
-            _write_batch(rows.where(late), f"{store}/late_lines", batch_id, by_day=False)
+            _write_batch(rows.where(late), f"{store}/late_lines", batch_id)
             partial = _order_partials(rows.where(~late)).persist(StorageLevel.MEMORY_AND_DISK)
-            _write_batch(partial, f"{store}/order_partials", batch_id)
-            waiting = sorted({*waiting, *_touched_days(partial)})
+            waiting = sorted({*waiting, *_write_days(partial, f"{store}/order_partials", batch_id)})
             partial.unpersist()
         finally:
             parsed.unpersist()
