@@ -48,22 +48,23 @@ def measured(docs: DataFrame) -> DataFrame:
     ``?``). All are 0 for a null text.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    trimmed = F.regexp_replace(text, f"^{_SPACE}+", "")
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"{_SPACE}+"))
+    signs = F.regexp_replace(text, r"[^#*$%&|<>!?\p{Lu}]+", "")
     counts = F.expr(f"""
-        get(transform(array(named_struct('text', text, 'words', words, 'lines',
+        get(transform(array(named_struct('signs', signs, 'words', words, 'lines',
             filter(split(text, '\\n'), x -> x rlike '[^\\\\x20\\\\x09-\\\\x0D]'))), d -> named_struct(
             'n_words', cast(size(d.words) as bigint),
             'word_chars', cast(length(array_join(d.words, '')) as bigint),
-            'n_symbols', cast(regexp_count(d.text, '[#*$%&|<>]') as bigint),
+            'n_symbols', cast(regexp_count(d.signs, '[#*$%&|<>]') as bigint),
             'n_dup_lines', cast(size(d.lines) - size(array_distinct(d.lines)) as bigint),
             'n_repeat_words', {_REPEATED.replace('words', 'd.words')},
-            'n_capitals', cast(regexp_count(d.text, '\\\\p{{Lu}}') as bigint),
-            'n_marks', cast(regexp_count(d.text, '[!?]') as bigint))), 0)""")
-    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.filter(F.split(trimmed, f"{_SPACE}+"), lambda w: w != ""))
+            'n_capitals', cast(regexp_count(d.signs, '\\\\p{{Lu}}') as bigint),
+            'n_marks', cast(regexp_count(d.signs, '[!?]') as bigint))), 0)""")
     inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                        text.alias("text"), words.alias("words"))
-    return inner.select("row.*", counts.alias("counts"))
+                        text.alias("text"), words.alias("words"), signs.alias("signs"))
+    # As a generated column the counts are computed once a row: filters on them stay above.
+    return inner.select("row.*", F.explode(F.array(counts)).alias("counts"))
 
 
 def base_failed(counts: Column) -> Column:
