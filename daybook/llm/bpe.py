@@ -13,13 +13,15 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models
 
 from daybook.sources.tables import read_table
 
@@ -32,6 +34,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: begins a new match of SPLIT, so a text can be cut there.
 PART_CHARS = 1 << 18
 _CUT = re.compile(r"(?<=\S)(?=\s)")
+_MATCHES = regex.compile(SPLIT)
+#: Matches are encoded once while a task remembers them; past this many characters it starts anew.
+KNOWN_CHARS = 1 << 21
 
 
 def byte_characters() -> dict[int, str]:
@@ -48,7 +53,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
-    """A tokenizer that merges the pair of lowest rank first, as the ranks define it."""
+    """A tokenizer that merges the pair of lowest rank first, for single matches of SPLIT in byte characters."""
     character = byte_characters()
 
     def written(token: bytes) -> str:
@@ -63,12 +68,8 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
         return written(parts[0]), written(parts[1])
 
     merges = [halves(token) for token in sorted(ranks, key=ranks.get) if len(token) > 1]
-    tokenizer = Tokenizer(models.BPE({written(t): r for t, r in ranks.items()}, merges, ignore_merges=True,
-                                     cache_capacity=100_000))
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
-        pre_tokenizers.Split(Regex(SPLIT), "isolated"),
-        pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    return tokenizer
+    return Tokenizer(models.BPE({written(t): r for t, r in ranks.items()}, merges, ignore_merges=True,
+                                cache_capacity=0))
 
 
 def parts(text: str, most: int = PART_CHARS) -> Iterator[str]:
@@ -82,27 +83,41 @@ def parts(text: str, most: int = PART_CHARS) -> Iterator[str]:
 
 @lru_cache(maxsize=2)
 def _loaded(description: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     return Tokenizer.from_str(description)
 
 
+class KnownMatches:
+    """Token ids of texts, asking the tokenizer only for matches not met lately."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.model = tokenizer.model
+        self.characters = byte_characters()
+        self.ids: dict[str, list[int]] = {}
+        self.chars = 0
+
+    def encode(self, text: str) -> np.ndarray:
+        found = _MATCHES.findall(text)
+        if self.chars > KNOWN_CHARS:
+            self.ids, self.chars = {}, 0
+        for match in set(found).difference(self.ids):
+            written = match.encode().decode("latin-1").translate(self.characters)
+            self.ids[match] = [token.id for token in self.model.tokenize(written)]
+            self.chars += len(match)
+        return np.fromiter(chain.from_iterable(map(self.ids.__getitem__, found)), np.int32)
+
+
 def _encode(description: str, token_bytes: list[int], offsets: bool) -> Callable:
     width = np.array(token_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _loaded(description)
+        known = KnownMatches(_loaded(description))
         for batch in batches:
             texts = plain(batch["text"])
             for a, b in slices(texts):
                 own = texts.slice(a, b - a)
-                pieces = [list(parts(text)) for text in own.to_pylist()]
-                coded = iter(tokenizer.encode_batch([p for ps in pieces for p in ps], add_special_tokens=False))
-                ids, ends = [], [0]
-                for ps in pieces:
-                    for _ in ps:
-                        ids.append(np.array(next(coded).ids, np.int32))
-                    ends.append(ends[-1] + sum(map(len, ids[len(ids) - len(ps):])))
-                ids = np.concatenate(ids)
+                coded = [[known.encode(part) for part in parts(text)] for text in own.to_pylist()]
+                ends = np.cumsum([0, *(sum(map(len, text)) for text in coded)]).tolist()
+                ids = np.concatenate(list(chain.from_iterable(coded)))
                 columns = [batch["doc_id"].slice(a, b - a), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)]
                 if offsets:
                     columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _starts(own, ids, ends, width)))
