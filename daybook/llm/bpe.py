@@ -155,7 +155,8 @@ def encode(docs: DataFrame, ranks_path: str, offsets: bool = False) -> DataFrame
 def _decode(tokens: list[bytes], names: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = [b"".join(map(tokens.__getitem__, ids or ())) for ids in batch["ids"].to_pylist()]
+            rows = (row.values.to_numpy().tolist() if row.is_valid else () for row in batch["ids"])
+            decoded = [b"".join(map(tokens.__getitem__, ids)) for ids in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*names, "decoded"])
 
     return run
