@@ -17,7 +17,7 @@ from daybook.sources.tables import read_table
 ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"(?:\([2-9]\d{2}\) ?|(?<![\d-])[2-9]\d{2}-)[2-9]\d{2}-\d{4}(?![\d-])"
+PHONE = r"(?:\(\d{3}\) ?|(?<![\d-])\d{3}-)\d{3}-\d{4}(?![\d-])"
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
 DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4})(?![\d-]|\.\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
@@ -89,10 +89,7 @@ def _replacement(secret: str, sign: int) -> str:
     card = _let("d", digits, f"if({_checksum('d')} % 10 <> 0, m, " + _let(
         "h", f"concat(left(d, 1), {inner})",
         _refill("m", f"concat(h, (10 - {_checksum(padded)} % 10) % 10)")) + ")")
-    phone = _let("d", digits, _let("x", _number(
-        secret, "phone", "((cast(left(d, 3) as bigint) - 200) * 800 + cast(substr(d, 4, 3) as bigint) - 200) * 10000"
-        " + cast(right(d, 4) as bigint)", 80000, 80000, sign), _refill(
-        "m", "concat(200 + x div 8000000, 200 + x div 10000 % 800, lpad(x % 10000, 4, '0'))")))
+    phone = _let("d", f"lpad({_number(secret, 'phone', digits, 100000, 100000, sign)}, 10, '0')", _refill("m", "d"))
     area = "cast(left(m, 3) as bigint)"
     social = _let("x", _number(
         secret, "social", f"(({area} - if({area} > 666, 2, 1)) * 99 + cast(substr(m, 5, 2) as bigint) - 1) * 9999"
@@ -122,8 +119,8 @@ def _replacement(secret: str, sign: int) -> str:
 def pseudonymised(text: str, secret: str, reverse: bool = False) -> Column:
     """The text in column ``text`` with every personal value replaced.
 
-    Replaced are payment card numbers with a valid checksum, North American phone
-    and social security numbers, IPv4 addresses, dates (``yyyy-MM-dd`` and
+    Replaced are payment card numbers with a valid checksum, ten-digit phone numbers
+    (any area code), social security numbers, IPv4 addresses, dates (``yyyy-MM-dd`` and
     ``dd.MM.yyyy``; they stay in their century), the name part of e-mail addresses,
     and credentials. Anything that fails its check stays as it is. A null text
     stays null, and a text without such values is returned unchanged.

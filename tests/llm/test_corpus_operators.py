@@ -70,6 +70,17 @@ def test_pseudonyms_keep_formats_link_equal_values_and_reverse(spark):
     assert [back[i].text for i in (7, 8, 9)] == texts[7:]
 
 
+def test_phone_numbers_with_any_area_code_are_replaced(spark):
+    # Made-up phone numbers.
+    texts = ["+1 (017) 555-7713", "call 017-555-7713", "(956) 055-0122", "(000) 000-0000", "199-123-4567"]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    new = pseudonyms.pseudonymise(docs, "key")
+    rows = new.withColumn("back", pseudonyms.pseudonymised("text", "key", reverse=True)).orderBy("doc_id").collect()
+    assert [r.back for r in rows] == texts
+    assert all(r.text != t and re.sub(r"\d", "0", r.text[2:]) == re.sub(r"\d", "0", t[2:]) for r, t in zip(rows, texts))
+    assert re.sub(r"\D", "", rows[0].text)[1:] == re.sub(r"\D", "", rows[1].text)
+
+
 def test_quality_measures_and_rules(spark):
     good = [invented(i, 60) for i in range(150)]
     bad = [re.sub(r" ", "# ", invented(1000 + i, 60)) for i in range(150)]
