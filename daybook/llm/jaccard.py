@@ -31,9 +31,11 @@ from .components import components
 from .tables import stored
 from .words import mix, plain, slices, split_words
 
-#: Columns multiplied at a time, and n-grams held by one tile.
+#: Columns multiplied at a time, and n-grams and documents held by one tile. The memory
+#: of a task grows with the square of its documents, which are those of two tiles at most.
 COLUMN_BLOCK = 4096
 TILE_GRAMS = 400_000
+TILE_ROWS = 2_000
 
 
 def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,9 +216,10 @@ def _tiles(hoods: DataFrame) -> DataFrame:
     """
     level = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(1.5))).cast("int")
     hoods = hoods.withColumn("level", level)
-    whole = hoods.groupBy("hood").agg(F.sum("n_shingles").alias("hood_grams"))
-    cut = hoods.groupBy("hood", "level").agg(F.sum("n_shingles").alias("grams")) \
-        .select("hood", "level", F.ceil(F.col("grams") / TILE_GRAMS).cast("int").alias("parts"))
+    whole = hoods.groupBy("hood").agg(
+        ((F.sum("n_shingles") <= TILE_GRAMS) & (F.count("*") <= 2 * TILE_ROWS)).alias("small"))
+    parts = F.ceil(F.greatest(F.sum("n_shingles") / TILE_GRAMS, F.count("*") / TILE_ROWS)).cast("int")
+    cut = hoods.groupBy("hood", "level").agg(parts.alias("parts"))
     near = cut.select("hood", F.explode(F.array([F.col("level") + d for d in (-1, 0, 1)])).alias("level"),
                       F.struct(F.col("level").alias("other"), "parts").alias("cut")) \
         .groupBy("hood", "level").agg(F.collect_list("cut").alias("cuts"))
@@ -227,7 +230,7 @@ def _tiles(hoods: DataFrame) -> DataFrame:
     return hoods.join(whole, "hood").join(near, ["hood", "level"]) \
         .withColumn("mine", mine).withColumn("others", others) \
         .select("doc_id", "hood", F.explode(
-            F.when(F.col("hood_grams") <= TILE_GRAMS, F.array(F.lit("all"))).otherwise(F.expr(
+            F.when(F.col("small"), F.array(F.lit("all"))).otherwise(F.expr(
                 "transform(others, o -> concat_ws('-', least(mine, o), greatest(mine, o)))"))).alias("tile"))
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from daybook.llm import bpe, chat, jaccard, language, leaks, lengths, pseudonyms, quality, shards, warc
 
@@ -55,6 +56,19 @@ def test_similar_documents_match_brute_force(spark):
         assert sorted(tuple(r) for r in got) == sorted((i, len(sets[i]), group[i]) for i, _ in rows)
 
 
+def test_tiles_hold_few_documents_and_join_every_pair(spark):
+    hoods = spark.range(9000).selectExpr("id as doc_id", "id div 8000 as hood", "20 + id % 2 as n_shingles")
+    tiles = jaccard._tiles(hoods).groupBy("hood", "tile").agg(F.collect_set("doc_id").alias("docs")).collect()
+    assert max(len(t.docs) for t in tiles) < 5000
+    own = {}
+    for number, tile in enumerate(tiles):
+        for doc in tile.docs:
+            own.setdefault(doc, set()).add(number)
+    for hood in (range(8000), range(8000, 9000)):
+        places = {frozenset(own[doc]) for doc in hood}
+        assert all(a & b for a in places for b in places)
+
+
 def test_pseudonyms_keep_formats_link_equal_values_and_reverse(spark):
     # Made-up personal values.
     texts = ["card 4942323400396148 42, 4942 3234 0039 6148 and not 4942323400396149", "+1 (956) 555-0122 or 956-555-0122",
