@@ -186,6 +186,16 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(3, 1), (8, 2)}
 
 
+def test_leaks_of_words_found_in_one_document_of_many(spark):
+    items = spark.createDataFrame([(i, invented(i, 30).replace(" ", f"{i} ")) for i in range(12)],
+                                  "item_id long, text string")
+    docs = spark.range(60_000).withColumnRenamed("id", "doc_id").join(
+        items.selectExpr("item_id * 5000 as doc_id", "text as leak"), "doc_id", "left") \
+        .selectExpr("doc_id", "concat_ws(' ', 'a text about', doc_id, leak) as text")
+    found = leaks.leaked_items(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(5000 * i, i) for i in range(12)}
+
+
 def test_language_of_held_out_texts(spark):
     rows = [(i, invented(i, 40, "abcde" if i % 2 else "stuvw"), "ab" if i % 2 else "st") for i in range(80)]
     network = language.train_on(spark.createDataFrame(rows[:40], DOCS + ", lang string"))
