@@ -1,7 +1,7 @@
 """Vectorised words and word hashes of Arrow text columns.
 
 A word is a maximal run of characters other than the six ASCII white-space
-characters; A to Z count as a to z. Texts are handled as bytes: the separators
+characters; unless asked otherwise, A to Z count as a to z. Texts are handled as bytes: the separators
 and the letters A to Z are single bytes that occur in no other character.
 """
 
@@ -16,7 +16,8 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20150308)
-_LETTER = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_EXACT = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LETTER = _EXACT.copy()
 _LETTER[65:91] = _LETTER[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -91,11 +92,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, bare: bool = False) -> Words:
+def runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive word hashes."""
+    if len(hashes) < size:
+        return np.zeros(0, np.uint64)
+    up, down = _powers(len(hashes))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[:len(hashes)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[:len(hashes) - size + 1], size)
+
+
+def split_words(texts: pa.Array, bare: bool = False, fold: bool = True) -> Words:
     """Words of a :func:`plain` column with a 64-bit hash each.
 
     Words are separated by white space or, if ``bare``, by any ASCII character that
-    is neither letter nor digit.
+    is neither letter nor digit. With ``fold``, A to Z count as a to z.
     """
     data, offsets = text_bytes(texts)
     if not len(data):
@@ -111,6 +122,6 @@ def split_words(texts: pa.Array, bare: bool = False) -> Words:
     ends = np.flatnonzero(edge[1:] & ~space) + 1
     up, down = _powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTER[data] * up[:len(data)], out=sums[1:])
+    np.cumsum((_LETTER if fold else _EXACT)[data] * up[:len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
