@@ -2,17 +2,26 @@
 
     python -m daybook daily_sales_summary /data/tables --day 2015-03-08
     python -m daybook sales_summary_backfill /data/tables --start 2015-01-01 --end 2015-06-30
+    python -m daybook sql /data/tables --sql "SELECT count(*) FROM shop_orders" --size 10
+    python -m daybook sql /data/tables --async true --job-id orders --ttl 86400 --store /data/store --sql "..."
+    python -m daybook snapshot --url jdbc:mysql://host/shop --tables orders,users --store /data/dumps --user reader
     python -m daybook list
 
 The job's result is shown (``--show N`` rows) or written as Parquet to
 ``--output``.  Jobs that keep tables write them below ``--store`` or, when it
 is not given, below the session's ``spark.checkpoint.dir``.
+
+``sql`` runs one statement over the tables: it prints the first rows as JSON, or with
+``--async true`` keeps the whole result under a job id. ``snapshot`` copies relational
+tables into text dumps, the password being read from DAYBOOK_JDBC_PASSWORD. Both end with
+status 1 if they fail.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 from daybook.plans import adhoc, analytics, backfill, daily, dumps, models, reports, snapshots
@@ -30,6 +39,35 @@ def jobs() -> dict:
     return found
 
 
+def _sql(args: argparse.Namespace) -> int:
+    """Run one statement and print its answer."""
+    from daybook.session import build_session, work_dir
+    from daybook.sinks.result_store import ResultStore, RunLog
+    from daybook.sources.tables import register_views
+
+    spark = build_session(args.master, "daybook-sql")
+    register_views(spark, args.tables_dir, adhoc.CATALOG_TABLES)
+    store = args.store or work_dir(spark, "sql")
+    reply = adhoc.sql_command(spark, ResultStore(spark, f"{store}/results"), RunLog(spark, f"{store}/runs"), args.sql,
+                              args.size, args.asynchronous, args.job_id, args.ttl)
+    print(reply.text, file=sys.stdout if reply.ok else sys.stderr)
+    return 0 if reply.ok else 1
+
+
+def _snapshot(args: argparse.Namespace) -> int:
+    """Copy relational tables into text dumps."""
+    from daybook.session import build_session
+
+    login = {"user": args.user, "password": os.environ.get("DAYBOOK_JDBC_PASSWORD"), "driver": args.driver}
+    try:
+        snapshots.snapshot_database(build_session(args.master, "daybook-snapshot"), args.url, args.tables.split(","),
+                                    args.store, {k: v for k, v in login.items() if v}, args.slices)
+    except snapshots.SnapshotError as exc:
+        print(exc, file=sys.stderr)
+        return 1
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m daybook", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
@@ -42,6 +80,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--store", help="folder for the job's tables")
     parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
+    sql = parser.add_argument_group("sql")
+    sql.add_argument("--sql", help="one Spark SQL statement")
+    sql.add_argument("--size", help="rows of a preview (200)")
+    sql.add_argument("--async", dest="asynchronous", default="false", help="anything but 'false' stores the result")
+    sql.add_argument("--job-id", help="name of a stored result")
+    sql.add_argument("--ttl", help="seconds that stored rows live (2592000)")
+    copy = parser.add_argument_group("snapshot")
+    copy.add_argument("--url", help="JDBC address of the database")
+    copy.add_argument("--tables", help="tables to copy, separated by commas; name:column splits a table by that column")
+    copy.add_argument("--user", help="database user")
+    copy.add_argument("--driver", help="class of the JDBC driver")
+    copy.add_argument("--slices", type=int, default=64, help="parallel reads for each table")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -49,6 +99,10 @@ def main(argv: list[str] | None = None) -> int:
         for name in sorted(available):
             print(name)
         return 0
+    if args.job == "sql" and args.tables_dir:
+        return _sql(args)
+    if args.job == "snapshot" and args.url and args.tables and args.store:
+        return _snapshot(args)
     if args.job not in available or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; try 'list'")
     fn = available[args.job]

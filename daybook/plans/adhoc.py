@@ -15,6 +15,7 @@ import json
 import logging
 import re
 import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,6 +116,15 @@ def _size(text) -> int:
     return int(text)
 
 
+def _ttl(text) -> int:
+    """Seconds that stored rows live; the store keeps them as a 32-bit number."""
+    if text is None:
+        return DEFAULT_TTL
+    if not _INTEGER.fullmatch(text) or not -2**31 <= int(text) < 2**31:
+        raise ValueError(f"ttl is not an integer number of seconds: {text!r}")
+    return int(text)
+
+
 def _requests(requests: DataFrame, previews: bool) -> list:
     """The request rows of one kind, in submission order (a small control table)."""
     cond = F.col("async").isNull() | (F.col("async") == "false")
@@ -165,34 +175,38 @@ def store_result(spark: SparkSession, store: ResultStore, job_id: str, sql: str,
         raise StoredQueryError(message) from exc
 
 
+def run_and_log(spark: SparkSession, store: ResultStore, log: RunLog, job_id: str, sql: str,
+                submitted_at: dt.datetime, ttl: int = DEFAULT_TTL) -> None:
+    """:func:`store_result`, followed at once by the run's line in the log, also if the statement fails."""
+    started, stat = time.monotonic(), -1
+    try:
+        store_result(spark, store, job_id, sql, submitted_at, ttl)
+        stat = 1
+    finally:
+        # Runs that finish in the same second are told apart by their exact time.
+        log.append([(job_id, dt.datetime.now().replace(microsecond=0), time.time_ns(),
+                     int(time.monotonic() - started), stat)])
+
+
 def process_stored_requests(spark: SparkSession, requests: DataFrame, store: ResultStore, log: RunLog) -> list[str]:
     """Process stored requests in submission order; returns the failures' messages.
 
-    Requests without job_id or sql, or with a non-integer ttl, are skipped.
+    Requests without job_id or sql, or whose ttl is no 32-bit integer, are skipped.
     Every processed request appends one run (1 success, -1 failure, whole
-    seconds taken) to the run log.
+    seconds taken) to the run log as soon as it ends.
     """
-    failures, runs, seq = [], [], 0
-    last_finished = None
+    failures = []
     for req in _requests(requests, previews=False):
-        ttl_text = req.ttl
-        if req.job_id is None or req.sql is None or (ttl_text is not None and not _INTEGER.fullmatch(ttl_text)):
+        try:
+            ttl = _ttl(req.ttl)
+        except ValueError:
+            continue
+        if req.job_id is None or req.sql is None:
             continue
-        ttl = DEFAULT_TTL if ttl_text is None else int(ttl_text)
-        started = time.monotonic()
-        stat = 1
         try:
-            store_result(spark, store, req.job_id, req.sql, req.submitted_at, ttl)
+            run_and_log(spark, store, log, req.job_id, req.sql, req.submitted_at, ttl)
         except StoredQueryError as exc:
-            stat = -1
             failures.append(f"{req.job_id}: {exc}")
-        finished = dt.datetime.now().replace(microsecond=0)
-        if last_finished is not None and finished < last_finished:
-            finished = last_finished
-        last_finished = finished
-        seq += 1
-        runs.append((req.job_id, finished, seq, int(time.monotonic() - started), stat))
-    log.append(runs)
     return failures
 
 
@@ -206,6 +220,60 @@ def _stored_batch(spark: SparkSession, tables_dir: str, root: str) -> tuple[Resu
     return store, log
 
 
+@dataclass(frozen=True)
+class Reply:
+    """What one SQL command answers; ``rows`` is None unless it is ``ok``."""
+
+    mode: str
+    ok: bool
+    rows: int | None
+    text: str
+
+
+def sql_command(spark: SparkSession, store: ResultStore, log: RunLog, sql: str | None = None, size: str | None = None,
+                asynchronous: str = "false", job_id: str | None = None, ttl: str | None = None,
+                submitted_at: dt.datetime | None = None) -> Reply:
+    """Run one SQL statement and show its first rows, or store its whole result.
+
+    ``asynchronous`` means a preview if it is ``false`` and a stored run otherwise; the other
+    parameters are taken as text, as a command line gives them. A preview answers with a JSON
+    array of at most ``size`` rows. A stored run replaces the rows of ``job_id`` for the day,
+    answers ``FINISH`` and leaves a line in the run log. An error becomes the answer.
+    """
+    mode = "preview" if asynchronous == "false" else "store"
+    submitted_at = submitted_at or dt.datetime.now().replace(microsecond=0)
+    try:
+        if sql is None:
+            raise ValueError("no sql statement given")
+        if mode == "preview":
+            limit = _size(size)
+            register_relative_dates(spark, submitted_at.date())
+            texts = preview(spark, sql, limit)
+            return Reply(mode, True, len(texts), "[" + ",".join(texts) + "]")
+        seconds = _ttl(ttl)
+        if job_id is None:
+            raise ValueError("a stored run needs a job_id")
+        run_and_log(spark, store, log, job_id, sql, submitted_at, seconds)
+        stored = store.read().where((F.col("job_id") == job_id) & (F.col("datetime") == submitted_at.date().isoformat()))
+        return Reply(mode, True, stored.count(), "FINISH")
+    except Exception as exc:  # the error is the command's answer
+        return Reply(mode, False, None, _error_text(exc))
+
+
+def run_sql_command_runs(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """One command for every logged request, in order of submission; returns their answers."""
+    root = store or work_dir(spark, "sql_command_runs")
+    register_views(spark, tables_dir, CATALOG_TABLES)
+    results, log = ResultStore(spark, f"{root}/results"), RunLog(spark, f"{root}/runs")
+    answers = []
+    for req in read_table(spark, tables_dir, "sql_requests").orderBy("submitted_at", "request_id").collect():
+        given = {"sql": req.sql, "size": req.size, "asynchronous": req["async"], "job_id": req.job_id, "ttl": req.ttl}
+        reply = sql_command(spark, results, log, submitted_at=req.submitted_at,
+                            **{name: value for name, value in given.items() if value is not None})
+        answers.append((req.request_id, reply.mode, reply.ok, reply.rows, reply.text))
+    return spark.createDataFrame(answers, "request_id long, mode string, ok boolean, rows long, reply string")
+
+
 def run_sql_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preview every preview request over the catalog tables, in the statements' own order."""
     register_views(spark, tables_dir, CATALOG_TABLES)
@@ -261,5 +329,5 @@ def run_stored_results_purge(spark: SparkSession, tables_dir: str, now: dt.datet
     root = store or work_dir(spark, "stored_results_purge")
     result_store = ResultStore(spark, f"{root}/results")
     result_store.load(read_table(spark, tables_dir, "stored_results"))
-    result_store.purge(now, f"{root}/_purge_stage")
+    result_store.purge(now)
     return result_store.read()

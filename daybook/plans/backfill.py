@@ -21,6 +21,7 @@ from daybook.plans.daily import sales_summary_job
 from daybook.sinks.quarantine import write_quarantine
 from daybook.session import checkpoint_root, work_dir
 from daybook.sinks import summary_tables as T
+from daybook.sinks import versions
 from daybook.sources import dumps as D
 from daybook.sources.tables import read_table
 
@@ -41,14 +42,10 @@ def _day_range(rows: DataFrame, start, end) -> tuple[dt.date, dt.date] | None:
 
 
 def _written_days(spark: SparkSession, path: str, schema) -> set[tuple[int, int]]:
-    """(year_month, day) partitions already in the table; empty when there is no table yet."""
-    try:
-        parts = spark.read.schema(schema).parquet(path).select("year_month", "day").distinct().collect()
-    except Exception as exc:  # no table yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    """(year_month, day) pairs already in the table; empty when there is no table yet."""
+    if versions.latest(spark, path) is None:
         return set()
-    return {(r.year_month, r.day) for r in parts}
+    return {tuple(r) for r in T.read_table(spark, path, schema, ["year_month", "day"]).distinct().collect()}
 
 
 def _chunks(start: dt.date, end: dt.date, size: int) -> list[tuple[dt.date, dt.date]]:
@@ -89,7 +86,7 @@ def _parsed_once(spark: SparkSession, lines: DataFrame, dump: D.Dump, fields: li
     parsed = D.parse_lines(lines, dump, fields)
     parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    write_quarantine(parsed, f"{store}/quarantine", dump.table)
+    write_quarantine(parsed, f"{store}/quarantine", dump.table, "backfill")
     return parsed
 
 
@@ -139,7 +136,7 @@ def user_growth_backfill_job(spark: SparkSession, user_lines: DataFrame, profile
 
 
 def rerun_sales_day(spark: SparkSession, item_lines: DataFrame, store: str, day) -> DataFrame:
-    """Recompute one day of an existing sales summary table; other days keep their files."""
+    """Recompute one day of an existing sales summary table; other days stay as they are."""
     sales_summary_job(spark, item_lines, day, store)
     return T.read_table(spark, f"{store}/sales_summary", T.SALES_SCHEMA, S.SALES_COLUMNS)
 

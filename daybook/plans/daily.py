@@ -19,12 +19,12 @@ from daybook.operators import summaries as S
 from daybook.plans.dumps import ingest_dump
 from daybook.session import work_dir
 from daybook.sinks import summary_tables as T
+from daybook.sinks import versions
 from daybook.sinks.quarantine import write_quarantine
 from daybook.sources import dumps as D
 from daybook.sources.tables import read_table
 
 
-
 def _day(day) -> dt.date:
     return yesterday() if day is None else to_day(day)
 
@@ -54,7 +54,7 @@ def sales_summary_job(spark: SparkSession, item_lines: DataFrame, day, store: st
             D.require_well_formed(parsed, D.ITEMS.table)
         elif on_malformed != "quarantine":
             raise ValueError(f"on_malformed must be 'quarantine' or 'fail', not {on_malformed!r}")
-        write_quarantine(parsed, f"{store}/quarantine", D.ITEMS.table)
+        write_quarantine(parsed, f"{store}/quarantine", D.ITEMS.table, "sales_summary")
         T.replace_day(S.sales_summary(D.well_formed(parsed), day), f"{store}/sales_summary", day)
     finally:
         parsed.unpersist()
@@ -69,7 +69,7 @@ def referral_summary_job(spark: SparkSession, referral_lines: DataFrame, day, st
     day = _day(day)
     parsed = _parse_for_day(referral_lines, D.REFERRALS, D.REFERRAL_SUMMARY_FIELDS, day)
     try:
-        write_quarantine(parsed, f"{store}/quarantine", D.REFERRALS.table)
+        write_quarantine(parsed, f"{store}/quarantine", D.REFERRALS.table, "referral_summary")
         T.replace_day(S.referral_summary(D.well_formed(parsed), day), f"{store}/referral_summary", day)
     finally:
         parsed.unpersist()
@@ -87,8 +87,8 @@ def user_growth_job(spark: SparkSession, user_lines: DataFrame, profile_lines: D
     profile_fields = D.USER_GROWTH_PROFILE_FIELDS if profile_key == "user_id" else D.PROFILE_ID_JOIN_FIELDS
     users = D.parse_lines(user_lines, D.USERS, D.USER_GROWTH_USER_FIELDS)
     profiles = D.parse_lines(profile_lines, D.PROFILES, profile_fields)
-    write_quarantine(users, f"{store}/quarantine", D.USERS.table)
-    write_quarantine(profiles, f"{store}/quarantine", D.PROFILES.table)
+    write_quarantine(users, f"{store}/quarantine", D.USERS.table, "user_growth")
+    write_quarantine(profiles, f"{store}/quarantine", D.PROFILES.table, "user_growth")
     pairs = S.user_pairs(D.well_formed(users), D.well_formed(profiles), profile_key)
     T.replace_day(S.user_growth(pairs, day), f"{store}/user_growth", day)
     return T.read_day(spark, f"{store}/user_growth", T.USER_GROWTH_SCHEMA, S.USER_GROWTH_COLUMNS, day)
@@ -154,7 +154,7 @@ def sales_summary_from_items(spark: SparkSession, items_path: str, day, store: s
     line counts here whenever it counts in the report from the dump.
     """
     day = _day(day)
-    items = spark.read.parquet(items_path).where(F.col("created_day") == F.lit(day))
+    items = versions.read(spark, items_path).where(F.col("created_day") == F.lit(day))
     T.replace_day(S.sales_summary(items, day), f"{store}/sales_summary", day)
     return T.read_day(spark, f"{store}/sales_summary", T.SALES_SCHEMA, S.SALES_COLUMNS, day)
 
@@ -169,7 +169,7 @@ def run_sales_summary_from_items(spark: SparkSession, tables_dir: str, day=None,
 def referral_summary_from_invitations(spark: SparkSession, invitations_path: str, day, store: str) -> DataFrame:
     """Referral summary of ``day`` from the day-partitioned typed invitation table (one folder read)."""
     day = _day(day)
-    rows = spark.read.parquet(invitations_path).where(F.col("created_day") == F.lit(day))
+    rows = versions.read(spark, invitations_path).where(F.col("created_day") == F.lit(day))
     T.replace_day(S.referral_summary(rows, day), f"{store}/referral_summary", day)
     return T.read_day(spark, f"{store}/referral_summary", T.REFERRAL_SCHEMA, S.REFERRAL_COLUMNS, day)
 
@@ -182,7 +182,7 @@ def user_growth_from_tables(spark: SparkSession, users_path: str, profiles_path:
     columns reach the join (column pruning on Parquet).
     """
     day = _day(day)
-    users = spark.read.parquet(users_path).select("id", "status", "created_at")
-    profiles = spark.read.parquet(profiles_path).select(profile_key, "channel")
+    users = versions.read(spark, users_path).select("id", "status", "created_at")
+    profiles = versions.read(spark, profiles_path).select(profile_key, "channel")
     T.replace_day(S.user_growth(S.user_pairs(users, profiles, profile_key), day), f"{store}/user_growth", day)
     return T.read_day(spark, f"{store}/user_growth", T.USER_GROWTH_SCHEMA, S.USER_GROWTH_COLUMNS, day)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators import records as R
 from daybook.session import work_dir
+from daybook.sinks import versions
 from daybook.sinks.keyed_table import upsert_by_key
 from daybook.sinks.layout import balanced_by_values
 from daybook.sinks.quarantine import write_quarantine
@@ -44,6 +45,8 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, table: str, store: str,
                 fields: list[D.Field] | None = None, name: str | None = None) -> DataFrame:
     """Parse a dump once into ``<store>/<name>`` (typed Parquet) and the quarantine.
 
+    The table is replaced as a whole: days that have left the dump leave it, too.
+
     ``fields`` defaults to the typed table's field set; a job that reads
     fewer fields passes its own, since well-formedness depends on them.
     Items and invitations are partitioned by the created day, so daily jobs
@@ -59,16 +62,16 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, table: str, store: str,
     parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_quarantine(parsed, f"{store}/quarantine", table)
+        write_quarantine(parsed, f"{store}/quarantine", table, f"ingest_{name}")
         typed = D.well_formed(parsed).select(*columns)
-        writer = typed.write.mode("overwrite")
         if table in DAY_PARTITIONED:
             typed = typed.withColumn("created_day", F.to_date("created_at"))
-            writer = balanced_by_values(typed, "created_day").write.mode("overwrite").partitionBy("created_day")
-        writer.parquet(f"{store}/{name}")
+            versions.replace(balanced_by_values(typed, "created_day"), f"{store}/{name}", "created_day")
+        else:
+            versions.replace(typed, f"{store}/{name}")
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{store}/{name}").select(*columns)
+    return versions.read(spark, f"{store}/{name}").select(*columns)
 
 
 def _run_ingest(spark: SparkSession, tables_dir: str, table: str, store: str | None) -> DataFrame:

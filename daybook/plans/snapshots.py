@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 from daybook.functions.dump_text import field, split_raw, valid_datetime, valid_integer
 from daybook.session import work_dir
 from daybook.sinks.dump_writer import render_lines, write_snapshot
+from daybook.sources.jdbc import read_table_jdbc
 from daybook.sources.tables import read_table
 
 # The catalog tables snapshotted for the daily reports (nested columns are left out).
@@ -47,6 +49,32 @@ def snapshot_tables(spark: SparkSession, sources: dict[str, DataFrame], root: st
     return out
 
 
+class SnapshotError(RuntimeError):
+    """Some tables could not be copied; their earlier snapshots are still the latest."""
+
+
+def snapshot_database(spark: SparkSession, url: str, tables: list[str], root: str, properties: dict[str, str],
+                      slices: int = 64, read: Callable[..., DataFrame] | None = None) -> list[str]:
+    """Copy relational tables into text dumps that the nightly reports read; returns their folders.
+
+    Each of ``tables`` is a name, followed by ``:column`` if another whole-number column than
+    ``id`` splits the table. Every slice is read and written by a task of its own, so no row
+    passes through the driver. A table that fails keeps its previous snapshot and stops no
+    other; :class:`SnapshotError` then names the failed ones.
+    """
+    taken_at, written, failures = dt.datetime.now(), [], []
+    for entry in tables:
+        table, _, column = entry.strip().partition(":")
+        try:
+            rows = read_table_jdbc(spark, url, table, properties, column or "id", slices, read=read)
+            written.append(write_snapshot(rows, root, table.rpartition(".")[2], taken_at))
+        except Exception as exc:  # told to the caller once the other tables are done
+            failures.append(f"{table}: {exc}")
+    if failures:
+        raise SnapshotError("snapshot failed for " + "; ".join(failures))
+    return written
+
+
 def read_lines_as(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Read dump lines back into ``schema``'s columns (field i is column i).
 

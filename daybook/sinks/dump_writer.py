@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.functions.dump_text import DATETIME_FORMAT, escape
+from daybook.sinks import versions
 
 _PLAIN = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
 _TIMES = (T.TimestampType, T.TimestampNTZType)
@@ -58,10 +59,7 @@ def read_latest_snapshot(spark, root: str, table: str) -> DataFrame:
 
     Only folder names are listed; earlier snapshots are not read.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}")
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "snapshot=*/_SUCCESS"))
-    if not done:
+    latest = versions.latest(spark, f"{root}/{table}", "snapshot")
+    if latest is None:
         raise FileNotFoundError(f"no finished snapshot of {table} below {root}")
-    latest = max(status.getPath().getParent().toString() for status in done)
     return spark.read.option("lineSep", "\n").text(latest).select(F.col("value").alias("line"))

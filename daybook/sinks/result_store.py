@@ -6,6 +6,7 @@ day is a static ``INSERT OVERWRITE ... PARTITION``, which clears the
 partition even when the new result is empty and leaves every other partition
 untouched.  Rows carry ``written_at`` and ``ttl``; readers see only rows whose
 lifetime has not run out, so purging expired rows never changes what they see.
+A purge writes the store's next version; until that is finished, the old one stays.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.sinks import versions
 from daybook.sinks.layout import by_partition_values
 
 STORE_COLUMNS = ["job_id", "datetime", "rowid", "result", "written_at", "ttl"]
@@ -54,16 +56,19 @@ class ResultStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.table = "daybook_results_" + hashlib.sha1(path.encode()).hexdigest()[:12]
+        folder = versions.latest(spark, path)
+        if folder is None:
+            folder = versions.replace(spark.createDataFrame([], STORE_SCHEMA), path, "job_id", "datetime")
+        self._open(folder)
+
+    def _open(self, folder: str) -> None:
+        spark = self.spark
+        self.table = "daybook_results_" + hashlib.sha1(folder.encode()).hexdigest()[:12]
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (rowid STRING, result STRING, written_at TIMESTAMP_NTZ, "
             f"ttl INT, job_id STRING, datetime STRING) USING parquet PARTITIONED BY (job_id, datetime) "
-            f"LOCATION {_literal(path)}")
-        try:
-            spark.sql(f"ALTER TABLE {self.table} RECOVER PARTITIONS")
-        except Exception as exc:  # a new store has no folder yet
-            if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
-                raise
+            f"LOCATION {_literal(folder)}")
+        spark.sql(f"ALTER TABLE {self.table} RECOVER PARTITIONS")
 
     def read(self) -> DataFrame:
         """Every stored row, expired ones included."""
@@ -74,15 +79,12 @@ class ResultStore:
 
     def load(self, rows: DataFrame) -> None:
         """Replace the (job_id, datetime) partitions present in ``rows`` with them."""
-        self._overwrite(rows, "dynamic")
-
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
         view = f"{self.table}_load"
         # One task per partition writes one file per (job, day).
         (by_partition_values(rows, "job_id", "datetime")
          .select("rowid", "result", "written_at", "ttl", "job_id", "datetime").createOrReplaceTempView(view))
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (job_id, datetime) SELECT * FROM {view}")
         finally:
@@ -100,20 +102,18 @@ class ResultStore:
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (job_id = {_literal(job_id)}, "
                        f"datetime = {_literal(day)}) SELECT * FROM {view}")
 
-    def purge(self, now: dt.datetime, stage: str) -> None:
-        """Rewrite the store so that it holds only rows alive at ``now``.
+    def purge(self, now: dt.datetime) -> None:
+        """Make a version of the store that holds only rows alive at ``now`` the current one.
 
-        Live rows are staged first (a table cannot be overwritten while it is
-        read), then one static overwrite replaces every partition with its
-        live rows in a single job; partitions without live rows disappear.
-        Nothing is written when no row has expired, so a second purge with the
-        same ``now`` changes nothing.
+        Whoever reads meanwhile sees the old version or the new one; a purge that
+        fails changes nothing. Nothing is written when no row has expired, so a
+        second purge with the same ``now`` changes nothing either.
         """
         rows = self.read()
         if alive(rows, now).count() == rows.count():
             return
-        alive(rows, now).write.mode("overwrite").parquet(stage)
-        self._overwrite(self.spark.read.schema(STORE_SCHEMA).parquet(stage), "static")
+        self._open(versions.replace(by_partition_values(alive(rows, now), "job_id", "datetime"), self.path,
+                                    "job_id", "datetime"))
 
 
 class RunLog:

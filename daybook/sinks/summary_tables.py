@@ -1,19 +1,20 @@
-"""Summary tables: Parquet partitioned by (year_month, day).
+"""Summary tables: a few rows for each day, in Parquet partitioned by month.
 
-Writing uses dynamic partition overwrite, so a rerun replaces exactly the days
-it produces and leaves every other day's files alone.  Reading a month names
-the ``year_month`` partition, so only that month's folders are listed.
+Replacing days writes the table's next version from the current one, which takes
+one small file a month. The stored days stay readable until that version is finished,
+also if the report fails. Reading a month names the ``year_month`` partition, so only
+that month's folder is read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.sinks.layout import by_partition_values
+from daybook.sinks import versions
 
 PARTITION_COLUMNS = ["year_month", "day"]
 
@@ -33,21 +34,39 @@ USER_GROWTH_SCHEMA = T.StructType([
     T.StructField("year_month", T.IntegerType()), T.StructField("day", T.IntegerType())])
 
 
+def _replace(rows: DataFrame, path: str) -> None:
+    # The whole table has a few rows a day, so a month is one file and one task.
+    versions.replace(rows.repartition("year_month"), path, "year_month")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame | None:
+    if versions.latest(rows.sparkSession, path) is None:
+        return None
+    return versions.read(rows.sparkSession, path, rows.schema).select(*rows.columns)
+
+
 def write_days(rows: DataFrame, path: str) -> None:
     """Upsert whole days: each (year_month, day) present in ``rows`` is replaced."""
-    (by_partition_values(rows, *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(path))
+    old = _stored(rows, path)
+    if old is not None:
+        both = old.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
+        of_day = Window.partitionBy(*PARTITION_COLUMNS)
+        rows = both.withColumn("_last", F.max("_new").over(of_day)).where("_new = _last").drop("_new", "_last")
+    _replace(rows, path)
 
 
 def replace_day(rows: DataFrame, path: str, day: dt.date) -> None:
-    """Replace one day's partition with ``rows``, which may be empty; other days stay."""
-    folder = f"{path}/year_month={day.year * 100 + day.month}/day={day.day}"
-    rows.drop(*PARTITION_COLUMNS).coalesce(1).write.mode("overwrite").parquet(folder)
+    """Replace one day with ``rows``, which may be empty; other days stay."""
+    old = _stored(rows, path)
+    if old is not None:
+        this = (F.col("year_month") == day.year * 100 + day.month) & (F.col("day") == day.day)
+        rows = old.where(~this).unionByName(rows)
+    _replace(rows, path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
     """The whole summary table with its declared types, columns in report order."""
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    return versions.read(spark, path, schema).select(*columns)
 
 
 def read_day(spark: SparkSession, path: str, schema: T.StructType, columns: list[str], day: dt.date) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from daybook.functions.dump_text import field, split_raw, valid_datetime, valid_integer
+from daybook.sinks import versions
 
 # Field kinds: "long" and "int" are required integers, "long_or_null" is an
 # integer that may be \N, "text" is any value, "datetime" is NULL or a real
@@ -175,11 +176,12 @@ def require_well_formed(parsed: DataFrame, dump: str) -> None:
 def read_text_dump(spark, path: str) -> DataFrame:
     """Lines of a text dump folder as ``(line_no, line)``, numbered from 1 over its files by name.
 
-    A line ends at a line feed only. Lines are counted per file split first;
+    A folder of snapshots stands for its latest finished one. A line ends at a line feed only. Lines are counted per file split first;
     that table has one row per split, so it is small beside the text.
     """
     split = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
-    text = spark.read.option("lineSep", "\n").text(path).select(
+    folder = versions.latest(spark, path, "snapshot") or path
+    text = spark.read.option("lineSep", "\n").text(folder).select(
         "value", *split, F.monotonically_increasing_id().alias("at"))
     counted = text.groupBy("file", "start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
     earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)

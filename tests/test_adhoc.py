@@ -88,9 +88,9 @@ def test_store_error_row_and_expiry(spark, scratch):
     assert row.rowid == "1" and set(json.loads(row.result)) == {"error"} and row.ttl == 120
     assert alive(store.read(), when + dt.timedelta(seconds=119)).count() == 1
     assert alive(store.read(), when + dt.timedelta(seconds=120)).count() == 0
-    store.purge(when + dt.timedelta(seconds=120), f"{scratch}/stage1")
+    store.purge(when + dt.timedelta(seconds=120))
     assert store.read().count() == 0
-    store.purge(when + dt.timedelta(seconds=120), f"{scratch}/stage2")
+    store.purge(when + dt.timedelta(seconds=120))
     assert store.read().count() == 0
 
 

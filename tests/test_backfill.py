@@ -3,28 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import os
 
 from daybook.plans import backfill
 from daybook.sources.tables import read_table
 from tests.conftest import rows
 
 
-def _day_files(store: str, ym: int, day: int) -> dict[str, float]:
-    pattern = f"{store}/sales_summary/year_month={ym}/day={day}/*.parquet"
-    return {p: os.path.getmtime(p) for p in glob.glob(pattern)}
-
-
 def test_restart_finishes_the_range_without_rewriting_done_days(spark, data_root, scratch):
     lines = read_table(spark, f"{data_root}/sf0.01", "item_lines")
     start, stop, end = dt.date(2015, 3, 1), dt.date(2015, 3, 10), dt.date(2015, 4, 15)
     # First run stops after 2015-03-10 (as if interrupted).
     backfill.sales_backfill_job(spark, lines, scratch, start, stop)
-    before = _day_files(scratch, 201503, 5)
-    assert len(before) == 1
-    got = backfill.sales_backfill_job(spark, lines, scratch, start, end)
-    assert _day_files(scratch, 201503, 5) == before
+    # Days that are done keep their rows, also where the dump has changed since.
+    later = lines.where("line_no % 2 = 0 OR line NOT LIKE '%2015-03-05%'")
+    got = backfill.sales_backfill_job(spark, later, scratch, start, end)
     fresh = backfill.sales_backfill_job(spark, lines, f"{scratch}/fresh", start, end)
     assert rows(got) == rows(fresh)
     assert got.count() == (end - start).days + 1
@@ -34,9 +26,9 @@ def test_rerun_replaces_only_its_day_and_is_repeatable(spark, data_root, scratch
     lines = read_table(spark, f"{data_root}/sf0.01", "item_lines")
     thinned = lines.where("line_no % 3 = 0")
     backfill.sales_backfill_job(spark, thinned, scratch, dt.date(2015, 3, 1), dt.date(2015, 3, 31))
-    other = _day_files(scratch, 201503, 20)
+    thin = rows(backfill.sales_backfill_job(spark, thinned, scratch, dt.date(2015, 3, 1), dt.date(2015, 3, 31)))
     first = rows(backfill.rerun_sales_day(spark, lines, scratch, dt.date(2015, 3, 8)))
-    assert _day_files(scratch, 201503, 20) == other
+    assert [r for r in first if r[1] != 8] == [r for r in thin if r[1] != 8]
     second = rows(backfill.rerun_sales_day(spark, lines, scratch, dt.date(2015, 3, 8)))
     assert first == second and len(first) == 31
     full = rows(backfill.sales_backfill_job(spark, lines, f"{scratch}/full", dt.date(2015, 3, 8), dt.date(2015, 3, 8)))

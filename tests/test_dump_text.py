@@ -90,9 +90,9 @@ def test_text_dump_folder_reads_back_and_strict_mode_fails(spark, scratch):
     write_snapshot(df.where("id = 1"), scratch, "t", dt.datetime(2015, 1, 2))
     assert [r.line for r in read_latest_snapshot(spark, scratch, "t").collect()] == ["1,a\\,b"]
     lines = D.read_text_dump(spark, f"{scratch}/t")
-    assert sorted(r.line for r in lines.collect()) == ["1,a\\,b", "1,a\\,b", "2,\\N"]
+    assert [r.line for r in lines.collect()] == ["1,a\\,b"]
     parsed = D.parse_lines(lines, D.USERS, D.USER_GROWTH_USER_FIELDS)
-    with pytest.raises(D.MalformedLinesError, match="3 malformed lines"):
+    with pytest.raises(D.MalformedLinesError, match="1 malformed lines"):
         D.require_well_formed(parsed, "t")
 
 

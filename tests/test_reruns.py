@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from daybook.plans.daily import referral_summary_job
+from daybook.sinks.summary_tables import REFERRAL_SCHEMA, read_day
 
 LINES = "line_no long, line string"
 
@@ -22,4 +25,4 @@ def test_day_without_lines_and_clean_dump_clear_old_rows(spark, scratch):
     second = spark.createDataFrame([(1, referral(2, "2015-03-07 10:00:00"))], LINES)
     assert referral_summary_job(spark, second, "2015-03-08", scratch).count() == 0
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 0
-    assert spark.read.parquet(f"{scratch}/referral_summary").where("day = 7").count() == 1
+    assert read_day(spark, f"{scratch}/referral_summary", REFERRAL_SCHEMA, ["total"], dt.date(2015, 3, 7)).count() == 1
