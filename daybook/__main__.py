@@ -24,9 +24,9 @@ import inspect
 import os
 import sys
 
-from daybook.plans import adhoc, analytics, backfill, daily, dumps, models, reports, snapshots
+from daybook.plans import adhoc, analytics, backfill, customers, daily, dumps, models, reports, snapshots
 
-MODULES = (daily, dumps, analytics, backfill, adhoc, reports, snapshots, models)
+MODULES = (daily, dumps, analytics, customers, backfill, adhoc, reports, snapshots, models)
 
 
 def jobs() -> dict:

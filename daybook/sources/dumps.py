@@ -53,7 +53,8 @@ def _fields(*specs: tuple[str, int, str]) -> dict[str, Field]:
 ITEMS = Dump("item_lines", 22, _fields(
     ("id", 0, "long"), ("order_id", 1, "long"), ("buyer_id", 2, "long"), ("seller_id", 3, "long"),
     ("item_id", 4, "long"), ("item_name", 6, "text"), ("fee", 7, "long"), ("quantity", 15, "int"),
-    ("type", 16, "int"), ("status", 17, "int"), ("created_at", 21, "datetime")))
+    ("type", 16, "int"), ("status", 17, "int"), ("paid_at", 19, "text"), ("delivered_at", 20, "text"),
+    ("created_at", 21, "datetime")))
 USERS = Dump("user_lines", 8, _fields(
     ("id", 0, "long"), ("login", 1, "text"), ("email", 2, "text"), ("type", 5, "int"),
     ("status", 6, "int"), ("created_at", 7, "datetime")))
