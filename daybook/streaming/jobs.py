@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -90,23 +91,28 @@ def _sales_rows(partials: DataFrame) -> DataFrame:
         F.col("deal_order").cast("bigint").alias("deal_order"), F.col("deal_item").cast("bigint").alias("deal_item"))
 
 
+def _update_sales(rows: DataFrame, store: str, batch_id: int) -> None:
+    """Add a micro-batch's well-formed lines to the sales summary."""
+    spark = rows.sparkSession
+    partial = _order_partials(rows.where(F.col("created_at").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = _write_days(partial, f"{store}/order_partials", batch_id)
+    finally:
+        partial.unpersist()
+    if days:
+        ST.write_days(_sales_rows(_read_days(spark, f"{store}/order_partials", days)), f"{store}/sales_summary")
+
+
 def start_sales_summary(lines: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep ``<store>/sales_summary`` current while item lines stream in."""
-    spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = D.parse_lines(batch, D.ITEMS, D.SALES_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _quarantine_batch(parsed, f"{store}/quarantine", batch_id)
-            rows = D.well_formed(parsed).where(F.col("created_at").isNotNull())
-            partial = _order_partials(rows).persist(StorageLevel.MEMORY_AND_DISK)
-            days = _write_days(partial, f"{store}/order_partials", batch_id)
-            partial.unpersist()
+            _update_sales(D.well_formed(parsed), store, batch_id)
         finally:
             parsed.unpersist()
-        if not days:
-            return
-        ST.write_days(_sales_rows(_read_days(spark, f"{store}/order_partials", days)), f"{store}/sales_summary")
 
     return _start(lines, handle, checkpoint, trigger)
 
@@ -170,6 +176,37 @@ def start_item_ingest(lines: DataFrame, store: str, checkpoint: str, trigger: di
     return _start(lines, handle, checkpoint, trigger)
 
 
+def start_item_tables(lines: DataFrame, store: str, checkpoint: str, trigger: dict | None = None,
+                      written: Callable[[int, str], None] | None = None) -> StreamingQuery:
+    """Feed the item table, the quarantine and the sales summary below ``store`` from one stream.
+
+    Each step of a batch replaces what an earlier attempt at the same batch wrote, so a
+    stream that stops anywhere goes on from its checkpoint without losing or repeating a
+    line. ``written`` is called with the batch and the table after each step.
+    """
+    told = written or (lambda batch_id, table: None)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            parsed = D.parse_lines(batch, D.ITEMS, D.ITEM_TABLE_FIELDS)
+            _write_batch(D.well_formed(parsed).select(*ITEM_COLUMNS), f"{store}/items", batch_id)
+            told(batch_id, "items")
+            _quarantine_batch(parsed, f"{store}/quarantine", batch_id)
+            told(batch_id, "quarantine")
+            # The summary reads fewer fields, so it counts some lines that the item table rejects.
+            _update_sales(D.read_dump(batch, D.ITEMS, D.SALES_FIELDS), store, batch_id)
+            told(batch_id, "summary")
+        finally:
+            batch.unpersist()
+
+    return _start(lines, handle, checkpoint, trigger)
+
+
+def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema("line_no long, line string, reason string").parquet(f"{store}/quarantine")
+
+
 def read_items(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/items").select(*ITEM_COLUMNS)
 
