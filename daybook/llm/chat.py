@@ -43,27 +43,39 @@ def unescape(text: str) -> str:
 
 @dataclass
 class Flattener:
-    """Visits the parts of one message in order and collects text and attachments."""
+    """Visits the parts of one message in order and collects text and attachments.
+
+    Texts that follow each other are escaped as one, so that no control string can be put
+    together from their ends.
+    """
 
     pieces: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
+    texts: list[str] = field(default_factory=list)
 
     def visit(self, part: dict | None) -> None:
         if part is None:
             return
         kind = part["type"] or "text"
         if kind == "text":
-            self.pieces.append(escape(part["text"] or ""))
+            self.texts.append(part["text"] or "")
         elif kind in TOKENS_PER_UNIT:
             self.attach(kind, part)
         else:
             raise ValueError(f"unknown content part: {kind}")
 
+    def body(self) -> str:
+        """Everything visited so far."""
+        self.pieces.append(escape("".join(self.texts)))
+        self.texts.clear()
+        return "".join(self.pieces)
+
     def attach(self, kind: str, part: dict) -> None:
         number = len(self.attachments)
         tokens = max(1, round((part["amount"] or 0) * TOKENS_PER_UNIT[kind]))
         self.attachments.append({"number": number, "type": kind, "ref": part["ref"], "tokens": tokens})
-        self.pieces.append(f"<|{kind}:{number}|>")
+        self.pieces += [escape("".join(self.texts)), f"<|{kind}:{number}|>"]
+        self.texts.clear()
 
 
 def text_part(text: Column) -> Column:
@@ -80,7 +92,7 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flat = Flattener()
             for part in parts or ():
                 flat.visit(part)
-            head, body = f"{BEGIN}{escape(role or '')}<|text|>", "".join(flat.pieces)
+            head, body = f"{BEGIN}{escape(role or '')}<|text|>", flat.body()
             learned = len(body) if role == "assistant" else 0
             rows.append({"formatted": head + body + END, "loss_start": len(head), "loss_end": len(head) + learned,
                          "attachments": flat.attachments,

@@ -22,13 +22,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.sources.tables import read_table
 
 from .components import components
-from .tables import stored
+from .tables import small, stored
 from .words import mix, plain, slices, split_words
 
 #: Columns multiplied at a time, and n-grams and documents held by one tile. The memory
@@ -131,7 +131,22 @@ class ColumnBlocks:
         return np.concatenate(docs), np.concatenate(keys)
 
 
-def _describe(n: int, percent: int):
+def _describe(n: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = plain(batch["text"])
+            for a, b in slices(texts):
+                grams, bounds = gram_sets(texts.slice(a, b - a), n)
+                yield pa.RecordBatch.from_arrays([
+                    batch["doc_id"].slice(a, b - a), pa.array(np.diff(bounds)),
+                    pa.array(_sums(mix(grams, 1), bounds).view(np.int64)),
+                    pa.array(_sums(mix(grams, 2), bounds).view(np.int64)),
+                ], ["doc_id", "n_shingles", "set_a", "set_b"])
+
+    return run
+
+
+def _keys(n: int, percent: int):
     blocks = ColumnBlocks(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,11 +158,9 @@ def _describe(n: int, percent: int):
                 order = np.argsort(doc, kind="stable")
                 ends = np.searchsorted(doc[order], np.arange(b - a + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(a, b - a), pa.array(np.diff(bounds)),
-                    pa.array(_sums(mix(grams, 1), bounds).view(np.int64)),
-                    pa.array(_sums(mix(grams, 2), bounds).view(np.int64)),
+                    batch["doc_id"].slice(a, b - a), pa.array(_sums(mix(grams, 1), bounds).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(key[order].view(np.int64))),
-                ], ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
+                ], ["doc_id", "set_a", "keys"])
 
     return run
 
@@ -245,25 +258,28 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     A text with fewer than ``n`` words has one n-gram, the whole sequence. A
     null text or one without words has none and is linked with nothing. Rows
     with the same ``doc_id`` are one document for the links; a row without a
-    ``doc_id`` gets no component. The comparison is exact at any similarity of
-    at least one half.
+    ``doc_id`` gets no component. The comparison is exact.
+
+    ``percent`` must be 77 or more: sizes are divided into classes that grow by 30 %, and
+    only sets of the same class or of neighbouring ones meet.
     """
-    if not 50 <= percent <= 100:
-        raise ValueError("percent must lie between 50 and 100")
+    if not 77 <= percent <= 100:
+        raise ValueError("percent must lie between 77 and 100")
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = stored(slim.mapInArrow(
-        _describe(n, percent),
-        "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"), "ngram-sets")
+    sets = stored(slim.mapInArrow(_describe(n), "doc_id long, n_shingles long, set_a long, set_b long"), "ngram-sets")
     same = ["n_shingles", "set_a", "set_b"]
     classes = sets.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class_id"))
-    rows = sets.join(classes, same).where("doc_id = class_id")
-    meets = rows.select("class_id", F.explode("keys").alias("key"))
-    first = meets.groupBy("key").agg(F.min("class_id").alias("first_id"))
-    ties = meets.join(first, "key").where("class_id <> first_id").select("class_id", "first_id").distinct()
+    # Keys are many, so they travel once, and those of exact copies not at all.
+    copied = stored(sets.join(classes, same).where("doc_id <> class_id").select("doc_id", "set_a").distinct(), "copies")
+    keyed = slim.where("doc_id IS NOT NULL").mapInArrow(_keys(n, percent), "doc_id long, set_a long, keys array<long>")
+    meets = keyed.join(small(copied), ["doc_id", "set_a"], "left_anti").select("doc_id", F.explode("keys").alias("key"))
+    by_key = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    ties = meets.select("doc_id", F.first("doc_id").over(by_key).alias("first_id")) \
+        .where("doc_id <> first_id").distinct()
     hoods = components(ties).select(F.col("node").alias("doc_id"), F.col("component").alias("hood"))
     sizes = sets.select("doc_id", "n_shingles").where("n_shingles > 0").dropDuplicates(["doc_id"])
     tiles = stored(_tiles(hoods.join(sizes, "doc_id")), "tiles")
-    links = slim.join(tiles, "doc_id").groupBy("hood", "tile") \
+    links = slim.join(small(tiles), "doc_id").groupBy("hood", "tile") \
         .applyInPandas(_tile_links(n, percent), "a long, b long")
     found = components(links)
     copies = sets.join(classes, same, "left")

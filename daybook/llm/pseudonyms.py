@@ -9,6 +9,8 @@ the key can reverse the mapping. All of it is built from Spark SQL functions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from daybook.sources.tables import read_table
 ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"(?:\(\d{3}\) ?|(?<![\d-])\d{3}-)\d{3}-\d{4}(?![\d-])"
+COUNTRY = r"(?<![\d.+-])(?:\+1[ .-]?|1[ .-])"
+PHONE = (rf"(?:(?:{COUNTRY}|(?<![\d.+-]))\d{{3}}[ .-]|(?:{COUNTRY})?\(\d{{3}}\) ?)\d{{3}}[ .-]\d{{4}}(?![\d-]|\.\d)"
+         r"|(?<![\dA-Za-z.,_/=+-])(?:\+1)?[2-9]\d{2}[2-9]\d{6}(?![\dA-Za-z_/-]|[.,]\d)")
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
 DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4})(?![\d-]|\.\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
@@ -89,7 +93,17 @@ def _replacement(secret: str, sign: int) -> str:
     card = _let("d", digits, f"if({_checksum('d')} % 10 <> 0, m, " + _let(
         "h", f"concat(left(d, 1), {inner})",
         _refill("m", f"concat(h, (10 - {_checksum(padded)} % 10) % 10)")) + ")")
-    phone = _let("d", f"lpad({_number(secret, 'phone', digits, 100000, 100000, sign)}, 10, '0')", _refill("m", "d"))
+    # Area codes and exchanges from 200 on are in use; each side of these borders is permuted by itself.
+    line = "n % 10000"
+    phone = _let("n", f"cast(right({digits}, 10) as bigint)", _let("x", (
+        f"case when n < 2000000000 then {_number(secret, 'phone', 'n', 40000, 50000, sign)} "
+        f"when n div 10000 % 1000 < 200 then " + _let("y", _number(
+            secret, "exchange", f"((n div 10000000 - 200) * 200 + n div 10000 % 1000) * 10000 + {line}", 40000, 40000, sign),
+            "((y div 2000000 + 200) * 1000 + y div 10000 % 200) * 10000 + y % 10000") + " else " + _let("y", _number(
+                secret, "line", f"((n div 10000000 - 200) * 800 + n div 10000 % 1000 - 200) * 10000 + {line}",
+                80000, 80000, sign),
+                "((y div 8000000 + 200) * 1000 + y div 10000 % 800 + 200) * 10000 + y % 10000") + " end"),
+        _refill("m", f"concat(left({digits}, length({digits}) - 10), lpad(x, 10, '0'))")))
     area = "cast(left(m, 3) as bigint)"
     social = _let("x", _number(
         secret, "social", f"(({area} - if({area} > 666, 2, 1)) * 99 + cast(substr(m, 5, 2) as bigint) - 1) * 9999"
@@ -120,12 +134,14 @@ def pseudonymised(text: str, secret: str, reverse: bool = False) -> Column:
     """The text in column ``text`` with every personal value replaced.
 
     Replaced are payment card numbers with a valid checksum, ten-digit phone numbers
-    (any area code), social security numbers, IPv4 addresses, dates (``yyyy-MM-dd`` and
+    in groups (any area code, with or without +1) or in a row (area code and exchange from 200 on), social security numbers, IPv4 addresses, dates (``yyyy-MM-dd`` and
     ``dd.MM.yyyy``; they stay in their century), the name part of e-mail addresses,
     and credentials. Anything that fails its check stays as it is. A null text
     stays null, and a text without such values is returned unchanged.
-    ``reverse`` restores texts made with the same ``secret``.
+    ``reverse`` restores texts made with the same ``secret``, which must not be empty.
     """
+    if not secret:
+        raise ValueError("pseudonyms need a secret")
     text = f"`{text}`"
     matches = f"regexp_extract_all({text}, {_text(ANY)}, 0)"
     swapped = f"transform(found, m -> {_replacement(secret, -1 if reverse else 1)})"
@@ -140,8 +156,12 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     return docs.withColumn("text", pseudonymised("text", secret))
 
 
-def run_pseudonymise(spark: SparkSession, tables_dir: str, secret: str = "set a secret of your own") -> DataFrame:
-    """All documents with personal values replaced by pseudonyms, and whether the text changed."""
+def run_pseudonymise(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """All documents with personal values replaced by pseudonyms, and whether the text changed.
+
+    Without a ``secret`` one is drawn for this run and kept nowhere, so nobody can reverse it.
+    """
+    secret = secret or secrets.token_hex(32)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.col("text").alias("original"))
     return docs.withColumn("text", pseudonymised("original", secret)) \
         .select("doc_id", "text", (~F.col("text").eqNullSafe(F.col("original"))).alias("changed"))

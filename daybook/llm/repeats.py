@@ -24,14 +24,12 @@ from pyspark.sql import functions as F
 
 from daybook.sources.tables import read_table
 
-from .tables import stored
+from .tables import small, stored
 from .words import plain, runs, slices, split_words
 
 WINDOW = 20
 #: Words of the short runs that windows are filed under.
 ANCHOR = 8
-#: Up to this many documents or paths are sent to all executors (tens of MB); more are joined by shuffling.
-BROADCAST_ROWS = 1 << 20
 #: Stands for a null doc_id inside; it sorts before all others.
 NO_ID = -2**63
 
@@ -113,10 +111,6 @@ def _paths(edges: DataFrame) -> DataFrame:
         .select("edge", "last", "length", F.struct("doc", "at").alias("source"))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text")
 
@@ -137,11 +131,11 @@ def _spans(docs: DataFrame, described: DataFrame, window: int) -> DataFrame:
         .where("n = 1").groupBy("doc").agg(F.collect_list("piece").alias("lone"))
     open_docs = stored(texts.select("doc", F.size("anchors").alias("pieces")).join(lone, "doc", "left")
                        .where("pieces > coalesce(size(lone), 0)").select("doc", "lone"), "open-documents")
-    own = _keyed(docs).join(_small(open_docs.select("doc").distinct()), "doc", "left_semi")
+    own = _keyed(docs).join(small(open_docs.select("doc").distinct()), "doc", "left_semi")
     edges = own.join(open_docs, "doc").mapInArrow(
         _edges(window), "edge long, doc long, at int, before int, after int")
     paths = stored(_paths(edges), "paths")
-    places = edges.select("edge", "doc", "at").join(_small(paths), "edge")
+    places = edges.select("edge", "doc", "at").join(small(paths), "edge")
     return places.where(F.struct("doc", "at") != F.col("source")).select("doc", "at", "length", "last", "source")
 
 
@@ -206,7 +200,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     described = _described(docs, window)
     spans = stored(_spans(docs, described, window).groupBy("doc").agg(
         F.collect_list(F.struct("at", "length", "last")).alias("spans")), "repeated-spans")
-    texts = _keyed(docs).join(_small(spans.select("doc")), "doc", "left_semi").join(spans, "doc")
+    texts = _keyed(docs).join(small(spans.select("doc")), "doc", "left_semi").join(spans, "doc")
     cut = texts.mapInArrow(_cut(window), "doc long, n_removed long, kept string").dropDuplicates(["doc"])
     gone = F.col("copy") & (F.col("n_words") >= window)
     return described.join(cut, "doc", "left").select(

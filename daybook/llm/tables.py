@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.session import work_dir
 
+#: Tables of up to this many short rows are sent to all executors (tens of MB); more are joined by shuffling.
+BROADCAST_ROWS = 1 << 20
+
+
+def small(df: DataFrame) -> DataFrame:
+    """``df``, marked to be sent to all executors if counting shows that it is small enough."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
