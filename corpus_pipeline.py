@@ -7,6 +7,7 @@ stage before it kept. All but the last return the columns they were given.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,12 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal numbers, dates and addresses by pseudonyms."""
-    secret = spark.conf.get("spark.daybook.pseudonymSecret", "set a secret of your own")
+    """Replace personal numbers, dates and addresses by pseudonyms.
+
+    Set ``spark.daybook.pseudonymSecret`` to reverse them later or to link several runs. Without
+    it a secret is drawn for this run and kept nowhere.
+    """
+    secret = spark.conf.get("spark.daybook.pseudonymSecret", None) or secrets.token_hex(32)
     changed = pseudonyms.pseudonymise(docs, secret)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
