@@ -97,12 +97,11 @@ def _segment(doc_ids, lengths, terms, times, size, columns, rarity, n_docs, n_al
     most = np.zeros((len(size), columns), np.uint8)
     most[doc, terms] = -(-share // STEP)
     summaries = np.zeros((len(first), columns), np.uint8)
-    for low in range(0, len(first), 64):
-        cut = first[low:low + 64]
-        end = first[low + 64] if low + 64 < len(first) else len(order)
-        summaries[low:low + 64] = np.maximum.reduceat(most[doc[order[cut[0]:end]]], cut - cut[0], axis=0)
-    return [doc_ids, size.astype(np.int32), terms.astype(np.int32), share.astype(np.int32), doc[order].astype(np.int32),
-            first.astype(np.int32), listed[first].astype(np.int32), summaries.tobytes()]
+    members = doc[order]
+    for i, (a, b) in enumerate(zip(first.tolist(), [*first[1:].tolist(), len(order)])):
+        most[members[a:b]].max(axis=0, out=summaries[i])
+    return [doc_ids, size.astype(np.int32), terms.astype(np.int32), share.astype(np.int32), members.astype(np.int32),
+            first.astype(np.int32), listed[first].astype(np.int32), pa.compress(summaries, "zstd", asbytes=True)]
 
 
 _INDEX = "sizes array<int>, terms array<int>, shares array<int>, listed array<int>, blocks array<int>, " \
@@ -162,7 +161,8 @@ def _search(queries: list[Query], rarity: np.ndarray, k: int, kind: pa.DataType)
                 doc_ids = part["doc_ids"].flatten()
                 shares = np.zeros((len(size), len(rarity)), np.int32)
                 shares[np.repeat(np.arange(len(size)), size), terms] = values
-                summaries = np.frombuffer(part["summaries"][0].as_py(), np.uint8).reshape(-1, len(rarity))
+                summaries = np.frombuffer(pa.decompress(
+                    part["summaries"][0].as_buffer(), len(blocks) * len(rarity), "zstd"), np.uint8).reshape(-1, len(rarity))
                 bounds = np.append(blocks, len(listed))
                 for number, query in enumerate(queries):
                     docs, score = best_of_segment(query, rarity, shares, listed, bounds, block_terms, summaries, k)
