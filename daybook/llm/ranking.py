@@ -176,6 +176,17 @@ def _search(queries: list[Query], rarity: np.ndarray, k: int, kind: pa.DataType)
     return run
 
 
+def _one_by_one(found: DataFrame) -> DataFrame:
+    """Write ``found`` down while its tasks take one segment at a time: a segment has 10 MB or more."""
+    conf, batch = found.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(batch)
+    conf.set(batch, "1")
+    try:
+        return stored(found, "segment-results")
+    finally:
+        conf.set(batch, before)
+
+
 def _ranked(docs: DataFrame, items: list[tuple], k: int) -> DataFrame:
     spark, kind = docs.sparkSession, dict(docs.dtypes)["doc_id"]
     vocabulary: dict[int, int] = {}
@@ -190,7 +201,7 @@ def _ranked(docs: DataFrame, items: list[tuple], k: int) -> DataFrame:
     arrow = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
     index = stored(counted.where(F.size("terms") > 0).mapInArrow(
         _index(rarity, n_docs, n_all, arrow), f"doc_ids array<{kind}>, {_INDEX}"), "search-index")
-    found = index.mapInArrow(_search(queries, rarity, k, arrow), f"query int, doc_id {kind}, score long")
+    found = _one_by_one(index.mapInArrow(_search(queries, rarity, k, arrow), f"query int, doc_id {kind}, score long"))
     by_score = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
 
