@@ -28,7 +28,7 @@ from daybook.sources.tables import read_table
 from .tables import stored
 from .words import plain, slices, split_words
 
-SEGMENT_DOCS = 4096
+SEGMENT_DOCS = 2048
 BLOCK_DOCS = 128
 #: Queries searched at a time; their distinct terms are the columns of an index.
 QUERIES = 500
@@ -177,7 +177,7 @@ def _search(queries: list[Query], rarity: np.ndarray, k: int, kind: pa.DataType)
 
 
 def _one_by_one(found: DataFrame) -> DataFrame:
-    """Write ``found`` down while its tasks take one segment at a time: a segment has 10 MB or more."""
+    """Write ``found`` down while its tasks take one segment at a time: a segment has several MB."""
     conf, batch = found.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = conf.get(batch)
     conf.set(batch, "1")
@@ -200,7 +200,8 @@ def _ranked(docs: DataFrame, items: list[tuple], k: int) -> DataFrame:
         rarity[term] = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1)))
     arrow = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
     index = stored(counted.where(F.size("terms") > 0).mapInArrow(
-        _index(rarity, n_docs, n_all, arrow), f"doc_ids array<{kind}>, {_INDEX}"), "search-index")
+        _index(rarity, n_docs, n_all, arrow), f"doc_ids array<{kind}>, {_INDEX}"), "search-index",
+                   **{"parquet.block.row.count.limit": "1"})  # segments are large, so they are read one by one
     found = _one_by_one(index.mapInArrow(_search(queries, rarity, k, arrow), f"query int, doc_id {kind}, score long"))
     by_score = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)

@@ -16,12 +16,12 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     The written table cuts the lineage: a lost executor costs the tasks it was
-    running, not the stages that led here.
+    running, not the stages that led here. ``options`` are those of the Parquet writer.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
