@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, tables_dir)`` and works on all documents that the
 stage before it kept. All but the last return the columns they were given.
+
+Documents are told apart by ``doc_id``: rows that repeat one are kept or dropped together,
+and a row without one is never dropped as a copy or a leak.
 """
 
 from __future__ import annotations
