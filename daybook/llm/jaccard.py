@@ -6,8 +6,8 @@ is computed only where it can matter:
 
 1. Documents with the same set of n-grams are one row of the matrix.
 2. The columns are split into blocks by n-gram hash. Two rows that are similar
-   enough differ in fewer n-grams than there are blocks, so they agree on a
-   whole block. Rows that agree on no block never meet.
+   enough differ in fewer n-grams than there are blocks, so they agree on several
+   whole blocks. Rows that agree with others on fewer blocks never meet.
 3. Rows tied by such agreements form neighbourhoods. Within a neighbourhood the
    product is accumulated one column block after another; a row leaves as soon
    as none of its pairs can still reach the overlap that the two sizes demand.
@@ -90,45 +90,40 @@ class ColumnBlocks:
         self.differ = 2 * (self.edges[1:] - 1) * (100 - percent) // (100 + percent)
         self.blocks = self.differ + 1 + -(-self.differ // 7)
 
-    def keys(self, grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(document, key)``: two similar documents with different sets share a key."""
+    def keys(self, grams: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For the own and the next class: documents, their keys, and how many keys each document has to share.
+
+        Two similar documents with different sets share at least that many in one of the classes.
+        """
         size = np.diff(bounds)
         level = np.searchsorted(self.edges, size, side="right") - 1
-        docs, keys = [], []
+        found = []
         for up in (0, 1):
             at = np.minimum(level + up, len(self.differ) - 1)
             takes = (size > 0) & (self.differ[at] > 0)
             if up:
                 takes &= 100 * size >= self.percent * self.edges[at]
-            d, k = self._keys(grams, bounds, size, at, takes)
-            docs.append(d)
-            keys.append(k)
-        return np.concatenate(docs), np.concatenate(keys)
+            found.append(self._keys(grams, size, at, takes))
+        return found
 
-    def _keys(self, grams, bounds, size, level, takes):
+    def _keys(self, grams, size, level, takes):
         doc = np.repeat(np.arange(len(size)), np.where(takes, size, 0))
         mine = grams[np.repeat(takes, size)]
         if not len(doc):
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.ones(len(size), np.int32)
         block = (mine >> np.uint64(32)) * self.blocks[level[doc]].astype(np.uint64) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (block[1:] != block[:-1])]))
         ends = np.append(first, len(doc))
         doc, block = doc[first], block[first]
         key = mix(_sums(mix(mine, 5), ends) + mix(block + (level[doc].astype(np.uint64) << np.uint64(40)), 6), 7)
-        # One of any differ + 1 blocks is shared. The largest ones tie the fewest unrelated documents;
-        # a document whose rule is stricter still meets the other on a block that both take.
-        count = np.diff(ends)
-        by_size = np.lexsort((-count, doc))
-        last = np.searchsorted(doc, np.arange(len(size))) + self.differ[level]
-        enough = last < np.searchsorted(doc, np.arange(len(size)), side="right")
-        least = np.where(enough, count[by_size[np.minimum(last, len(doc) - 1)]], 0)
-        keep = count >= least[doc]
-        docs, keys = [doc[keep]], [key[keep]]
-        for i in np.flatnonzero(takes & ~enough):  # these agree on empty blocks too
+        # At most ``differ`` blocks disagree, so the others that hold an n-gram are shared.
+        shared = np.bincount(doc, minlength=len(size)) - self.differ[level]
+        docs, keys = [doc], [key]
+        for i in np.flatnonzero(takes & (shared < 1)):  # these agree on empty blocks too
             empty = np.setdiff1d(np.arange(self.blocks[level[i]], dtype=np.uint64), block[doc == i])
             docs.append(np.full(len(empty), i))
             keys.append(mix(mix(empty + (np.uint64(level[i]) << np.uint64(40)), 6), 7))
-        return np.concatenate(docs), np.concatenate(keys)
+        return np.concatenate(docs), np.concatenate(keys), np.maximum(shared, 1).astype(np.int32)
 
 
 def _describe(n: int):
@@ -154,13 +149,14 @@ def _keys(n: int, percent: int):
             texts = plain(batch["text"])
             for a, b in slices(texts):
                 grams, bounds = gram_sets(texts.slice(a, b - a), n)
-                doc, key = blocks.keys(grams, bounds)
-                order = np.argsort(doc, kind="stable")
-                ends = np.searchsorted(doc[order], np.arange(b - a + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(a, b - a), pa.array(_sums(mix(grams, 1), bounds).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(key[order].view(np.int64))),
-                ], ["doc_id", "set_a", "keys"])
+                set_a = pa.array(_sums(mix(grams, 1), bounds).view(np.int64))
+                for doc, key, need in blocks.keys(grams, bounds):
+                    order = np.argsort(doc, kind="stable")
+                    ends = pa.array(np.searchsorted(doc[order], np.arange(b - a + 1)).astype(np.int32))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["doc_id"].slice(a, b - a), set_a, pa.array(need),
+                         pa.ListArray.from_arrays(ends, pa.array(key[order].view(np.int64)))],
+                        ["doc_id", "set_a", "need", "keys"])
 
     return run
 
@@ -271,10 +267,16 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     classes = sets.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class_id"))
     # Keys are many, so they travel once, and those of exact copies not at all.
     copied = stored(sets.join(classes, same).where("doc_id <> class_id").select("doc_id", "set_a").distinct(), "copies")
-    keyed = slim.where("doc_id IS NOT NULL").mapInArrow(_keys(n, percent), "doc_id long, set_a long, keys array<long>")
-    meets = keyed.join(small(copied), ["doc_id", "set_a"], "left_anti").select("doc_id", F.explode("keys").alias("key"))
-    by_key = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    ties = meets.select("doc_id", F.first("doc_id").over(by_key).alias("first_id")) \
+    keyed = slim.where("doc_id IS NOT NULL").mapInArrow(_keys(n, percent), "doc_id long, set_a long, need int, keys array<long>")
+    meets = keyed.join(small(copied), ["doc_id", "set_a"], "left_anti") \
+        .select("doc_id", "need", F.explode("keys").alias("key"))
+    by_key = Window.partitionBy("key").orderBy("doc_id")
+    others = F.coalesce(F.lag("doc_id").over(by_key), F.lead("doc_id").over(by_key))
+    shared = stored(meets.withColumn("other", others).where("other IS NOT NULL").drop("other"), "shared-keys")
+    # Documents that merely hold a common passage share a few keys by chance, but not as many as similar ones.
+    near = stored(shared.groupBy("doc_id", "need").count().where("count >= need").select("doc_id").distinct(), "near")
+    first = F.first("doc_id").over(by_key.rowsBetween(Window.unboundedPreceding, 0))
+    ties = shared.join(small(near), "doc_id", "left_semi").select("doc_id", first.alias("first_id")) \
         .where("doc_id <> first_id").distinct()
     hoods = components(ties).select(F.col("node").alias("doc_id"), F.col("component").alias("hood"))
     sizes = sets.select("doc_id", "n_shingles").where("n_shingles > 0").dropDuplicates(["doc_id"])
