@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.sources.tables import read_table
@@ -178,16 +178,20 @@ def identify(docs: DataFrame, network: Network) -> DataFrame:
 
 
 def train_on(docs: DataFrame, most: int = 4_000, chars: int = 1_000) -> Network:
-    """Train on up to ``most`` documents with ``text`` and ``lang``, chosen by a hash of their text.
+    """Train on up to ``most`` different texts of ``docs`` that have a ``lang``.
 
-    ``chars`` characters from within each are used. With no such document the only
-    language is ``und``.
+    All languages get the same number of texts, chosen by hash; what rare ones leave over goes
+    to the others. Only hashes are ranked, so nothing but the chosen texts reaches the driver.
+    ``chars`` characters from within each are used. With no such document the only language is ``und``.
     """
-    known = docs.where("lang is not null and length(text) > 0").select("text", "lang")
-    order = F.xxhash64("text", "lang")
-    start = F.pmod(order, F.greatest(F.length("text") - chars, F.lit(1))).cast("int") + 1
-    rows = known.select(order.alias("at"), "lang", F.substring("text", start, F.lit(chars)).alias("part")) \
-        .orderBy("at", "lang").limit(most).collect()
+    known = docs.where("lang is not null and length(text) > 0").select("text", "lang", F.xxhash64("text", "lang").alias("at"))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
+    chosen = known.select("lang", "at").distinct().withColumn("nth", nth).where(F.col("nth") <= most) \
+        .orderBy("nth", "at").limit(most).select("lang", "at")
+    start = F.pmod("at", F.greatest(F.length("text") - chars, F.lit(1))).cast("int") + 1
+    rows = known.join(F.broadcast(chosen), ["lang", "at"]).select(
+        "at", "lang", F.substring("text", start, F.lit(chars)).alias("part")).dropDuplicates(["at", "lang"]).collect()
+    rows.sort()
     if not rows:
         return Network.fresh(["und"])
     return train([r.part.encode() for r in rows], [r.lang for r in rows])
