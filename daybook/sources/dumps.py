@@ -93,7 +93,8 @@ REPORT_FIELDS = {
 }
 
 
-def _valid(value: Column, kind: str) -> Column:
+def is_valid(value: Column, kind: str) -> Column:
+    """Whether an unescaped field value is valid for its kind."""
     if kind == "long":
         return valid_integer(value, "bigint")
     if kind == "int":
@@ -127,7 +128,7 @@ def parse_lines(lines: DataFrame, dump: Dump, fields: list[Field], keep_line: bo
     values = raw.select(
         "line_no", "line", F.size("_raw").alias("_n"),
         *[field(F.col("_raw"), f.position).alias(f"_v_{f.name}") for f in fields])
-    checks = [_valid(F.col(f"_v_{f.name}"), f.kind) for f in fields]
+    checks = [is_valid(F.col(f"_v_{f.name}"), f.kind) for f in fields]
     all_valid = checks[0]
     for check in checks[1:]:
         all_valid = all_valid & check
