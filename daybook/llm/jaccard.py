@@ -5,10 +5,12 @@ two documents share is an entry of its product with its transpose. The product
 is computed only where it can matter:
 
 1. Documents with the same set of n-grams are one row of the matrix.
-2. The columns are split into blocks by n-gram hash. Two rows that are similar
+2. A row that is similar to another shares most of its n-grams with it. Rows whose
+   n-grams are mostly their own are left out.
+3. The columns are split into blocks by n-gram hash. Two rows that are similar
    enough differ in fewer n-grams than there are blocks, so they agree on several
-   whole blocks. Rows that agree with others on fewer blocks never meet.
-3. Rows tied by such agreements form neighbourhoods. Within a neighbourhood the
+   whole blocks. Pairs of rows that agree on fewer blocks are not tied.
+4. Rows tied by such agreements form neighbourhoods. Within a neighbourhood the
    product is accumulated one column block after another; a row leaves as soon
    as none of its pairs can still reach the overlap that the two sizes demand.
    Large neighbourhoods are cut into tiles, and every pair of tiles whose sizes
@@ -37,6 +39,9 @@ COLUMN_BLOCK = 4096
 TILE_GRAMS = 400_000
 TILE_ROWS = 2_000
 
+#: Documents that share a key are counted pair by pair up to this many of them.
+PAIRED = 32
+
 
 def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct n-gram hashes of each text, and the bounds of each text's part."""
@@ -141,6 +146,30 @@ def _describe(n: int):
     return run
 
 
+def _half_of_grams(n: int, percent: int):
+    """One half of all possible n-grams, where texts have them, and how many of its own a text shares with a similar one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = plain(batch["text"])
+            for a, b in slices(texts):
+                grams, bounds = gram_sets(texts.slice(a, b - a), n)
+                ids, size, own = batch["doc_id"].slice(a, b - a), np.diff(bounds), _sums(mix(grams, 1), bounds).view(np.int64)
+                half = (grams & np.uint64(1)) == 0
+                ends = np.concatenate([[0], np.cumsum(half)])[bounds]
+                need = np.diff(ends) - size * (100 - percent) // 100
+                # A text that may share none of them has a key of its own twice instead, and so always passes.
+                free = np.flatnonzero((size > 0) & (need < 1))
+                for docs, wanted, stops, keys in (
+                        (np.arange(b - a), np.maximum(need, 1), ends, grams[half].view(np.int64)),
+                        (free, np.ones(len(free), int), np.arange(len(free) + 1) * 2, np.repeat(own[free], 2))):
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(docs)), pa.array(own[docs]), pa.array(wanted.astype(np.int32)),
+                         pa.ListArray.from_arrays(pa.array(stops.astype(np.int32)), pa.array(keys))],
+                        ["doc_id", "set_a", "need", "keys"])
+
+    return run
+
+
 def _keys(n: int, percent: int):
     blocks = ColumnBlocks(percent)
 
@@ -243,6 +272,29 @@ def _tiles(hoods: DataFrame) -> DataFrame:
                 "transform(others, o -> concat_ws('-', least(mine, o), greatest(mine, o)))"))).alias("tile"))
 
 
+def _ties(shared: DataFrame) -> DataFrame:
+    """Pairs that tie all documents with enough common keys, directly or through others.
+
+    ``shared`` has ``doc_id``, ``need`` (how many keys similar documents share at least), ``key`` and ``held``
+    (documents with that key). Documents that merely hold a common passage share a few keys, but not enough.
+    Keys of many documents are not counted by pairs: a document can share as many of them as it has, and
+    those that have enough of them are tied to the first one with the same key.
+    """
+    many = F.col("held") > PAIRED
+    enough = shared.groupBy("doc_id", "need").agg(F.count("*").alias("n"), F.count_if(many).alias("common")) \
+        .where("n >= need").drop("n")
+    rows = stored(shared.join(enough, ["doc_id", "need"]), "near-keys")
+    few = rows.where(~many).drop("held")
+    pairs = few.toDF(*[f"{c}_a" for c in few.columns]).join(few, F.col("key_a") == F.col("key")).where("doc_id_a < doc_id") \
+        .groupBy("doc_id_a", "doc_id", "need_a", "need", "common_a", "common").count()
+    need = F.greatest("need_a", "need")
+    rest = need - F.least("common_a", "common")
+    pairs = pairs.where(F.col("count") >= F.when(rest > 0, rest).otherwise(need))
+    first = F.min("doc_id").over(Window.partitionBy("key"))
+    stars = rows.where(many & (F.col("common") >= F.col("need"))).select("doc_id", first.alias("first_id"))
+    return pairs.select("doc_id", F.col("doc_id_a").alias("first_id")).union(stars).where("doc_id <> first_id").distinct()
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -265,20 +317,21 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     sets = stored(slim.mapInArrow(_describe(n), "doc_id long, n_shingles long, set_a long, set_b long"), "ngram-sets")
     same = ["n_shingles", "set_a", "set_b"]
     classes = sets.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class_id"))
-    # Keys are many, so they travel once, and those of exact copies not at all.
     copied = stored(sets.join(classes, same).where("doc_id <> class_id").select("doc_id", "set_a").distinct(), "copies")
-    keyed = slim.where("doc_id IS NOT NULL").mapInArrow(_keys(n, percent), "doc_id long, set_a long, need int, keys array<long>")
-    meets = keyed.join(small(copied), ["doc_id", "set_a"], "left_anti") \
-        .select("doc_id", "need", F.explode("keys").alias("key"))
+    known = slim.where("doc_id IS NOT NULL")
     by_key = Window.partitionBy("key").orderBy("doc_id")
+
+    def keyed(rows: DataFrame, keys) -> DataFrame:
+        """Keys of different texts: those of exact copies are not needed."""
+        return rows.mapInArrow(keys, "doc_id long, set_a long, need int, keys array<long>") \
+            .join(small(copied), ["doc_id", "set_a"], "left_anti").select("doc_id", "need", F.explode("keys").alias("key"))
+
     others = F.coalesce(F.lag("doc_id").over(by_key), F.lead("doc_id").over(by_key))
-    shared = stored(meets.withColumn("other", others).where("other IS NOT NULL").drop("other"), "shared-keys")
-    # Documents that merely hold a common passage share a few keys by chance, but not as many as similar ones.
-    near = stored(shared.groupBy("doc_id", "need").count().where("count >= need").select("doc_id").distinct(), "near")
-    first = F.first("doc_id").over(by_key.rowsBetween(Window.unboundedPreceding, 0))
-    ties = shared.join(small(near), "doc_id", "left_semi").select("doc_id", first.alias("first_id")) \
-        .where("doc_id <> first_id").distinct()
-    hoods = components(ties).select(F.col("node").alias("doc_id"), F.col("component").alias("hood"))
+    near = stored(keyed(known, _half_of_grams(n, percent)).withColumn("other", others).where("other IS NOT NULL")
+                  .groupBy("doc_id", "need").count().where("count >= need").select("doc_id").distinct(), "near")
+    shared = stored(keyed(known.join(small(near), "doc_id", "left_semi"), _keys(n, percent))
+                    .withColumn("held", F.count("*").over(Window.partitionBy("key"))).where("held > 1"), "shared-keys")
+    hoods = components(_ties(shared)).select(F.col("node").alias("doc_id"), F.col("component").alias("hood"))
     sizes = sets.select("doc_id", "n_shingles").where("n_shingles > 0").dropDuplicates(["doc_id"])
     tiles = stored(_tiles(hoods.join(sizes, "doc_id")), "tiles")
     links = slim.join(small(tiles), "doc_id").groupBy("hood", "tile") \

@@ -69,6 +69,16 @@ def test_tiles_hold_few_documents_and_join_every_pair(spark):
         assert all(a & b for a in places for b in places)
 
 
+def test_only_documents_with_enough_common_keys_are_tied(spark):
+    """Two pairs that share five keys each, and one key by chance; a large group shares all its keys."""
+    many = range(100, 101 + jaccard.PAIRED)
+    held = {**{f"a{k}": [1, 2] for k in range(5)}, **{f"b{k}": [3, 4] for k in range(5)}, "chance": [2, 3],
+            **{f"c{k}": many for k in range(5)}}
+    rows = [(doc, 4, key, len(docs)) for key, docs in held.items() for doc in docs]
+    ties = jaccard._ties(spark.createDataFrame(rows, "doc_id long, need int, key string, held long")).collect()
+    assert {tuple(sorted(t)) for t in ties} == {(1, 2), (3, 4)} | {(100, doc) for doc in many if doc > 100}
+
+
 def test_pseudonyms_keep_formats_link_equal_values_and_reverse(spark):
     # Made-up personal values.
     texts = ["card 4942323400396148 42, 4942 3234 0039 6148 and not 4942323400396149", "+1 (956) 555-0122 or 956-555-0122",
