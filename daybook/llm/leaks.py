@@ -15,13 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.sources.tables import read_table
 
 from .tables import stored
-from .words import mix, plain, slices, split_words
+from .words import plain, slices, split_words
 
 #: A passage is two neighbouring steps of this many words, so passages overlap by half.
 STEP = 16
@@ -61,49 +61,29 @@ def _known_words(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.nda
     return text, near - words.bounds[text], at
 
 
-#: What a task knows of the documents' words: how many have a term, and some passages with it.
-_SURVEY = "term long, documents long, place long, passage binary"
+#: How many documents have a term, and the steps of some texts as one array of terms.
+_SURVEY = "term long, documents long, steps binary"
 
 
-def _fewest(rows: pd.DataFrame, most: int) -> pd.DataFrame:
-    """Of each term, the ``most`` passages that come first in the order of their hashes."""
-    return rows.drop_duplicates(["term", "place"]).sort_values(["term", "place"]).groupby("term").head(most)
+def _survey(terms: np.ndarray) -> Callable:
+    """Documents per term (the last term number counts all documents), and every step of words with a term."""
+    def rows(term, documents, steps) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(term, pa.int64()), pa.array(documents, pa.int64()), pa.array(steps, pa.binary())],
+            ["term", "documents", "steps"])
 
-
-def _survey(terms: np.ndarray, most: int) -> Callable:
-    """Documents per term (the last term number counts all documents), and ``most`` passages with each term."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(len(terms) + 1, np.int64)
-        last = np.full(len(terms), np.iinfo(np.int64).max)  # hashes beyond this are too late for a term
-        kept = pd.DataFrame({"term": np.zeros(0, np.int64), "place": np.zeros(0, np.int64), "passage": []})
         for batch in batches:
             texts = plain(batch["text"])
             found[-1] += len(texts)
             for a, b in slices(texts):
                 text, place, term = _known_words(texts.slice(a, b - a), terms)
-                if not len(text):
-                    continue
-                found[:-1] += np.bincount(np.unique(text * len(terms) + term) % len(terms), minlength=len(terms))
-                first, slots = _steps(text, place, term, len(terms))
-                own = np.repeat(np.arange(len(first)), np.diff(first, append=len(text)))
-                # Equal passages have equal hashes, so that copies count once.
-                hashes = (mix(np.add.reduceat(mix(term.astype(np.uint64)), first)) >> np.uint64(1)).astype(np.int64)
-                early = np.flatnonzero(hashes[own] < last[term])
-                if not len(early):
-                    continue
-                cells = slots[own[early]].astype(np.int32)
-                kept = _fewest(pd.concat([kept, pd.DataFrame({
-                    "term": term[early], "place": hashes[own[early]], "passage": [c.tobytes() for c in cells]})]), most)
-                full = kept.groupby("term")["place"].agg(["size", "last"])
-                full = full[full["size"] == most]
-                last[full.index] = full["last"]
+                if len(text):
+                    found[:-1] += np.bincount(np.unique(text * len(terms) + term) % len(terms), minlength=len(terms))
+                    yield rows([None], [None], [_steps(text, place, term, len(terms))[1].astype(np.int32).tobytes()])
         some = np.flatnonzero(found)
-        for rows in (pd.DataFrame({"term": some, "documents": found[some], "place": None, "passage": None}),
-                     kept.assign(documents=0)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[c], t) for c, t in (("term", pa.int64()), ("documents", pa.int64()),
-                                                   ("place", pa.int64()), ("passage", pa.binary()))],
-                ["term", "documents", "place", "passage"])
+        yield rows(some, found[some], [None] * len(some))
 
     return run
 
@@ -136,28 +116,30 @@ def _passages(texts: pa.Array, terms: np.ndarray, weights: np.ndarray):
     return sums, text, step, np.hstack([slots, second])
 
 
-def _gathered(passages: DataFrame, idf: np.ndarray, basis: np.ndarray, small: bool) -> np.ndarray:
-    """Sum over the passages x of x' (x basis), or of (x basis)' (x basis) if ``small``."""
-    weights = (idf[:, None] * basis).astype(np.float32)
+def _parts(steps: bytes) -> Iterator[np.ndarray]:
+    """Stored steps, a few thousand at a time."""
+    slots = np.frombuffer(steps, np.int32).reshape(-1, STEP)
+    return (slots[low:low + (1 << 13)] for low in range(0, len(slots), 1 << 13))
+
+
+def _gathered(steps: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Sum over all steps x of x' (x basis)."""
+    worth = np.append(idf, 0).astype(np.float32)
+    width = len(worth)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((basis.shape[1] if small else len(idf), basis.shape[1]))
-        for batch in batches:
-            slots = np.frombuffer(b"".join(batch["passage"].to_pylist()), np.int32).reshape(-1, STEP)
-            passage, slot = np.nonzero(slots < len(idf))
-            if not len(passage):
-                continue
-            term = slots[passage, slot]
-            first = np.flatnonzero(np.diff(passage, prepend=-1))
-            norm = np.sqrt(np.add.reduceat(idf[term] ** 2, first))[:, None]
-            seen = np.add.reduceat(weights[term], first, axis=0) / np.maximum(norm, 1e-9)
-            if small:
-                total += seen.T @ seen
-                continue
-            order = np.argsort(term, kind="stable")
-            start = np.flatnonzero(np.diff(term[order], prepend=-1))
-            total[term[order][start]] += np.add.reduceat((seen / np.maximum(norm, 1e-9))[passage[order]], start) \
-                * idf[term[order][start], None]
+        # One half of the sum of x x', with a row and a column of zeros for words without a term.
+        products = np.zeros(width * width, np.float32)
+        for slots in (part for batch in batches for row in batch["steps"] for part in _parts(row.as_py())):
+            values = worth[slots]
+            values /= np.linalg.norm(values, axis=1, keepdims=True)
+            for k in range(STEP):
+                both = values[:, :STEP - k] * values[:, k:]
+                np.add.at(products, (slots[:, :STEP - k].astype(np.int64) * width + slots[:, k:]).ravel(),
+                          (both if k else both / np.float32(2)).ravel())
+        half = products.reshape(width, width)[:-1, :-1]
+        factor = basis.astype(np.float32)
+        total = (half @ factor + half.T @ factor).astype(float)
         blocks = range(0, len(total), TERM_BLOCK)
         yield pa.RecordBatch.from_arrays([
             pa.array(list(blocks), pa.int64()), pa.array([total[b:b + TERM_BLOCK].tobytes() for b in blocks], pa.binary()),
@@ -168,18 +150,21 @@ def _gathered(passages: DataFrame, idf: np.ndarray, basis: np.ndarray, small: bo
         return pd.DataFrame({"block": parts["block"].iloc[:1], "part": [total.tobytes()]})
 
     schema = "block long, part binary"
-    rows = passages.select("passage").mapInArrow(run, schema).groupBy("block").applyInPandas(add, schema).collect()
+    rows = steps.select("steps").mapInArrow(run, schema).groupBy("block").applyInPandas(add, schema).collect()
     return np.concatenate([np.frombuffer(r.part) for r in sorted(rows)]).reshape(-1, basis.shape[1])
 
 
-def latent_space(passages: DataFrame, idf: np.ndarray) -> np.ndarray:
-    """Map from terms to latent dimensions of equal variance, by a randomised decomposition of the passages."""
+def latent_space(steps: DataFrame, idf: np.ndarray) -> np.ndarray:
+    """Map from terms to latent dimensions of equal variance, by a randomised decomposition of all steps."""
     start = np.random.default_rng(0).standard_normal((len(idf), min(RANK + EXTRA, len(idf))))
-    basis, _ = np.linalg.qr(_gathered(passages, idf, start, small=False))
-    values, vectors = np.linalg.eigh(_gathered(passages, idf, basis, small=True))
-    best = np.argsort(values)[::-1][:RANK]
-    best = best[values[best] > 1e-9 * max(values.max(), 1e-300)]
-    return idf[:, None] * (basis @ vectors[:, best] / np.sqrt(values[best]))
+    sums = _gathered(steps, idf, start)
+    values, vectors = np.linalg.eigh(start.T @ sums)
+    sure = values > 1e-6 * max(values.max(), 1e-300)
+    # The sum of x x' is close to root root'.
+    root = sums @ (vectors[:, sure] / np.sqrt(values[sure]))
+    axes, lengths, _ = np.linalg.svd(root, full_matrices=False)
+    best = lengths[:RANK] > 1e-4 * max(lengths.max(initial=0), 1e-300)
+    return idf[:, None] * (axes[:, :RANK][:, best] / lengths[:RANK][best])
 
 
 def common_subsequence(item: list[int], words: list[int]) -> int:
@@ -238,7 +223,10 @@ def _search(items: Items, idf: np.ndarray, space: np.ndarray, cosine: float, sha
                 known = None
                 for low in range(0, len(sums), 1 << 14):
                     near = _unit(sums[low:low + (1 << 14)]) @ targets
+                    most = worth[terms[low:low + (1 << 14)]].sum(axis=1)
                     rows, columns = np.nonzero(near >= cosine)
+                    rich = most[rows] >= enough[owner[columns]] * 0.999
+                    rows, columns = rows[rich], columns[rich]
                     shared = np.zeros(len(rows), np.float32)
                     for slot in terms[low:low + (1 << 14)].T:
                         shared += holds[owner[columns], slot[rows]] * worth[slot[rows]]
@@ -263,7 +251,7 @@ def _search(items: Items, idf: np.ndarray, space: np.ndarray, cosine: float, sha
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4, share: float = 0.7, answer: int = 5,
-                 items_at_once: int = 500, passages_per_word: int = 8) -> DataFrame:
+                 items_at_once: int = 500) -> DataFrame:
     """Pairs of a document and a benchmark item that it gives away.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
@@ -272,10 +260,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4, sha
     words in one piece. Returns ``doc_id``, ``item_id``, ``cosine``, ``common`` (share
     of the item's words) and ``answer`` (whether the last words were found).
 
-    Word counts cover all documents, and all passages are searched. The axes of the latent
-    space are fit on a sample: ``passages_per_word`` different passages with each word of the
-    benchmark, drawn from all documents by hash. A word that only one document has is
-    therefore in it, and its size does not depend on the number of documents.
+    Word counts and the axes of the latent space come from all documents, and all passages are searched.
     The benchmark is taken ``items_at_once``, which bounds what tasks are sent. Null
     texts and texts without letters or digits match nothing.
     """
@@ -288,17 +273,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4, sha
         items = _items([r.item_id for r in block], [r.text for r in block])
         if not items.ids:
             continue
-        survey = stored(rows.select("text").mapInArrow(_survey(items.terms, passages_per_word), _SURVEY), "leak-words")
-        counted = dict(survey.where("place IS NULL").groupBy("term").agg(F.sum("documents")).collect())
+        survey = stored(rows.select("text").mapInArrow(_survey(items.terms), _SURVEY), "leak-words")
+        counted = dict(survey.where("steps IS NULL").groupBy("term").agg(F.sum("documents")).collect())
         every = counted.pop(len(items.terms), 0)
         if not every:
             break
         frequency = np.array([counted.get(t, 0) for t in range(len(items.terms))])
         idf = np.log((every + 1) / (frequency + 1)) + 0.01
-        first = Window.partitionBy("term").orderBy("place")
-        sample = survey.where("place IS NOT NULL").select("term", "place", "passage").distinct() \
-            .withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= passages_per_word)
-        space = latent_space(stored(sample.select("place", "passage").distinct(), "leak-passages"), idf)
+        space = latent_space(survey.where("steps IS NOT NULL"), idf)
         found = found.union(rows.mapInArrow(_search(items, idf, space, cosine, share, answer), found.schema))
     return found
 

@@ -206,6 +206,20 @@ def test_leaks_of_words_found_in_one_document_of_many(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(5000 * i, i) for i in range(12)}
 
 
+def test_latent_space_is_fit_on_every_passage(spark, monkeypatch):
+    seen = []
+
+    def space(steps, idf):
+        seen.append(sum(len(r.steps) // (4 * leaks.STEP) for r in steps.collect()))
+        return fit(steps, idf)
+
+    fit = leaks.latent_space
+    monkeypatch.setattr(leaks, "latent_space", space)
+    docs = [(i, " ".join(["river"] * (i % 15 + 1) + ["stone"] * (i // 15 + 1))) for i in range(60)]
+    leaks.leaked_items(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(1, "river stone")], "item_id long, text string"))
+    assert seen == [sum(-(-len(text.split()) // leaks.STEP) for _, text in docs)]
+
+
 def test_language_of_held_out_texts(spark):
     rows = [(i, invented(i, 40, "abcde" if i % 2 else "stuvw"), "ab" if i % 2 else "st") for i in range(80)]
     network = language.train_on(spark.createDataFrame(rows[:40], DOCS + ", lang string"))
