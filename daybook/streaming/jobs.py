@@ -5,13 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.window import Window
 
 from daybook.functions.commerce import channel_group, day_of_month, is_paid, year_month
@@ -51,8 +49,8 @@ def _read_days(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame
     return spark.read.option("basePath", path).parquet(*[f"{path}/day={day}" for day in days])
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
@@ -249,34 +247,22 @@ def read_hourly_top_items(spark: SparkSession, store: str) -> DataFrame:
 
 # -- payments per day and channel -------------------------------------------------------------------------------
 
-_FIRST_SCHEMA = T.StructType([
-    T.StructField("pay_no", T.StringType()), T.StructField("id", T.LongType()),
-    T.StructField("paid_at", T.TimestampNTZType()), T.StructField("channel", T.StringType()),
-    T.StructField("amount", T.LongType())])
-
-
-def _first_success(key, frames, state: GroupState):
-    """Emit a gateway number's first successful payment once; later copies never count again."""
-    if state.exists:
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    first = pdf.loc[[pdf["id"].idxmin()]]
-    state.update((int(first["id"].iloc[0]),))
-    yield first[["pay_no", "id", "paid_at", "channel", "amount"]]
-
-
 def start_payment_channel_daily(pays: DataFrame, store: str, checkpoint: str, trigger: dict | None = None):
     """Successful payments per day and channel, each gateway number counted once.
 
-    The set of seen gateway numbers lives in the streaming state store
+    The first payment of each gateway number lives in the streaming state store
     (checkpointed, hash-partitioned by pay_no), so a duplicate callback
-    arriving any time later, even after a restart, is recognised.
+    arriving any time later, even after a restart, is recognised: a number
+    counts in the batch that holds its first and its latest record so far.
     """
     spark = pays.sparkSession
     ok = pays.where((F.col("status") == 1) & F.col("paid_at").isNotNull()).select(
-        "pay_no", "id", F.col("paid_at").cast("timestamp_ntz").alias("paid_at"), "channel", "amount")
-    firsts = ok.groupBy("pay_no").applyInPandasWithState(
-        _first_success, _FIRST_SCHEMA, "first_id long", "append", GroupStateTimeout.NoTimeout)
+        "pay_no", "id", F.col("paid_at").cast("timestamp_ntz").alias("paid_at"), "channel", "amount",
+        F.current_timestamp().alias("batch_time"))
+    known = ok.groupBy("pay_no").agg(
+        F.min_by(F.struct("id", "paid_at", "channel", "amount"), F.struct("batch_time", "id")).alias("first"),
+        F.min("batch_time").alias("began"), F.max("batch_time").alias("latest"))
+    firsts = known.where("began = latest").select("pay_no", "first.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", F.to_date("paid_at")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -292,7 +278,7 @@ def start_payment_channel_daily(pays: DataFrame, store: str, checkpoint: str, tr
         (by_partition_values(per_day, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(f"{store}/payment_channel_daily"))
 
-    return _start(firsts, handle, checkpoint, trigger)
+    return _start(firsts, handle, checkpoint, trigger, "update")
 
 
 def read_payment_channel_daily(spark: SparkSession, store: str) -> DataFrame:
