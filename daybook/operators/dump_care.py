@@ -9,6 +9,10 @@ from daybook.functions.dump_text import CUT_LINE_PATTERN, field, split_raw, unes
 from daybook.sources import dumps as D
 
 
+#: Up to this many ids are sent to all executors, so that the lines need not be shuffled to meet them.
+IDS_SENT = 1 << 20
+
+
 def _whole(line: Column) -> Column:
     """``line`` with a backslash at its end standing for itself."""
     return F.when(line.rlike(CUT_LINE_PATTERN), F.concat(line, F.lit("\\"))).otherwise(line)
@@ -84,11 +88,13 @@ def erased_lines(lines: DataFrame, dump: D.Dump, read: list[D.Field], personal:
     """
     good = D.parse_lines(lines, dump, read).where("reason IS NULL").select("line_no", "line")
     raw = good.select("line_no", F.col("line").rlike(CUT_LINE_PATTERN).alias("cut"), split_raw(F.col("line")).alias("raw"))
-    gone = erased.select(F.col(erased.columns[0]).alias("_id")).distinct()
+    gone = erased.select(F.col(erased.columns[0]).alias("_id")).distinct().withColumn("_gone", F.lit(True))
+    if gone.count() <= IDS_SENT:
+        gone = F.broadcast(gone)
     for owner, positions in personal.items():
         name = field(F.col("raw"), owner)
         raw = raw.withColumn("_id", F.when(valid_integer(name, "bigint"), name.try_cast("bigint"))) \
-            .join(gone.withColumn("_gone", F.lit(True)), "_id", "left")
+            .join(gone, "_id", "left")
         hidden = F.transform("raw", lambda value, i: F.when(
             i.between(positions.start, positions.stop - 1), F.lit("\\N")).otherwise(value))
         raw = raw.select("line_no", "cut", F.when(F.col("_gone"), hidden).otherwise(F.col("raw")).alias("raw"))

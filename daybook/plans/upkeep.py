@@ -16,7 +16,7 @@ from daybook.operators.rings import ring_accounts
 from daybook.operators.timelines import order_timeline
 from daybook.plans.customers import latest_invitations
 from daybook.plans.dumps import user_latest_records
-from daybook.session import parallelism, work_dir
+from daybook.session import checkpoint_root, parallelism, work_dir
 from daybook.sinks import versions
 from daybook.sources import dumps as D
 from daybook.sources.tables import read_table
@@ -79,7 +79,8 @@ def erase_deleted_accounts(dumps: dict[str, DataFrame], root: str) -> DataFrame:
     The new dumps keep the order of lines, and the daily reports read the same from them as from the old
     ones. Returns ``dump``, ``line_no`` (of the old dump) and ``line``.
     """
-    deleted = user_latest_records(dumps["user_lines"]).where(F.col("status") == DELETED).select("id")
+    checkpoint_root(dumps["user_lines"].sparkSession)
+    deleted = user_latest_records(dumps["user_lines"]).where(F.col("status") == DELETED).select("id").checkpoint()
     taken_at = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     erased = []
     for table, (personal, read) in PERSONAL.items():
