@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.operators import models as M
 from daybook.operators.records import latest_records
 from daybook.plans.dumps import user_latest_records
+from daybook.session import checkpoint_root
 from daybook.sources import dumps as D
 from daybook.sources.tables import read_table
 
@@ -49,4 +50,6 @@ def run_referral_activation_model(spark: SparkSession, tables_dir: str) -> DataF
 def run_daily_gmv_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 28) -> DataFrame:
     """Gross and paid money forecast for the four weeks after the item dump ends."""
     items = D.read_dump(read_table(spark, tables_dir, "item_lines"), D.ITEMS, D.SALES_FIELDS)
-    return M.forecast_daily_money(M.daily_money(items), horizon_days)
+    checkpoint_root(spark)
+    # Fitting reads the history many times, the dump is read once.
+    return M.forecast_daily_money(M.daily_money(items).checkpoint(), horizon_days)
