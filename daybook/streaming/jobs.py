@@ -55,6 +55,12 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, mo
     return writer.start()
 
 
+def _parsed(batch: DataFrame, dump: D.Dump, fields: list[D.Field]) -> DataFrame:
+    """A micro-batch's lines, parsed once for all tables; only malformed ones keep their text."""
+    parsed = D.parse_lines(batch, dump, fields)
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _quarantine_batch(parsed: DataFrame, path: str, batch_id: int) -> None:
     bad = D.quarantined(parsed)
     _write_batch(bad, path, batch_id)
@@ -105,7 +111,7 @@ def start_sales_summary(lines: DataFrame, store: str, checkpoint: str, trigger:
     """Keep ``<store>/sales_summary`` current while item lines stream in."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = D.parse_lines(batch, D.ITEMS, D.SALES_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = _parsed(batch, D.ITEMS, D.SALES_FIELDS)
         try:
             _quarantine_batch(parsed, f"{store}/quarantine", batch_id)
             _update_sales(D.well_formed(parsed), store, batch_id)
@@ -126,7 +132,7 @@ def start_referral_summary(lines: DataFrame, store: str, checkpoint: str, trigge
     spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = D.parse_lines(batch, D.REFERRALS, D.REFERRAL_SUMMARY_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = _parsed(batch, D.REFERRALS, D.REFERRAL_SUMMARY_FIELDS)
         try:
             _quarantine_batch(parsed, f"{store}/quarantine", batch_id)
             rows = D.well_formed(parsed).where(F.col("created_at").isNotNull())
@@ -164,7 +170,7 @@ def start_item_ingest(lines: DataFrame, store: str, checkpoint: str, trigger: di
     """Append typed item rows to ``<store>/items`` and malformed lines to ``<store>/quarantine``, exactly once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = D.parse_lines(batch, D.ITEMS, D.ITEM_TABLE_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = _parsed(batch, D.ITEMS, D.ITEM_TABLE_FIELDS)
         try:
             _quarantine_batch(parsed, f"{store}/quarantine", batch_id)
             _write_batch(D.well_formed(parsed).select(*ITEM_COLUMNS), f"{store}/items", batch_id)
@@ -185,18 +191,18 @@ def start_item_tables(lines: DataFrame, store: str, checkpoint: str, trigger: di
     told = written or (lambda batch_id, table: None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = _parsed(batch, D.ITEMS, D.ITEM_TABLE_FIELDS)
         try:
-            parsed = D.parse_lines(batch, D.ITEMS, D.ITEM_TABLE_FIELDS)
             _write_batch(D.well_formed(parsed).select(*ITEM_COLUMNS), f"{store}/items", batch_id)
             told(batch_id, "items")
             _quarantine_batch(parsed, f"{store}/quarantine", batch_id)
             told(batch_id, "quarantine")
             # The summary reads fewer fields, so it counts some lines that the item table rejects.
-            _update_sales(D.read_dump(batch, D.ITEMS, D.SALES_FIELDS), store, batch_id)
+            regained = D.read_dump(D.quarantined(parsed), D.ITEMS, D.SALES_FIELDS)
+            _update_sales(D.well_formed(parsed).select(*regained.columns).unionByName(regained), store, batch_id)
             told(batch_id, "summary")
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     return _start(lines, handle, checkpoint, trigger)
 

@@ -49,8 +49,9 @@ def item_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
 def compare(left: dict[str, DataFrame], right: dict[str, DataFrame]) -> None:
     """Fail unless every table has the same rows, each as often, on both sides."""
     for name, rows in left.items():
-        other = right[name].select(*rows.columns)
-        if not rows.exceptAll(other).isEmpty() or not other.exceptAll(rows).isEmpty():
+        both = rows.withColumn("_surplus", F.lit(1)).unionByName(
+            right[name].select(*rows.columns, F.lit(-1).alias("_surplus")))
+        if both.groupBy(*rows.columns).agg(F.sum("_surplus").alias("_surplus")).where("_surplus <> 0").count():
             raise TablesDifferError(f"table {name} differs after a restart")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from daybook.sources import dumps as D
 from daybook.streaming.jobs import LINE_SCHEMA
 from daybook.streaming.restarts import TablesDifferError, compare, item_tables, restart_report, run_with_stops
 
@@ -42,3 +43,10 @@ def test_missing_rows_and_stops_are_reported(spark, scratch, stream):
         compare(tables, tables | {"items": tables["items"].where("line_no <> 3")})
     with pytest.raises(ValueError, match="before all stops"):
         restart_report(spark, stream, f"{scratch}/b", [(9, "items")])
+
+
+def test_only_malformed_lines_are_parsed_again_for_the_summary(spark, scratch, stream, monkeypatch):
+    again, read = [], D.read_dump
+    monkeypatch.setattr(D, "read_dump", lambda lines, *rest: again.append(lines.count()) or read(lines, *rest))
+    run_with_stops(stream, f"{scratch}/a", f"{scratch}/a_checkpoint")
+    assert again == [2, 2, 2]
