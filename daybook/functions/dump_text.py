@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 FIELD_PATTERN = r"([^,\\]*+(?:\\[\s\S][^,\\]*+)*+),"
 # A line that ends inside an escape was cut by an escaped line break.
 CUT_LINE_PATTERN = r"(?<!\\)(?:\\\\)*\\\z"
+# A comma that no backslash precedes.
+BARE_COMMA_PATTERN = r",(?<!\\,)"
 NULL_TOKEN = "\\N"
 INTEGER_PATTERN = r"\A-?[0-9]+\z"
 DATETIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -28,10 +30,14 @@ def split_raw(line: Column) -> Column:
 
     A line cut after its escaping backslash gets the line break back, so the
     last field keeps the character the backslash escaped.
+
+    In a line without two backslashes in a row, the escaped commas are those after a
+    backslash. Most lines are like that, and splitting them at the other commas is faster.
     """
     padded = F.when(line.rlike(CUT_LINE_PATTERN), F.concat(line, F.lit("\n,"))).otherwise(
         F.concat(line, F.lit(",")))
-    return F.regexp_extract_all(padded, F.lit(FIELD_PATTERN), 1)
+    return F.when(line.contains("\\\\") | line.endswith("\\"), F.regexp_extract_all(padded, F.lit(FIELD_PATTERN), 1)) \
+        .otherwise(F.split(line, BARE_COMMA_PATTERN))
 
 
 def unescape(raw: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +45,22 @@ def _reasons(spark, lines, dump, fields):
     return [r.reason for r in D.parse_lines(df, dump, fields).orderBy("line_no").collect()]
 
 
+def test_lines_with_and_without_double_backslashes_split_alike(spark):
+    # Made-up lines of all short mixtures of commas, backslashes and letters.
+    lines = ["".join(signs) for n in range(6) for signs in itertools.product(",\\aN", repeat=n)]
+    want = []
+    for line in lines:
+        fields, rest = [""], iter(line)
+        for sign in rest:
+            if sign == ",":
+                fields.append("")
+            else:
+                fields[-1] += sign + (next(rest, "\n") if sign == "\\" else "")
+        want.append((line, fields))
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert sorted((r.line, r.raw) for r in df.select("line", split_raw(F.col("line")).alias("raw")).collect()) == sorted(want)
+
+
 def test_integer_and_datetime_validation(spark):
     tail = ",x,x,x,x,x"  # positions 9.. of a referral line are filler here
     base = ["1", "2", "m", "m", "\\N", "c", "u", "r", "0"]
