@@ -42,8 +42,7 @@ def split_raw(line: Column) -> Column:
 
 def unescape(raw: Column) -> Column:
     """Field value: ``\\N`` is NULL, ``\\x`` stands for ``x``."""
-    return F.when(raw == F.lit(NULL_TOKEN), F.lit(None).cast("string")).otherwise(
-        F.regexp_replace(raw, r"\\([\s\S])", "$1"))
+    return F.when(~raw.contains("\\"), raw).when(raw != F.lit(NULL_TOKEN), F.regexp_replace(raw, r"\\([\s\S])", "$1"))
 
 
 def field(raw_fields: Column, position: int) -> Column:
