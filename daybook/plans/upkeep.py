@@ -33,6 +33,9 @@ PERSONAL = {
 }
 DELETED = -2
 
+#: Records that one task sorts for the timelines of orders, which bounds its memory however large the tables are.
+RECORDS_PER_TASK = 200_000
+
 
 def store_row_changes(old: DataFrame, new: DataFrame, key: str, path: str) -> DataFrame:
     """Write what changed between two snapshots to ``path``, with the full new rows, for later jobs to apply."""
@@ -42,12 +45,17 @@ def store_row_changes(old: DataFrame, new: DataFrame, key: str, path: str) -> Da
 
 def run_order_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Everything that happened to each order, for support staff answering a buyer."""
+    orders, pays, lines = (read_table(spark, tables_dir, name) for name in ("shop_orders", "order_pays", "item_lines"))
+    tasks = (orders.count() + pays.count() + lines.count()) // RECORDS_PER_TASK
+    if tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        tasks = None
     fields = [*D.ITEM_TABLE_FIELDS, *D.ITEMS.pick("delivered_at")]
-    items = latest_records(D.read_dump(read_table(spark, tables_dir, "item_lines"), D.ITEMS, fields), "id",
-                           ["order_id", "delivered_at"])
+    versions_of_items = D.read_dump(lines, D.ITEMS, fields).select("line_no", "id", "order_id", "delivered_at")
+    if tasks:
+        versions_of_items = versions_of_items.repartition(tasks, "id")
+    items = latest_records(versions_of_items, "id", ["order_id", "delivered_at"])
     delivered = F.when(valid_datetime(F.col("delivered_at")), F.col("delivered_at").try_cast("timestamp_ntz"))
-    return order_timeline(read_table(spark, tables_dir, "shop_orders"), read_table(spark, tables_dir, "order_pays"),
-                          items.withColumn("delivered_at", delivered))
+    return order_timeline(orders, pays, items.withColumn("delivered_at", delivered), tasks)
 
 
 def run_invitation_rings(spark: SparkSession, tables_dir: str) -> DataFrame:

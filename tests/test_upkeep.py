@@ -67,6 +67,14 @@ def test_events_at_one_time_keep_their_order(spark):
         (1, 7, at[3], "delivered", "10"), (1, 8, at[3], "delivered", "9"), (2, 1, at[1], "created", None)]
 
 
+def test_more_records_are_sorted_by_more_tasks(spark, data_root, monkeypatch):
+    usual = rows(upkeep.run_order_timeline(spark, f"{data_root}/sf0.001"))
+    monkeypatch.setattr(upkeep, "RECORDS_PER_TASK", 100)
+    spread = upkeep.run_order_timeline(spark, f"{data_root}/sf0.001")
+    assert spread.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows(spread) == usual
+
+
 def _rings(edges):
     nodes = {n for e in edges for n in e}
     reach = {n: {b for a, b in edges if a == n} for n in nodes}
