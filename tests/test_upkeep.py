@@ -67,12 +67,19 @@ def test_events_at_one_time_keep_their_order(spark):
         (1, 7, at[3], "delivered", "10"), (1, 8, at[3], "delivered", "9"), (2, 1, at[1], "created", None)]
 
 
-def test_more_records_are_sorted_by_more_tasks(spark, data_root, monkeypatch):
-    usual = rows(upkeep.run_order_timeline(spark, f"{data_root}/sf0.001"))
-    monkeypatch.setattr(upkeep, "RECORDS_PER_TASK", 100)
-    spread = upkeep.run_order_timeline(spark, f"{data_root}/sf0.001")
-    assert spread.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert rows(spread) == usual
+def test_more_records_are_sorted_by_more_tasks(spark, scratch, monkeypatch):
+    # Made-up tables: 300 orders, each with one payment and one item.
+    at, ids = "timestamp_ntz'2015-03-08 10:00:00'", spark.range(300)
+    rest = ",".join(["1"] * 17 + ["2015-03-08 10:00:00"] * 3 + ["1"])
+    ids.selectExpr("id", f"{at} created_at", f"{at} paid_at").write.parquet(f"{scratch}/shop_orders.parquet")
+    ids.selectExpr("id", "id order_id", "'x' channel", f"{at} created_at", f"array(struct({at} at, 'ok' code)) notifies") \
+        .write.parquet(f"{scratch}/order_pays.parquet")
+    ids.selectExpr("id line_no", f"format_string('%d,%d,{rest}', id, id) line").write.parquet(f"{scratch}/item_lines.parquet")
+    usual = rows(upkeep.run_order_timeline(spark, scratch))
+    monkeypatch.setattr(upkeep, "RECORDS_PER_TASK", 50)
+    spread = upkeep.run_order_timeline(spark, scratch)
+    assert spread.rdd.getNumPartitions() == 18
+    assert rows(spread) == usual and len(usual) == 1500
 
 
 def _rings(edges):
