@@ -21,6 +21,8 @@ CUT_LINE_PATTERN = r"(?<!\\)(?:\\\\)*\\\z"
 BARE_COMMA_PATTERN = r",(?<!\\,)"
 NULL_TOKEN = "\\N"
 INTEGER_PATTERN = r"\A-?[0-9]+\z"
+# The same before unescaping: an escaped sign or digit stands for itself.
+RAW_INTEGER_PATTERN = r"\A(?:\\?-)?(?:\\?[0-9])++\z"
 DATETIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -50,14 +52,30 @@ def field(raw_fields: Column, position: int) -> Column:
     return unescape(F.get(raw_fields, position))
 
 
+def integer_field(raw_fields: Column, position: int, type_name: str) -> Column:
+    """``to_integer`` of the value at a zero-based position, in fewer steps than by way of ``field``."""
+    raw = F.get(raw_fields, position)
+    return F.when(raw.rlike(RAW_INTEGER_PATTERN), F.replace(raw, F.lit("\\"), F.lit("")).try_cast(type_name))
+
+
+def to_integer(value: Column, type_name: str) -> Column:
+    """Number of an optional ``-`` and ASCII digits that fit the integer type; NULL for anything else."""
+    return F.when(value.rlike(INTEGER_PATTERN), value.try_cast(type_name))
+
+
+def to_datetime(value: Column) -> Column:
+    """Timestamp of a real ``yyyy-MM-dd HH:mm:ss`` value; NULL for anything else, zero dates included."""
+    return F.when(value.rlike(DATETIME_PATTERN), value.try_cast("timestamp_ntz"))
+
+
 def valid_integer(value: Column, type_name: str) -> Column:
     """Optional ``-`` and ASCII digits that fit the integer type; NULL is invalid."""
-    return value.isNotNull() & value.rlike(INTEGER_PATTERN) & value.try_cast(type_name).isNotNull()
+    return to_integer(value, type_name).isNotNull()
 
 
 def valid_datetime(value: Column) -> Column:
     """NULL, or a real ``yyyy-MM-dd HH:mm:ss`` value (zero dates are invalid)."""
-    return value.isNull() | (value.rlike(DATETIME_PATTERN) & value.try_cast("timestamp_ntz").isNotNull())
+    return value.isNull() | to_datetime(value).isNotNull()
 
 
 def escape(value: Column) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from daybook.functions.dump_text import field, split_raw, valid_datetime, valid_integer
+from daybook.functions.dump_text import (
+    field, integer_field, split_raw, to_datetime, to_integer, valid_datetime, valid_integer)
 from daybook.sinks import versions
 
 # Field kinds: "long" and "int" are required integers, "long_or_null" is an
@@ -108,14 +109,27 @@ def is_valid(value: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def _typed(value: Column, kind: str) -> Column:
-    if kind in ("long", "long_or_null"):
-        return value.try_cast("bigint")
-    if kind == "int":
-        return value.try_cast("int")
-    if kind == "datetime":
-        return value.try_cast("timestamp_ntz")
-    return value
+def _value(f: Field) -> Column:
+    """A field of ``_raw``: required integers as numbers (NULL when invalid), all others as unescaped text."""
+    if f.kind in ("long", "int"):
+        return integer_field(F.col("_raw"), f.position, "bigint" if f.kind == "long" else "int")
+    return field(F.col("_raw"), f.position)
+
+
+def _typed(f: Field) -> Column:
+    """What ``_value`` gave, in the field's type; NULL when it is invalid."""
+    value = F.col(f"_v_{f.name}")
+    if f.kind == "long_or_null":
+        return to_integer(value, "bigint")
+    return to_datetime(value) if f.kind == "datetime" else value
+
+
+def _was_valid(f: Field) -> Column:
+    """``is_valid`` of a field that has been converted."""
+    if f.kind == "text":
+        return F.lit(True)
+    found = F.col(f"_t_{f.name}").isNotNull()
+    return found if f.kind in ("long", "int") else found | F.col(f"_v_{f.name}").isNull()
 
 
 def parse_lines(lines: DataFrame, dump: Dump, fields: list[Field], keep_line: bool = True) -> DataFrame:
@@ -127,17 +141,19 @@ def parse_lines(lines: DataFrame, dump: Dump, fields: list[Field], keep_line: bo
     raw = lines.select("line_no", "line", split_raw(F.col("line")).alias("_raw"))
     values = raw.select(
         "line_no", "line", F.size("_raw").alias("_n"),
-        *[field(F.col("_raw"), f.position).alias(f"_v_{f.name}") for f in fields])
-    checks = [is_valid(F.col(f"_v_{f.name}"), f.kind) for f in fields]
-    all_valid = checks[0]
-    for check in checks[1:]:
-        all_valid = all_valid & check
+        *[_value(f).alias(f"_v_{f.name}") for f in fields])
+    # Each value is converted once and then checked: Java only compiles methods of up to 8,000
+    # bytes, and interprets the code that Spark generates for the item table if it is longer.
+    converted = values.select("*", *[_typed(f).alias(f"_t_{f.name}") for f in fields])
+    all_valid = _was_valid(fields[0])
+    for f in fields[1:]:
+        all_valid = all_valid & _was_valid(f)
     reason = (F.when(F.col("_n") < dump.min_fields, F.lit(REASON_SHORT))
               .when(~all_valid, F.lit(REASON_BAD_VALUE)))
     keep = ["line_no"] + (["line"] if keep_line else [])
-    checked = values.select(*keep, *[f"_v_{f.name}" for f in fields], reason.alias("reason"))
+    checked = converted.select(*keep, *[f"_t_{f.name}" for f in fields], reason.alias("reason"))
     ok = F.col("reason").isNull()
-    typed = [F.when(ok, _typed(F.col(f"_v_{f.name}"), f.kind)).alias(f.name) for f in fields]
+    typed = [F.when(ok, F.col(f"_t_{f.name}")).alias(f.name) for f in fields]
     # The one-row generator stops the optimizer from pushing later filters
     # into the parse, where each reference to a field would repeat the split.
     record = F.struct(*typed, F.col("reason"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.functions.dump_text import field, split_raw
+from daybook.functions.dump_text import field, integer_field, split_raw, to_integer
 from daybook.plans.snapshots import read_lines_as
 from daybook.sinks.dump_writer import render_lines
 from daybook.sources import dumps as D
@@ -83,6 +84,22 @@ def test_integer_and_datetime_validation(spark):
         None, "bad_value", "bad_value", "bad_value", "bad_value", "bad_value", None, "bad_value", "short"]
 
 
+def test_integer_fields_are_read_like_unescaped_text(spark):
+    # Made-up lines of all short mixtures of signs, digits, commas and backslashes.
+    lines = [("".join(signs),) for n in range(6) for signs in itertools.product("-7\\, N", repeat=n)]
+    raw = spark.createDataFrame([*lines, ("\\-1\\2",), ("99999999999",)], "line string").select(split_raw(F.col("line")).alias("raw"))
+    got = raw.select(integer_field(F.col("raw"), 0, "int").alias("got"), to_integer(field(F.col("raw"), 0), "int").alias("want"))
+    assert got.where("NOT got <=> want").count() == 0
+    assert got.where("got = -12").count() == 1
+
+
+def test_code_for_the_item_table_is_short_enough_for_java_to_compile(spark, scratch, capsys):
+    spark.createDataFrame([(1, "1,2,3")], "line_no long, line string").write.parquet(f"{scratch}/lines")
+    D.parse_lines(spark.read.parquet(f"{scratch}/lines"), D.ITEMS, D.ITEM_TABLE_FIELDS).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_writer_and_reader_are_inverse_on_odd_values(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("note", T.StringType()),
                            T.StructField("n", T.IntegerType()), T.StructField("at", T.TimestampNTZType())])
