@@ -97,12 +97,12 @@ def _steps(text: np.ndarray, place: np.ndarray, term: np.ndarray, unknown: int)
     return first, slots
 
 
-def _passages(texts: pa.Array, terms: np.ndarray, weights: np.ndarray):
+def _passages(known: tuple[np.ndarray, np.ndarray, np.ndarray], weights: np.ndarray):
     """Sums of the terms' ``weights`` rows over each passage, with its text, first step and terms."""
-    text, place, term = _known_words(texts, terms)
+    text, place, term = known
     if not len(text):
         return np.zeros((0, weights.shape[1]), np.float32), text, place, np.zeros((0, 2 * STEP), int)
-    first, slots = _steps(text, place, term, len(terms))  # a word that is unknown adds a row of zeros
+    first, slots = _steps(text, place, term, len(weights))  # a word that is unknown adds a row of zeros
     padded = np.vstack([weights, np.zeros((1, weights.shape[1]), weights.dtype)])
     sums = padded[slots[:, 0]]
     for slot in slots.T[1:]:
@@ -111,7 +111,7 @@ def _passages(texts: pa.Array, terms: np.ndarray, weights: np.ndarray):
     follows = np.zeros(len(first), bool)
     follows[:-1] = (text[1:] == text[:-1]) & (step[1:] == step[:-1] + 1)
     sums[follows] += sums[1:][follows[:-1]]
-    second = np.full_like(slots, len(terms))
+    second = np.full_like(slots, len(weights))
     second[follows] = slots[1:][follows[:-1]]
     return sums, text, step, np.hstack([slots, second])
 
@@ -122,12 +122,13 @@ def _parts(steps: bytes) -> Iterator[np.ndarray]:
     return (slots[low:low + (1 << 13)] for low in range(0, len(slots), 1 << 13))
 
 
-def _gathered(steps: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Sum over all steps x of x' (x basis)."""
-    worth = np.append(idf, 0).astype(np.float32)
-    width = len(worth)
+def _products(idf: np.ndarray, basis: np.ndarray) -> Callable:
+    """Sum over some steps x of x' (x basis), in blocks of terms."""
+    width = len(idf) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Made here: np.add.at is many times slower with values of an array that was sent to the task.
+        worth = np.append(idf, 0).astype(np.float32)
         # One half of the sum of x x', with a row and a column of zeros for words without a term.
         products = np.zeros(width * width, np.float32)
         for slots in (part for batch in batches for row in batch["steps"] for part in _parts(row.as_py())):
@@ -145,12 +146,17 @@ def _gathered(steps: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarra
             pa.array(list(blocks), pa.int64()), pa.array([total[b:b + TERM_BLOCK].tobytes() for b in blocks], pa.binary()),
         ], ["block", "part"])
 
+    return run
+
+
+def _gathered(steps: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Sum over all steps x of x' (x basis)."""
     def add(parts: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(p) for p in parts["part"])
         return pd.DataFrame({"block": parts["block"].iloc[:1], "part": [total.tobytes()]})
 
     schema = "block long, part binary"
-    rows = steps.select("steps").mapInArrow(run, schema).groupBy("block").applyInPandas(add, schema).collect()
+    rows = steps.select("steps").mapInArrow(_products(idf, basis), schema).groupBy("block").applyInPandas(add, schema).collect()
     return np.concatenate([np.frombuffer(r.part) for r in sorted(rows)]).reshape(-1, basis.shape[1])
 
 
@@ -199,6 +205,7 @@ def _search(items: Items, idf: np.ndarray, space: np.ndarray, cosine: float, sha
     holds = np.zeros((len(items.words), len(idf) + 1), bool)
     for i, words in enumerate(items.words):
         holds[i, words] = True
+    numbers = [np.array(w) for w in items.words]
     worth = np.append(idf, 0).astype(np.float32)
     # A passage without a quarter of what it could hold of the item's rare words is no leak.
     enough = np.array([idf[w].sum() * min(1, 2 * STEP / len(w)) / 4 for w in items.words])
@@ -207,9 +214,13 @@ def _search(items: Items, idf: np.ndarray, space: np.ndarray, cosine: float, sha
         words = items.words[item]
         a, b = bounds[text], bounds[text + 1]
         low, high = np.searchsorted(place[a:b], [step * STEP - len(words), (step + 2) * STEP + len(words)]) + a
-        near = term[low:high].tolist()
+        seen = np.zeros(len(idf), bool)
+        seen[term[low:high]] = True
+        # No subsequence is longer than the item's words that occur here at all.
+        if np.count_nonzero(seen[numbers[item]]) / len(words) < share / 2:
+            return 0.0, False
+        near, last = term[low:high].tolist(), words[-answer:]
         common = common_subsequence(words, near) / len(words)
-        last = words[-answer:]
         found = any(near[i:i + len(last)] == last for i in range(len(near) - len(last) + 1))
         return common, found
 
@@ -218,13 +229,14 @@ def _search(items: Items, idf: np.ndarray, space: np.ndarray, cosine: float, sha
             texts = plain(batch["text"])
             for a, b in slices(texts):
                 own = texts.slice(a, b - a)
-                sums, text, step, terms = _passages(own, items.terms, weights)
+                known = _known_words(own, items.terms)
+                bounds = np.searchsorted(known[0], np.arange(b - a + 1))
+                sums, text, step, terms = _passages(known, weights)
                 best: dict[tuple[int, int], tuple[float, float, bool]] = {}
-                known = None
                 for low in range(0, len(sums), 1 << 14):
                     near = _unit(sums[low:low + (1 << 14)]) @ targets
                     most = worth[terms[low:low + (1 << 14)]].sum(axis=1)
-                    rows, columns = np.nonzero(near >= cosine)
+                    rows, columns = np.divmod(np.flatnonzero(near >= cosine), near.shape[1])
                     rich = most[rows] >= enough[owner[columns]] * 0.999
                     rows, columns = rows[rich], columns[rich]
                     shared = np.zeros(len(rows), np.float32)
@@ -232,9 +244,6 @@ def _search(items: Items, idf: np.ndarray, space: np.ndarray, cosine: float, sha
                         shared += holds[owner[columns], slot[rows]] * worth[slot[rows]]
                     likely = shared >= enough[owner[columns]]
                     for row, column in zip(rows[likely], columns[likely]):
-                        if known is None:
-                            known = _known_words(own, items.terms)
-                            bounds = np.searchsorted(known[0], np.arange(b - a + 1))
                         item, at = int(owner[column]), low + row
                         common, found = check(text[at], step[at], item, bounds, known[1], known[2])
                         if common >= share or found and common >= share / 2:

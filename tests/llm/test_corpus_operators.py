@@ -6,10 +6,14 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from daybook.llm import bpe, chat, jaccard, language, leaks, lengths, pseudonyms, quality, shards, warc
@@ -220,6 +224,33 @@ def test_latent_space_is_fit_on_every_passage(spark, monkeypatch):
     assert seen == [sum(-(-len(text.split()) // leaks.STEP) for _, text in docs)]
 
 
+def test_latent_space_is_fit_as_fast_in_a_task_as_here():
+    draw = np.random.default_rng(1)
+    steps = draw.integers(0, 200, (20_000, leaks.STEP), dtype=np.int32)
+    batch = pa.RecordBatch.from_arrays([pa.array([steps.tobytes()], pa.binary())], ["steps"])
+    here = leaks._products(draw.random(200) + 1, draw.random((200, 8)))
+    sent = cloudpickle.loads(cloudpickle.dumps(here))
+
+    def seconds(run):
+        start = time.process_time()
+        list(run(iter([batch])))
+        return time.process_time() - start
+
+    assert min(seconds(sent) for _ in range(5)) < 3 * min(seconds(here) for _ in range(5))
+
+
+def test_each_text_is_split_once_in_the_leak_search(monkeypatch):
+    item = invented(1, 30)
+    items = leaks._items([1], [item])
+    batch = pa.RecordBatch.from_pydict({"doc_id": [5, 6], "text": [f"so {item}", "nothing"]})
+    split, calls = leaks._known_words, []
+    monkeypatch.setattr(leaks, "_known_words", lambda *given: calls.append(1) or split(*given))
+    size = len(items.terms)
+    found = list(leaks._search(items, np.ones(size), np.eye(size), 0.4, 0.7, 5)(iter([batch])))
+    assert [(r["doc_id"], r["common"], r["answer"]) for b in found for r in b.to_pylist()] == [(5, 1.0, True)]
+    assert len(calls) == 1
+
+
 def test_language_of_held_out_texts(spark):
     rows = [(i, invented(i, 40, "abcde" if i % 2 else "stuvw"), "ab" if i % 2 else "st") for i in range(80)]
     network = language.train_on(spark.createDataFrame(rows[:40], DOCS + ", lang string"))
