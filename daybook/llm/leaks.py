@@ -57,7 +57,7 @@ def _known_words(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.nda
     at = np.minimum(np.searchsorted(terms, words.hashes[near]), len(terms) - 1)
     known = terms[at] == words.hashes[near]
     near, at = near[known], at[known]
-    text = np.searchsorted(words.bounds, near, side="right") - 1
+    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(near, words.bounds)))
     return text, near - words.bounds[text], at
 
 
@@ -225,6 +225,7 @@ def _search(items: Items, idf: np.ndarray, space: np.ndarray, cosine: float, sha
         return common, found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = (holds * worth).ravel()  # what each term is worth to each item
         for batch in batches:
             texts = plain(batch["text"])
             for a, b in slices(texts):
@@ -240,12 +241,16 @@ def _search(items: Items, idf: np.ndarray, space: np.ndarray, cosine: float, sha
                     rich = most[rows] >= enough[owner[columns]] * 0.999
                     rows, columns = rows[rich], columns[rich]
                     shared = np.zeros(len(rows), np.float32)
-                    for slot in terms[low:low + (1 << 14)].T:
-                        shared += holds[owner[columns], slot[rows]] * worth[slot[rows]]
+                    line = owner[columns] * len(worth)
+                    for slot in terms[low:low + (1 << 14)].T.copy():
+                        shared += held[line + slot[rows]]
                     likely = shared >= enough[owner[columns]]
-                    for row, column in zip(rows[likely], columns[likely]):
+                    checked: dict[tuple[int, int], tuple[float, bool]] = {}  # an item can be near by several parts
+                    for row, column in zip(rows[likely].tolist(), columns[likely].tolist()):
                         item, at = int(owner[column]), low + row
-                        common, found = check(text[at], step[at], item, bounds, known[1], known[2])
+                        if (row, item) not in checked:
+                            checked[row, item] = check(text[at], step[at], item, bounds, known[1], known[2])
+                        common, found = checked[row, item]
                         if common >= share or found and common >= share / 2:
                             key = (int(text[at]), item)
                             best[key] = max(best.get(key, (0.0, 0.0, False)), (common, float(near[row, column]), found))
